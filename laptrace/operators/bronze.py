@@ -83,7 +83,6 @@ def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_pe
     directory gets few files; ``maxRecordsPerFile`` bounds file size for a
     heavy user's hour.
     """
-    spark = rows.sparkSession
     staged = rows.checkpoint(eager=True)
     tables = [r.table for r in staged.select("table").distinct().collect()]
     cols = [f.name for f in (LINEAGE_SCHEMA.fields if lineage else [])] + [f.name for f in BRONZE_SCHEMA.fields]
@@ -96,7 +95,6 @@ def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_pe
          .partitionBy(*PARTITION_COLUMNS)
          .parquet(os.path.join(base, table)))
         written.append(table)
-    del spark
     return written
 
 
@@ -143,7 +141,7 @@ WINDOW_FILE = T.StructType([
 
 
 def _as_bigint(text: F.Column) -> F.Column:
-    return F.try_cast(text, "bigint")
+    return text.try_cast("bigint")
 
 
 def parse_window_files(files: DataFrame) -> DataFrame:
