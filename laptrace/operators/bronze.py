@@ -225,3 +225,59 @@ def backfill_windows(files: DataFrame, bronze: DataFrame) -> DataFrame:
 def count_unusable_files(files: DataFrame) -> DataFrame:
     parsed = parse_window_files(files)
     return parsed.agg(F.count_if(~F.col("usable")).alias("skipped_files"), F.count(F.lit(1)).alias("files"))
+
+
+# ---------------------------------------------------------------- payload drift
+
+def _json_type(value) -> str:
+    """Type name of a parsed JSON value, lists typed by their first element."""
+    if value is None:
+        return "string"
+    if isinstance(value, bool):
+        return "bool"
+    if isinstance(value, int):
+        return "int64"
+    if isinstance(value, float):
+        return "double"
+    if isinstance(value, str):
+        return "string"
+    if isinstance(value, dict):
+        return "struct"
+    if isinstance(value, list):
+        return f"list<{_json_type(value[0]) if value else 'int64'}>"
+    return "string"
+
+
+def _payload_field_types(payloads):
+    import json
+
+    import pandas as pd
+
+    out = []
+    for text in payloads:
+        try:
+            obj = json.loads(text) if text is not None else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            out.append([{"field": k, "inferred_type": _json_type(v)} for k, v in obj.items()])
+        else:
+            out.append([])
+    return pd.Series(out)
+
+
+def profile_schema(files: DataFrame) -> DataFrame:
+    """Union of payload keys per window-file topic, each typed by its first value.
+
+    Records are ordered by written_at, file_name and position in the file; a
+    key's type comes from its first occurrence, and ``present`` counts the
+    records holding it. Typing each record's keys is a small Arrow-batched
+    Python step; ordering and grouping run in Spark.
+    """
+    field_types = F.pandas_udf(_payload_field_types, "array<struct<field:string,inferred_type:string>>")
+    recs = window_records(parse_window_files(files))
+    keyed = recs.select(F.col("file_topic").alias("topic"), F.struct("written_at", "file_name", "pos").alias("_o"),
+                        F.explode(field_types(F.col("r.payload"))).alias("f"))
+    return keyed.groupBy("topic", F.col("f.field").alias("field")).agg(
+        F.min_by(F.col("f.inferred_type"), F.col("_o")).alias("inferred_type"),
+        F.count(F.lit(1)).alias("present"))

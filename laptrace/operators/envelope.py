@@ -7,18 +7,24 @@ from pyspark.sql import functions as F
 
 from laptrace.functions.columns import name_uuid
 from laptrace.operators.identity import active_user_changes, attach_identity
-from laptrace.operators.sessions import DEFAULT_CHUNK_ROWS, session_rows
+from laptrace.operators.sessions import DEFAULT_CHUNK_ROWS, accepted_pages, session_rows
 
 
-def stamped_captures(captures: DataFrame, snapshots: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def stamped_captures(captures: DataFrame, snapshots: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                     with_pages: bool = False) -> DataFrame:
     """Accepted captures with session_no and the user active at capture time.
 
-    Columns: run_id, seq, capture_ms, kind, page, packet_id, session_no,
-    usuario_id, username. Captures without a user are dropped.
+    Columns: run_id, seq, capture_ms, kind, packet_id, session_no, usuario_id,
+    username, and ``page`` when ``with_pages``. Captures without a user are
+    dropped. Sessions and users are computed on narrow rows; pages join back
+    on (run_id, seq), the key their de-duplication is already partitioned by.
     """
     sessions = session_rows(captures, chunk_rows)
     users = attach_identity(sessions.select("run_id", "seq", "capture_ms"), active_user_changes(snapshots))
-    return sessions.join(users, ["run_id", "seq"])
+    stamped = sessions.join(users, ["run_id", "seq"])
+    if with_pages:
+        stamped = stamped.join(accepted_pages(captures), ["run_id", "seq"])
+    return stamped
 
 
 def envelope_columns(stamped: DataFrame) -> DataFrame:

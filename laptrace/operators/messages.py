@@ -83,6 +83,15 @@ def literal_map(mapping: dict, key: Column) -> Column:
     return F.try_element_at(F.create_map(*pairs), key)
 
 
+BRONZE_TABLES = {"acc.physics.v1": "bronze/acc_physics", "acc.graphics.v1": "bronze/acc_graphics",
+                 "acc.static.v1": "bronze/acc_statics"}
+
+
+def table_of_topic(topic: str) -> str:
+    """Bronze table of one topic name (the same rule as ``topic_table_path``)."""
+    return BRONZE_TABLES.get(topic, "bronze/" + topic.replace(".", "_"))
+
+
 def topic_table_path(topic: Column) -> Column:
     """Bronze table of a topic; other topics map dots to underscores."""
     return (F.when(topic == "acc.physics.v1", F.lit("bronze/acc_physics"))

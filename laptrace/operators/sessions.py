@@ -24,18 +24,29 @@ from laptrace.functions.layouts import PAGE_SIZES
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
-def accepted_captures(captures: DataFrame) -> DataFrame:
+def _length_ok():
+    return F.coalesce(*[
+        F.when(F.col("kind") == k, F.octet_length("page") == n) for k, n in PAGE_SIZES.items()
+    ], F.lit(False))
+
+
+def accepted_captures(captures: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct captures whose page has its kind's exact length, with the packet id.
 
-    The physics packet id is read from page bytes 0-3 on the JVM, so the scan
-    never needs the Python decoder.
+    Only narrow columns (run_id, seq, capture_ms, kind, packet_id) are kept, so
+    de-duplication and the session scan never move page bytes. The physics
+    packet id is read from page bytes 0-3 on the JVM. ``distinct=False`` skips
+    de-duplication for callers that already removed repeats.
     """
-    length_ok = F.coalesce(*[
-        F.when(F.col("kind") == k, F.octet_length("page") == n) for k, n in PAGE_SIZES.items()
-    ], F.lit(False))
-    return (captures.dropDuplicates(["run_id", "seq"])
-            .where(length_ok)
-            .withColumn("packet_id", le_int32("page", 0)))
+    extra = [c for c in captures.columns if c.startswith("_")]
+    rows = (captures.where(_length_ok())
+            .select("run_id", "seq", "capture_ms", "kind", le_int32("page", 0).alias("packet_id"), *extra))
+    return rows.dropDuplicates(["run_id", "seq"]) if distinct else rows
+
+
+def accepted_pages(captures: DataFrame) -> DataFrame:
+    """(run_id, seq, page) of distinct captures with a page of the right length."""
+    return captures.where(_length_ok()).select("run_id", "seq", "page").dropDuplicates(["run_id", "seq"])
 
 
 def assign_sessions(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -91,5 +102,5 @@ def attach_session(captures: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) ->
 
 
 def session_rows(captures: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Every accepted capture (all kinds) with session_no; page and capture_ms kept."""
+    """Every accepted capture (all kinds) with capture_ms, kind, packet_id and session_no."""
     return assign_sessions(accepted_captures(captures), chunk_rows)

@@ -83,10 +83,10 @@ def build_envelope(spark: SparkSession, root: str) -> DataFrame:
     return envelope.build_envelope(_captures(spark, root), _snapshots(spark, root))
 
 
-def _topic_rows(spark: SparkSession, root: str) -> DataFrame:
+def _topic_rows(spark: SparkSession, root: str, with_pages: bool = False) -> DataFrame:
     """Stamped captures of topics that have a registered ``-value`` schema."""
     registry = messages.Registry.load(read_table(spark, root, "schema_registry"))
-    stamped = envelope.stamped_captures(_captures(spark, root), _snapshots(spark, root))
+    stamped = envelope.stamped_captures(_captures(spark, root), _snapshots(spark, root), with_pages=with_pages)
     topic = kind_topic(F.col("kind"))
     return stamped.withColumn("topic", topic).where(topic.isin(*registry.latest_value_ids().keys()))
 
@@ -111,7 +111,7 @@ def session_window_counts(spark: SparkSession, root: str, window_seconds: int =
 def capture_messages(spark: SparkSession, root: str) -> DataFrame:
     """Encoded and framed messages with their envelope, before publishing."""
     registry = messages.Registry.load(read_table(spark, root, "schema_registry"))
-    events = envelope.envelope_columns(_topic_rows(spark, root))
+    events = envelope.envelope_columns(_topic_rows(spark, root, with_pages=True))
     encoded = encode_captures(events, registry)
     return encoded.withColumn("key", F.concat_ws(":", "usuario_id", "event_id"))
 
@@ -119,3 +119,53 @@ def capture_messages(spark: SparkSession, root: str) -> DataFrame:
 def capture_to_topics(spark: SparkSession, root: str) -> DataFrame:
     """Producer batch job: keyed, framed Avro messages for the three topics."""
     return capture_messages(spark, root).select("run_id", "seq", "topic", "session_no", "key", "value")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UPSERT_USERS_SQL = """
+WITH listed AS (
+  SELECT run_id, observed_ms, unnest(users) AS u FROM user_snapshots WHERE users IS NOT NULL),
+ranked AS (
+  SELECT u.id AS id, u.email AS email, u.display_name AS display_name, u.created_at AS created_at,
+         observed_ms AS seen_ms,
+         row_number() OVER (PARTITION BY u.id ORDER BY observed_ms DESC, run_id DESC) AS rn
+  FROM listed WHERE u IS NOT NULL)
+SELECT id, email, display_name, created_at, seen_ms FROM ranked WHERE rn = 1
+"""
+
+RESOLVE_ACTIVE_USER_SQL = """
+WITH snaps AS (SELECT DISTINCT ON (run_id, observed_ms) * FROM user_snapshots),
+flagged AS (
+  SELECT *,
+         CASE WHEN users IS NULL THEN 'unreadable'
+              WHEN active_user_id IS NULL OR active_user_id = '' THEN 'no_active_user'
+              WHEN NOT list_contains(list_transform(users, x -> x.id), active_user_id) THEN 'unknown_active_user'
+         END AS error
+  FROM snaps),
+listed AS (
+  SELECT run_id, observed_ms, active_user_id, error,
+         unnest(CASE WHEN users IS NULL OR len(users) = 0
+                     THEN [NULL::STRUCT(id VARCHAR, email VARCHAR, display_name VARCHAR, created_at TIMESTAMPTZ)]
+                     ELSE users END) AS u
+  FROM flagged)
+SELECT run_id, observed_ms, u.id AS user_id, u.email AS email, u.display_name AS display_name,
+       coalesce(u.id = active_user_id, false) AS is_active, error
+FROM listed
+"""
+
+ACTIVE_USER_CHANGES_SQL = """
+WITH snaps AS (SELECT DISTINCT ON (run_id, observed_ms) * FROM user_snapshots WHERE users IS NOT NULL),
+flagged AS (
+  SELECT run_id, observed_ms, active_user_id, users,
+         CASE WHEN active_user_id IS NULL OR active_user_id = '' THEN 'no_active_user'
+              WHEN NOT list_contains(list_transform(users, x -> x.id), active_user_id) THEN 'unknown_active_user'
+         END AS error,
+         row_number() OVER (PARTITION BY run_id ORDER BY observed_ms) AS rn,
+         lag(active_user_id) OVER (PARTITION BY run_id ORDER BY observed_ms) AS prev
+  FROM snaps)
+SELECT run_id, observed_ms, active_user_id AS usuario_id,
+       list_filter(users, x -> x.id = active_user_id)[1].display_name AS username
+FROM flagged
+WHERE error IS NULL AND (rn = 1 OR prev IS DISTINCT FROM active_user_id)
+"""

@@ -110,6 +110,10 @@ def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*bronze.BACKFILL_KEY, "table", "year", "month", "day", "hour")
 
 
+def profile_schema(spark: SparkSession, root: str) -> DataFrame:
+    return bronze.profile_schema(read_table(spark, root, "wal_files"))
+
+
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
     return _encode_events(decoded_messages(spark, root), _registry(spark, root)).accepted
 
@@ -188,3 +192,85 @@ def publish_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.delivery_metrics(read_table(spark, root, "delivery_log"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ROUTE_TOPICS_SQL = """
+SELECT DISTINCT topic,
+       CASE topic WHEN 'acc.physics.v1' THEN 'bronze/acc_physics'
+                  WHEN 'acc.graphics.v1' THEN 'bronze/acc_graphics'
+                  WHEN 'acc.static.v1' THEN 'bronze/acc_statics'
+                  ELSE 'bronze/' || replace(topic, '.', '_') END AS table_path
+FROM topic_messages
+"""
+
+READ_TOPICS_SQL = """
+SELECT topic, "partition", "offset",
+       CASE WHEN key IS NULL OR octet_length(key) = 0 THEN NULL ELSE decode(key) END AS key,
+       value, "timestamp"
+FROM topic_messages
+WHERE topic IN ('acc.physics.v1', 'acc.graphics.v1', 'acc.static.v1')
+"""
+
+REDELIVERY_REPORT_SQL = """
+WITH per_value AS (
+  SELECT topic, value, count(*) AS n FROM topic_messages WHERE value IS NOT NULL GROUP BY topic, value)
+SELECT topic, sum(n)::BIGINT AS messages, count(*)::BIGINT AS distinct_values,
+       (sum(n) - count(*))::BIGINT AS copies, (max(n) - 1)::BIGINT AS max_copies
+FROM per_value GROUP BY topic
+"""
+
+PUBLISH_BATCHES_SQL = """
+SELECT run_id, topic, make_timestamp((epoch_us(ts) // 1000000) * 1000000) AS second,
+       sum(messages)::BIGINT AS messages, count(*)::BIGINT AS rows
+FROM delivery_log WHERE action = 'enqueue'
+GROUP BY run_id, topic, second
+"""
+
+PENDING_BACKLOG_SQL = """
+SELECT s.id, s.topic, s.key, s.created_at, octet_length(s.payload)::INTEGER AS payload_bytes
+FROM spool s
+WHERE NOT EXISTS (SELECT 1 FROM spool_acks a WHERE a.id = s.id)
+"""
+
+FILTER_PUBLISHABLE_SQL = """
+SELECT s.id, s.topic,
+       CASE WHEN s.topic IS NULL OR s.topic = '' THEN 'empty_topic'
+            WHEN s.key IS NULL OR s.key = '' THEN 'empty_key'
+            WHEN s.payload IS NULL OR octet_length(s.payload) = 0 THEN 'empty_payload'
+            WHEN NOT EXISTS (SELECT 1 FROM schema_registry r WHERE r.subject = s.topic || '-value')
+                 THEN 'no_schema_id' END AS reason
+FROM spool s
+"""
+
+DELIVERY_METRICS_SQL = """
+WITH r AS (
+  SELECT run_id, action, messages, (epoch_us(ts) // 30000000) * 30000000 AS w FROM delivery_log),
+span AS (SELECT run_id, min(w) AS a, max(w) AS b FROM r GROUP BY run_id),
+grid AS (SELECT run_id, unnest(range(a, b + 1, 30000000)) AS w FROM span),
+per AS (
+  SELECT run_id, w,
+         sum(CASE WHEN action = 'enqueue' THEN messages ELSE 0 END) AS enq,
+         sum(CASE WHEN action IN ('publish_ok', 'publish_error', 'retry_ok', 'retry_error')
+                  THEN messages ELSE 0 END) AS deq,
+         sum(CASE WHEN action = 'publish_error' THEN 1 ELSE 0 END) AS perr,
+         sum(CASE WHEN action = 'buffer_error' THEN messages ELSE 0 END) AS berr,
+         sum(CASE WHEN action = 'retry_ok' THEN messages ELSE 0 END) AS rok,
+         sum(CASE WHEN action = 'retry_error' THEN 1 ELSE 0 END) AS rerr,
+         sum(CASE WHEN action = 'publish_ok' THEN messages ELSE 0 END) AS pok
+  FROM r GROUP BY run_id, w),
+run AS (
+  SELECT g.run_id, g.w,
+         sum(coalesce(enq, 0)) OVER win AS enqueued, sum(coalesce(deq, 0)) OVER win AS dequeued,
+         sum(coalesce(perr, 0)) OVER win AS publish_errors, sum(coalesce(berr, 0)) OVER win AS buffer_errors,
+         sum(coalesce(rok, 0)) OVER win AS retry_ok, sum(coalesce(rerr, 0)) OVER win AS retry_errors,
+         sum(coalesce(pok, 0)) OVER win AS published
+  FROM grid g LEFT JOIN per p ON p.run_id = g.run_id AND p.w = g.w
+  WINDOW win AS (PARTITION BY g.run_id ORDER BY g.w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT run_id, make_timestamp(w + 30000000) AS window_end,
+       enqueued::BIGINT AS enqueued, dequeued::BIGINT AS dequeued, publish_errors::BIGINT AS publish_errors,
+       buffer_errors::BIGINT AS buffer_errors, retry_ok::BIGINT AS retry_ok, retry_errors::BIGINT AS retry_errors,
+       (enqueued - published - buffer_errors - retry_ok)::BIGINT AS backlog
+FROM run
+"""

@@ -128,9 +128,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream."""
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 file_glob: str | None = None) -> DataFrame:
+    """Read Parquet files of table ``name`` arriving in ``folder`` as a stream.
+
+    ``file_glob`` picks files by name, e.g. ``topic_messages*.parquet`` when
+    several tables share one folder.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.parquet(folder)
