@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading and trailing Unicode white space, tabs and newlines included.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 
 def utrim(col: Column | str) -> Column:
