@@ -97,9 +97,11 @@ def sequential_model(rows):
                 outcome = "ok"
             ended = False
             if outcome == "ok" and op == "refresh":
-                tok["revoked_at"], tok["reason"], tok["replaced_by"] = ts, A.ROTATION_REASON, r["issued_token_hash"]
-                tokens[r["issued_token_hash"]] = {"session": tok["session"], "expires": ts + TOKEN_TTL,
-                                                  "revoked_at": None, "reason": None, "replaced_by": None}
+                new = r["issued_token_hash"] or None
+                tok["revoked_at"], tok["reason"], tok["replaced_by"] = ts, A.ROTATION_REASON, new
+                if new:
+                    tokens[new] = {"session": tok["session"], "expires": ts + TOKEN_TTL,
+                                   "revoked_at": None, "reason": None, "replaced_by": None}
             if outcome == "ok" and op == "logout":
                 ended = revoke(tok["session"], ts, A.LOGOUT_REASON)
             out[op][seq] = (outcome, ended) if op == "logout" else outcome
