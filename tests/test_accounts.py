@@ -175,7 +175,7 @@ def _log(spark, rows):
     for i, r in enumerate(rows):
         base = {f.name: None for f in AUTH_LOG.fields}
         base.update(r)
-        base.setdefault("seq", i + 1)
+        base["seq"] = r.get("seq", i + 1)
         full.append(base)
     return spark.createDataFrame(full, AUTH_LOG)
 
