@@ -140,7 +140,7 @@ flagged AS (
   SELECT *,
          CASE WHEN users IS NULL THEN 'unreadable'
               WHEN active_user_id IS NULL OR active_user_id = '' THEN 'no_active_user'
-              WHEN NOT list_contains(list_transform(users, x -> x.id), active_user_id) THEN 'unknown_active_user'
+              WHEN NOT list_contains(list_transform(users, lambda x: x.id), active_user_id) THEN 'unknown_active_user'
          END AS error
   FROM snaps),
 listed AS (
@@ -159,13 +159,13 @@ WITH snaps AS (SELECT DISTINCT ON (run_id, observed_ms) * FROM user_snapshots WH
 flagged AS (
   SELECT run_id, observed_ms, active_user_id, users,
          CASE WHEN active_user_id IS NULL OR active_user_id = '' THEN 'no_active_user'
-              WHEN NOT list_contains(list_transform(users, x -> x.id), active_user_id) THEN 'unknown_active_user'
+              WHEN NOT list_contains(list_transform(users, lambda x: x.id), active_user_id) THEN 'unknown_active_user'
          END AS error,
          row_number() OVER (PARTITION BY run_id ORDER BY observed_ms) AS rn,
          lag(active_user_id) OVER (PARTITION BY run_id ORDER BY observed_ms) AS prev
   FROM snaps)
 SELECT run_id, observed_ms, active_user_id AS usuario_id,
-       list_filter(users, x -> x.id = active_user_id)[1].display_name AS username
+       list_filter(users, lambda x: x.id = active_user_id)[1].display_name AS username
 FROM flagged
 WHERE error IS NULL AND (rn = 1 OR prev IS DISTINCT FROM active_user_id)
 """
