@@ -11,15 +11,16 @@ batch jobs. Requests take effect in order of (ts, seq).
   of self-joins) finds the login token, hence the session, behind any token.
 * What happens inside one login session (refresh verdicts, rotations, logouts,
   revocations) depends on order, so each session's requests are replayed in
-  ``applyInPandas``. A group is one login session's requests, bounded by its
-  lifetime, never a whole user or machine.
+  order by a ``mapInArrow`` pass over partitions clustered by session and
+  sorted by (ts, seq). A group is one login session's requests, bounded by
+  its lifetime, never a whole user or machine.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -210,22 +211,24 @@ REPLAY_SCHEMA = (
     "revoked_at timestamp, revoked_reason string, replaced_by string"
 )
 _REPLAY_COLS = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
-_TS_COLS = [c.split()[0] for c in REPLAY_SCHEMA.split(", ") if c.split()[1] == "timestamp"]
+_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(),
+                "timestamp": pa.timestamp("us", tz="UTC")}
+_REPLAY_ARROW = pa.schema([(c.split()[0], _ARROW_TYPES[c.split()[1]]) for c in REPLAY_SCHEMA.split(", ")])
 
 
-def _is_null(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
+def replay_session(events: list[dict]) -> list[dict]:
+    """Replay one login session's refreshes and logouts in (ts, seq) order.
 
-
-def replay_session(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one login session's refreshes and logouts in (ts, seq) order."""
-    login = pdf[pdf["ev"] == "login"].iloc[0]
-    key = int(login["session_key"])
-    s_machine = login["machine_uid"]
-    s_expires = login["expires_at"]
-    ext_pos = None if _is_null(login["ext_ts"]) else (login["ext_ts"], int(login["ext_seq"]))
+    ``events`` holds the session's login row (``ev == "login"``, carrying the
+    session's machine, expiry, login token and the later login that ends it)
+    and its attributed requests, sorted by (ts, seq).
+    """
+    login = next(e for e in events if e["ev"] == "login")
+    key = login["session_key"]
+    s_machine, s_expires = login["machine_uid"], login["expires_at"]
+    ext_pos = None if login["ext_ts"] is None else (login["ext_ts"], login["ext_seq"])
     ext_reason = login["ext_reason"]
-    login_pos = (login["ts"], int(login["seq"]))
+    login_pos = (login["ts"], login["seq"])
 
     tokens: dict[str, dict] = {}
     order: list[str] = []
@@ -242,43 +245,41 @@ def replay_session(pdf: pd.DataFrame) -> pd.DataFrame:
         return True
 
     def issue(token_hash, at):
-        if _is_null(token_hash) or token_hash == "" or token_hash in tokens:
+        if not token_hash or token_hash in tokens:
             return
         tokens[token_hash] = {"created_at": at, "expires_at": at + TOKEN_TTL, "revoked_at": None,
                               "reason": None, "replaced_by": None}
         order.append(token_hash)
 
-    events = pdf.sort_values(["ts", "seq"], kind="mergesort")
-    for ev in events.itertuples(index=False):
-        pos = (ev.ts, int(ev.seq))
+    for ev in events:
+        pos = (ev["ts"], ev["seq"])
         if ext_pos is not None and ext_pos < pos:
             revoke_session(ext_pos[0], ext_reason)
-        if ev.ev == "login":
-            issue(login["login_token"], ev.ts)
+        if ev["ev"] == "login":
+            issue(login["login_token"], ev["ts"])
             continue
-        tok = tokens.get(ev.token_norm) if not _is_null(ev.token_norm) else None
-        row = {"row_kind": "request", "session_key": key, "seq": int(ev.seq), "found": tok is not None,
-               "ended": None}
+        tok = tokens.get(ev["token_norm"]) if ev["token_norm"] is not None else None
+        row = {"row_kind": "request", "session_key": key, "seq": ev["seq"], "found": tok is not None}
         if tok is not None:
-            row.update(token_hash=ev.token_norm, token_expires_at=tok["expires_at"],
+            row.update(token_hash=ev["token_norm"], token_expires_at=tok["expires_at"],
                        token_revoked_at=tok["revoked_at"], token_revoked_reason=tok["reason"],
                        session_expires_at=s_expires, session_revoked_at=session["revoked_at"])
-        invalid = not _is_null(ev.failed)
-        machine_ok = tok is not None and ev.machine_uid_norm == s_machine
-        if ev.ev == "refresh":
+        invalid = ev["failed"] is not None
+        machine_ok = tok is not None and ev["machine_uid_norm"] == s_machine
+        ts = ev["ts"]
+        if ev["ev"] == "refresh":
             if invalid:
                 outcome = INVALID_INPUT
-            elif (tok is None or tok["revoked_at"] is not None or ev.ts > tok["expires_at"]
-                  or session["revoked_at"] is not None or ev.ts > s_expires):
+            elif (tok is None or tok["revoked_at"] is not None or ts > tok["expires_at"]
+                  or session["revoked_at"] is not None or ts > s_expires):
                 outcome = INVALID_TOKEN
             elif not machine_ok:
                 outcome = MACHINE_MISMATCH
             else:
                 outcome = "ok"
-                new_hash = ev.issued_token_hash
-                tok["revoked_at"], tok["reason"] = ev.ts, ROTATION_REASON
-                tok["replaced_by"] = None if _is_null(new_hash) or new_hash == "" else new_hash
-                issue(new_hash, ev.ts)
+                new_hash = ev["issued_token_hash"] or None
+                tok["revoked_at"], tok["reason"], tok["replaced_by"] = ts, ROTATION_REASON, new_hash
+                issue(new_hash, ts)
         else:
             if invalid:
                 outcome = INVALID_INPUT
@@ -288,7 +289,7 @@ def replay_session(pdf: pd.DataFrame) -> pd.DataFrame:
                 outcome = MACHINE_MISMATCH
             else:
                 outcome = "ok"
-            row["ended"] = (outcome == "ok") and revoke_session(ev.ts, LOGOUT_REASON)
+            row["ended"] = (outcome == "ok") and revoke_session(ts, LOGOUT_REASON)
         row["outcome"] = outcome
         out.append(row)
     if ext_pos is not None and ext_pos > login_pos:
@@ -301,17 +302,32 @@ def replay_session(pdf: pd.DataFrame) -> pd.DataFrame:
                     "replaced_by": t["replaced_by"]})
     out.append({"row_kind": "session", "session_key": key, "revoked_at": session["revoked_at"],
                 "revoked_reason": session["reason"]})
-    frame = pd.DataFrame(out, columns=_REPLAY_COLS)
-    for c in _TS_COLS:
-        frame[c] = pd.to_datetime(frame[c])
-    for c in _REPLAY_COLS:
-        if c not in _TS_COLS:
-            frame[c] = frame[c].astype(object).where(frame[c].notna(), None)
-    return frame
+    return out
+
+
+def _replay_partition(batches):
+    """Replay every session of a partition sorted by (session_key, ts, seq)."""
+    key, events = None, []
+    for batch in batches:
+        out: list[dict] = []
+        for row in batch.to_pylist():
+            if row["session_key"] != key:
+                if events:
+                    out.extend(replay_session(events))
+                key, events = row["session_key"], []
+            events.append(row)
+        if out:
+            yield pa.RecordBatch.from_pylist(out, schema=_REPLAY_ARROW)
+    if events:
+        yield pa.RecordBatch.from_pylist(replay_session(events), schema=_REPLAY_ARROW)
 
 
 def replay(starts: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Per-session replay output: request verdicts, issued tokens and session ends."""
+    """Per-session replay output: request verdicts, issued tokens and session ends.
+
+    Rows are clustered by session and sorted by (ts, seq) within each
+    partition; one Python pass per partition replays its sessions in turn.
+    """
     login_rows = starts.select(
         F.lit("login").alias("ev"), "session_key", F.col("session_key").alias("seq"), F.col("created_at").alias("ts"),
         F.lit(None).cast("string").alias("failed"), F.lit(None).cast("string").alias("machine_uid_norm"),
@@ -323,7 +339,10 @@ def replay(starts: DataFrame, attributed: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("machine_uid"), F.lit(None).cast("timestamp").alias("expires_at"),
         F.lit(None).cast("string").alias("login_token"), F.lit(None).cast("timestamp").alias("ext_ts"),
         F.lit(None).cast("bigint").alias("ext_seq"), F.lit(None).cast("string").alias("ext_reason"))
-    return login_rows.unionByName(req_rows).groupBy("session_key").applyInPandas(replay_session, REPLAY_SCHEMA)
+    events = (login_rows.unionByName(req_rows)
+              .repartition("session_key")
+              .sortWithinPartitions("session_key", "ts", "seq"))
+    return events.mapInArrow(_replay_partition, REPLAY_SCHEMA)
 
 
 # ---------------------------------------------------------------- the rebuilt state

@@ -44,14 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh private folder, so tests and
     single-machine runs work out of the box.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        current = sc.getCheckpointDir()
+        if current:
+            # setCheckpointDir adds a unique subfolder; job output goes beside it
+            return os.path.dirname(current.replace("file:", "", 1)) if current.startswith("file:") else os.path.dirname(current)
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="laptrace-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
