@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from laptrace.functions import avro
 from laptrace.functions.columns import be_uint32, be_uint32_bytes
-from laptrace.operators.common import Split
+from laptrace.operators.common import Split, spread_for_python
 
 TOPICS = ("acc.physics.v1", "acc.graphics.v1", "acc.static.v1")
 KIND_OF_TOPIC = {"acc.physics.v1": "physics", "acc.graphics.v1": "graphics", "acc.static.v1": "static"}
@@ -208,7 +208,7 @@ def _decoder(schemas: dict[int, str]):
 def decode_all(unframed: DataFrame, registry: Registry) -> DataFrame:
     """Every unframed message with its envelope, or a ``reason`` when it does not decode."""
     cols = unframed.select("topic", "partition", "offset", "timestamp", "schema_id", "value_len", "body")
-    return cols.mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
+    return spread_for_python(cols).mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
 
 
 def decode_messages(messages: DataFrame, registry: Registry) -> Split:

@@ -93,7 +93,7 @@ def write_bronze(spark: SparkSession, root: str, output: str | None = None) -> D
     return bronze.partition_report(topics_to_bronze(spark, root, output))
 
 
-def rejected_by_reason(spark: SparkSession, root: str) -> DataFrame:
+def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
     """Rejected topic messages counted per topic and reason."""
     split = messages.decode_messages(_messages(spark, root), _registry(spark, root))
     return split.rejected.groupBy("topic", "reason").count()
