@@ -1,12 +1,14 @@
 """Sessionize captures on a stream, carrying each run's state across micro-batches.
 
-State per run: the last physics packet id, the current session number and the
-greatest seq processed. Within a micro-batch a run's rows are taken in seq
-order. A row whose seq is below the greatest seq of earlier batches is late: it
-is returned flagged, with the current session, and changes nothing. Exact
-repeats are removed first within a bounded delay on capture time, and the
-state of a run is dropped once the capture-time watermark passes its last
-update by the idle timeout.
+State per run: the last physics packet id, the current session number, the
+greatest seq processed and a bounded ring of the most recent seqs. Within a
+micro-batch a run's rows are taken in seq order. A row whose seq was processed
+recently is an exact repeat and is skipped; a row whose seq is below the
+greatest seq of earlier batches is late: it is returned flagged, with the
+current session, and changes nothing. Repeats are detected per run, so a
+watermark advanced by other rigs never drops a run's rows. Idle expiry runs on
+ingest time: each micro-batch stamps its rows, the watermark follows that
+stamp, and a run that received nothing for the idle timeout is dropped.
 """
 
 from __future__ import annotations
@@ -22,19 +24,23 @@ from pyspark.sql.streaming.state import GroupState
 from laptrace.operators.sessions import accepted_captures
 
 OUTPUT_SCHEMA = "run_id string, seq bigint, kind string, session_no bigint, late boolean"
-STATE_SCHEMA = "last_pid int, session_no bigint, max_seq bigint"
+STATE_SCHEMA = "last_pid int, session_no bigint, max_seq bigint, recent array<bigint>"
+RECENT_SEQS = 4096
 
 
 def _sessionize_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    last_pid, session_no, max_seq = state.get if state.exists else (0, 0, -1)
+    last_pid, session_no, max_seq, recent = state.get if state.exists else (0, 0, -1, None)
+    recent = [] if recent is None else [int(x) for x in recent]
     frames = [b for b in batches if len(b)]
     if not frames:
         return
     pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="mergesort")
-    pdf = pdf[pdf["seq"] != max_seq]
+    pdf = pdf.drop_duplicates("seq")
+    seen = set(recent)
+    pdf = pdf[~pdf["seq"].isin(seen)]
     late = pdf[pdf["seq"] < max_seq]
     fresh = pdf[pdf["seq"] > max_seq]
     out = []
@@ -56,8 +62,9 @@ def _sessionize_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
             last_pid = int(phys_pids[-1])
         session_no = int(sessions[-1])
         max_seq = int(fresh["seq"].iloc[-1])
-    state.update((int(last_pid), int(session_no), int(max_seq)))
-    state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), 0) + IDLE_TIMEOUT_MS)
+        recent = (recent + [int(x) for x in fresh["seq"]])[-RECENT_SEQS:]
+    state.update((int(last_pid), int(session_no), int(max_seq), recent))
+    state.setTimeoutTimestamp(int(pdf["_ingest_ms"].max()) + IDLE_TIMEOUT_MS)
     if out:
         yield pd.concat(out, ignore_index=True)
 
@@ -65,11 +72,12 @@ def _sessionize_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
 IDLE_TIMEOUT_MS = 60 * 60 * 1000
 
 
-def sessionize_stream(captures: DataFrame, repeat_delay: str = "10 minutes") -> DataFrame:
+def sessionize_stream(captures: DataFrame) -> DataFrame:
     """Streaming sessionization of page captures (all kinds), with a late flag."""
-    rows = (captures.withColumn("_ts", F.timestamp_millis("capture_ms"))
-            .withWatermark("_ts", repeat_delay)
-            .dropDuplicatesWithinWatermark(["run_id", "seq"]))
-    rows = accepted_captures(rows, distinct=False).select("run_id", "seq", "kind", "packet_id", "_ts")
+    rows = (accepted_captures(captures, distinct=False)
+            .withColumn("_ingest_ts", F.current_timestamp())
+            .withColumn("_ingest_ms", F.unix_millis("_ingest_ts"))
+            .withWatermark("_ingest_ts", "0 seconds")
+            .select("run_id", "seq", "kind", "packet_id", "_ingest_ms", "_ingest_ts"))
     return rows.groupBy("run_id").applyInPandasWithState(
         _sessionize_run, OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout")
