@@ -21,6 +21,7 @@ STORE_SCHEMA = T.StructType([
     T.StructField("value", T.BinaryType()),
     T.StructField("run_id", T.StringType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("session_no", T.LongType()),
     T.StructField("id", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
 ])
@@ -35,13 +36,20 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
      .save())
 
 
-def publish_store(messages: DataFrame, store: str, partitions: int = 6) -> None:
-    """Append messages to a Parquet topic store, partitioned by topic and key hash."""
+def publish_store(messages: DataFrame, store: str, partitions: int = 6, mode: str = "append",
+                  by_topic: bool = True) -> None:
+    """Write messages to a Parquet topic store with a key-hash partition.
+
+    ``by_topic`` lays out one folder per topic; otherwise the topic is a column.
+    """
     cols = {f.name: F.col(f.name) if f.name in messages.columns else F.lit(None).cast(f.dataType)
             for f in STORE_SCHEMA.fields}
     cols["partition"] = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     out = messages.select(*[c.alias(n) for n, c in cols.items()])
-    out.write.mode("append").partitionBy("topic").parquet(store)
+    writer = out.write.mode(mode)
+    if by_topic:
+        writer = writer.partitionBy("topic")
+    writer.parquet(store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

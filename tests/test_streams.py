@@ -91,3 +91,24 @@ def test_stream_topic_metrics_match_batch(spark, sf001):
     for r in topics.partition_offsets(spark, sf001).collect():
         po[r.topic] = max(po.get(r.topic, -1), r.last_offset)
     assert got == {t: v + (po.get(t),) for t, v in tm.items()}
+
+
+def test_stream_publish_equals_batch_across_batches(spark, sf001):
+    from laptrace.plans import capture
+    from laptrace.streaming.publish import read_published, start_publish_stream
+
+    staged, files = _split_table(spark, sf001, "page_captures", 3, order=["seq"])
+    source = os.path.join(staged, "source")
+    os.makedirs(source)
+    for i, f in enumerate(files):
+        shutil.copy(f, os.path.join(source, f"page_captures-{i}.parquet"))
+    base = tempfile.mkdtemp(prefix="stream-publish-")
+    caps = stream_table(spark, source, "page_captures", max_files_per_trigger=1)
+    q = start_publish_stream(caps, lambda: read_table(spark, sf001, "user_snapshots"), topics._registry(spark, sf001),
+                             os.path.join(base, "topics"), os.path.join(base, "carry"), os.path.join(base, "ckpt"))
+    q.awaitTermination()
+    got = {(r.run_id, r.seq): (r.topic, r.session_no, r.key, bytes(r.value))
+           for r in read_published(spark, os.path.join(base, "topics")).collect()}
+    want = {(r.run_id, r.seq): (r.topic, r.session_no, r.key, bytes(r.value))
+            for r in capture.capture_to_topics(spark, sf001).collect()}
+    assert got == want
