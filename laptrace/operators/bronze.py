@@ -79,9 +79,10 @@ def bronze_rows(decoded: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS
 def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_per_file: int = 1_000_000) -> list[str]:
     """Append bronze rows to ``base/<table>``; tables with no rows are not written.
 
-    Rows are clustered by partition directory before the write so each
-    directory gets few files; ``maxRecordsPerFile`` bounds file size for a
-    heavy user's hour.
+    Rows are clustered by partition directory with the REBALANCE hint, so
+    adaptive execution gives each directory few files, splits a heavy user's
+    hot directory over several tasks and merges small ones;
+    ``maxRecordsPerFile`` bounds file size.
     """
     staged = rows.checkpoint(eager=True)
     tables = [r.table for r in staged.select("table").distinct().collect()]
@@ -89,7 +90,7 @@ def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_pe
     written = []
     for table in sorted(tables):
         part = staged.where(F.col("table") == table).select(*cols)
-        (part.repartition(*PARTITION_COLUMNS)
+        (part.hint("rebalance", *PARTITION_COLUMNS)
          .write.mode("append")
          .option("maxRecordsPerFile", max_records_per_file)
          .partitionBy(*PARTITION_COLUMNS)

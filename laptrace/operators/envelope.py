@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laptrace.functions.columns import name_uuid
 from laptrace.operators.identity import active_user_changes, attach_identity
-from laptrace.operators.sessions import DEFAULT_CHUNK_ROWS, accepted_pages, session_rows
+from laptrace.operators.sessions import DEFAULT_CHUNK_ROWS, accepted_captures, accepted_pages, assign_sessions
 
 
 def stamped_captures(captures: DataFrame, snapshots: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
@@ -19,8 +19,9 @@ def stamped_captures(captures: DataFrame, snapshots: DataFrame, chunk_rows: int
     dropped. Sessions and users are computed on narrow rows; pages join back
     on (run_id, seq), the key their de-duplication is already partitioned by.
     """
-    sessions = session_rows(captures, chunk_rows)
-    users = attach_identity(sessions.select("run_id", "seq", "capture_ms"), active_user_changes(snapshots))
+    narrow = accepted_captures(captures)
+    sessions = assign_sessions(narrow, chunk_rows)
+    users = attach_identity(narrow.select("run_id", "seq", "capture_ms"), active_user_changes(snapshots))
     stamped = sessions.join(users, ["run_id", "seq"])
     if with_pages:
         stamped = stamped.join(accepted_pages(captures), ["run_id", "seq"])

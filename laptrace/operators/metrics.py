@@ -115,8 +115,14 @@ def late_rows(defaulted: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS
 
 
 def redelivery_report(messages: DataFrame) -> DataFrame:
-    """Per topic: byte-identical values at other offsets."""
-    per_value = messages.where(F.col("value").isNotNull()).groupBy("topic", "value").agg(F.count(F.lit(1)).alias("n"))
+    """Per topic: byte-identical values at other offsets.
+
+    Values are grouped by length and SHA-256 digest, so the shuffle carries 40
+    bytes per message instead of the message itself.
+    """
+    digest = F.struct(F.octet_length("value").alias("n"), F.sha2("value", 256).alias("h"))
+    per_value = (messages.where(F.col("value").isNotNull())
+                 .groupBy("topic", digest.alias("_v")).agg(F.count(F.lit(1)).alias("n")))
     return per_value.groupBy("topic").agg(
         F.sum("n").cast("bigint").alias("messages"),
         F.count(F.lit(1)).alias("distinct_values"),

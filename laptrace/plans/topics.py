@@ -130,9 +130,24 @@ def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
     return messages.pending_backlog(read_table(spark, root, "spool"), read_table(spark, root, "spool_acks"))
 
 
-def republish_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return messages.republish_backlog(read_table(spark, root, "spool"), read_table(spark, root, "spool_acks"),
-                                      _registry(spark, root)).accepted
+def republish_backlog(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Retry worker job: frame pending spool entries, publish them and acknowledge them.
+
+    Framed rows are published to their topics in a topic store and their ids
+    appended to an acknowledgement table (both under ``output``); the framed
+    rows are returned.
+    """
+    import os
+
+    from laptrace.sources import topic_store
+
+    base = output or scratch_dir(spark, "republish")
+    framed = messages.republish_backlog(read_table(spark, root, "spool"), read_table(spark, root, "spool_acks"),
+                                        _registry(spark, root)).accepted.checkpoint(eager=True)
+    topic_store.publish_store(framed.select("topic", "key", "value", "id", "created_at"), os.path.join(base, "topics"))
+    (framed.select("id", F.current_timestamp().alias("acked_at"))
+     .write.mode("append").parquet(os.path.join(base, "acks")))
+    return framed
 
 
 # ---------------------------------------------------------------- reports
