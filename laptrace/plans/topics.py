@@ -130,6 +130,16 @@ def pending_backlog(spark: SparkSession, root: str) -> DataFrame:
     return messages.pending_backlog(read_table(spark, root, "spool"), read_table(spark, root, "spool_acks"))
 
 
+def backlog_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pending spool entries per topic: how many, and the oldest one's creation time."""
+    return messages.backlog_summary(pending_backlog(spark, root))
+
+
+def window_file_health(spark: SparkSession, root: str) -> DataFrame:
+    """Saved window files in total and those skipped as torn or incomplete."""
+    return bronze.count_unusable_files(read_table(spark, root, "wal_files"))
+
+
 def republish_backlog(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Retry worker job: frame pending spool entries, publish them and acknowledge them.
 

@@ -121,3 +121,23 @@ def test_attach_identity_matches_brute_force(spark, request, folder):
            for r in identity.attach_identity(caps, identity.active_user_changes(
                read_table(spark, root, "user_snapshots")), bucket_ms=7_000).collect()}
     assert got == expected
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["physics", "graphics", "static"]), st.integers(-3, 12)),
+                min_size=1, max_size=40),
+       st.integers(1, 9))
+def test_sessions_property(spark, events, chunk_rows):
+    # made-up captures of two runs: kinds and packet ids drawn at random
+    rows = []
+    for i, (kind, pid) in enumerate(events):
+        run = "a" if i % 3 else "b"
+        rows.append((run, i, 1000 + i, kind, _page(kind, pid)))
+    df = spark.createDataFrame(rows, PAGE_CAPTURES)
+    expected = sequential_sessions([(r[0], r[1], r[3], struct.unpack_from("<i", r[4])[0]) for r in rows])
+    got = {(r.run_id, r.seq): r.session_no for r in sessions.session_rows(df, chunk_rows).collect()}
+    assert got == expected
