@@ -76,27 +76,64 @@ def bronze_rows(decoded: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS
                        "source", "payload", "year", "month", "day", "hour")
 
 
-def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_per_file: int = 1_000_000) -> list[str]:
-    """Append bronze rows to ``base/<table>``; tables with no rows are not written.
+def write_bronze_table(rows: DataFrame, path: str, lineage: bool = True, max_records_per_file: int = 1_000_000) -> None:
+    """Append bronze rows of one table, partitioned by user, session and window hour.
 
     Rows are clustered by partition directory with the REBALANCE hint, so
     adaptive execution gives each directory few files, splits a heavy user's
     hot directory over several tasks and merges small ones;
     ``maxRecordsPerFile`` bounds file size.
     """
+    cols = [f.name for f in (LINEAGE_SCHEMA.fields if lineage else [])] + [f.name for f in BRONZE_SCHEMA.fields]
+    (rows.select(*cols).hint("rebalance", *PARTITION_COLUMNS)
+     .write.mode("append")
+     .option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(*PARTITION_COLUMNS)
+     .parquet(path))
+
+
+def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_per_file: int = 1_000_000) -> list[str]:
+    """Append bronze rows to ``base/<table>``; tables with no rows are not written.
+
+    ``rows`` is staged once with ``checkpoint()`` because it is split by table;
+    ``land_topics`` avoids the staging copy when rows come from topics.
+    """
     staged = rows.checkpoint(eager=True)
     tables = [r.table for r in staged.select("table").distinct().collect()]
-    cols = [f.name for f in (LINEAGE_SCHEMA.fields if lineage else [])] + [f.name for f in BRONZE_SCHEMA.fields]
-    written = []
     for table in sorted(tables):
-        part = staged.where(F.col("table") == table).select(*cols)
-        (part.hint("rebalance", *PARTITION_COLUMNS)
-         .write.mode("append")
-         .option("maxRecordsPerFile", max_records_per_file)
-         .partitionBy(*PARTITION_COLUMNS)
-         .parquet(os.path.join(base, table)))
-        written.append(table)
-    return written
+        write_bronze_table(staged.where(F.col("table") == table), os.path.join(base, table), lineage,
+                           max_records_per_file)
+    return sorted(tables)
+
+
+def land_topics(messages_df: DataFrame, decode, base: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                lineage: bool = True) -> list[str]:
+    """Decode and land each topic of ``messages_df`` in its bronze table.
+
+    A topic's table is a function of the topic alone, so each topic is
+    filtered at the scan (a pushed-down predicate), decoded by ``decode`` and
+    written on its own (the topic jobs run concurrently): every message is
+    decoded once and nothing is staged.
+    Only topics present in the input are written; a topic whose messages all
+    fail to decode leaves an empty table folder.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from laptrace.operators.messages import table_of_topic
+
+    topics = sorted(r.topic for r in messages_df.select("topic").distinct().collect() if r.topic is not None)
+
+    def land(topic: str) -> str:
+        rows = bronze_rows(decode(messages_df.where(F.col("topic") == topic)), window_seconds)
+        table = table_of_topic(topic)
+        write_bronze_table(rows, os.path.join(base, table), lineage)
+        return table
+
+    if not topics:
+        return []
+    with ThreadPoolExecutor(max_workers=min(len(topics), 8)) as pool:
+        written = list(pool.map(land, topics))
+    return sorted(set(written))
 
 
 def read_bronze(spark: SparkSession, base: str, tables: list[str], lineage: bool = True) -> DataFrame:

@@ -141,7 +141,8 @@ def ingest_health_report(messages: DataFrame, status: DataFrame, decoded: DataFr
     dec = status.groupBy("topic").agg(
         F.count_if("ok").alias("decoded"),
         F.coalesce(F.sum(F.when(F.col("ok"), F.col("value_len"))), F.lit(0)).cast("bigint").alias("bytes"))
-    repeats = (decoded.groupBy("topic", *REPEAT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = decoded.withColumn("payload", F.sha2("payload", 256))
+    repeats = (keyed.groupBy("topic", *REPEAT_KEY).agg(F.count(F.lit(1)).alias("_n"))
                .groupBy("topic").agg(F.sum(F.col("_n") - 1).cast("bigint").alias("repeats")))
     delays = decoded.select("topic", broker_delay_ms(decoded).alias("delay_ms"))
     q = exact_quantiles(delays, ["topic"], "delay_ms", {"delay_p50_ms": 0.5, "delay_p95_ms": 0.95})

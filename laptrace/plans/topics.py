@@ -81,8 +81,9 @@ def topics_to_bronze(spark: SparkSession, root: str, output: str | None = None)
     given) and returns the rows read back from the landed tables.
     """
     base = output or scratch_dir(spark, "bronze")
-    rows = bronze_frame(spark, root)
-    tables = bronze.land_bronze(rows, base)
+    registry = _registry(spark, root)
+    tables = bronze.land_topics(_messages(spark, root),
+                                lambda msgs: messages.decode_messages(msgs, registry).accepted, base)
     landed = bronze.read_bronze(spark, base, tables)
     return landed.select("topic", "partition", "offset", "table", "event_id", "event_time", "ingestion_time",
                          "session_id", "usuario_id", "username", "source", "payload", "year", "month", "day", "hour")
