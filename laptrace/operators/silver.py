@@ -6,7 +6,7 @@ kind (from the page layouts), so no Python runs here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,9 +92,16 @@ def dedup_silver(defaulted: DataFrame) -> DataFrame:
 
 
 def deduplicated_rows(defaulted: DataFrame) -> DataFrame:
-    """Full decoded rows kept by ``dedup_silver``."""
-    keep = dedup_silver(defaulted).select("topic", "partition", "offset", "copies")
-    return defaulted.join(keep, ["topic", "partition", "offset"])
+    """Full decoded rows kept by ``dedup_silver``, with their copy count.
+
+    One shuffle by the duplicate key; each window holds one event's copies.
+    """
+    rows = defaulted.withColumn("_payload_key", F.sha2(F.col("payload"), 256))
+    by_key = Window.partitionBy(*DEDUP_KEY)
+    first = by_key.orderBy("event_time", "topic", "partition", "offset")
+    return (rows.withColumn("_rn", F.row_number().over(first))
+            .withColumn("copies", F.count(F.lit(1)).over(by_key))
+            .where(F.col("_rn") == 1).drop("_rn", "_payload_key"))
 
 
 # Enum names, in code order, lower snake case without prefix.
@@ -171,11 +178,17 @@ def enrich_car(statics: DataFrame, cars: DataFrame) -> DataFrame:
         "steer_lock_deg", "bias_offset", "brake_coef")
 
 
-def session_summary(deduped: DataFrame, statics: DataFrame) -> DataFrame:
-    """One row per telemetry session: driver, span, samples by kind, laps, track and car."""
+def session_summary(deduped: DataFrame, statics: DataFrame | None = None) -> DataFrame:
+    """One row per telemetry session: driver, span, samples by kind, laps, track and car.
+
+    Track and car come from the session's latest static row, found in the same
+    aggregation unless separate ``statics`` rows are given.
+    """
     rows = deduped.where(valid_session())
     laps = F.when(F.col("source") == "acpmf_graphics",
                   F.get_json_object("payload", "$.CompletedLaps").try_cast("int"))
+    latest_static_payload = F.max(F.when(F.col("kind") == "static",
+                                         F.struct("event_time", "topic", "partition", "offset", "payload")))
     agg = rows.groupBy("session_id").agg(
         F.min(F.struct("event_time", "topic", "partition", "offset", "usuario_id")).alias("first"),
         F.count_distinct("usuario_id").alias("drivers"),
@@ -183,8 +196,14 @@ def session_summary(deduped: DataFrame, statics: DataFrame) -> DataFrame:
         F.count_if(F.col("source") == "acpmf_physics").alias("physics_rows"),
         F.count_if(F.col("source") == "acpmf_graphics").alias("graphics_rows"),
         F.count_if(F.col("source") == "acpmf_static").alias("static_rows"),
-        F.max(laps).alias("laps"))
-    out = agg.join(latest_static(statics), "session_id", "left")
+        F.max(laps).alias("laps"),
+        latest_static_payload.alias("_static"))
+    if statics is None:
+        static_fields = F.from_json(F.col("_static.payload"), payload_schema("static"), _JSON_OPTIONS)
+        out = (agg.withColumn("_s", static_fields)
+               .withColumn("track", F.col("_s.Track")).withColumn("car_model", F.col("_s.CarModel")))
+    else:
+        out = agg.join(latest_static(statics), "session_id", "left")
     return out.select("session_id", F.col("first.usuario_id").alias("usuario_id"), "drivers", "first_event_ms",
                       "last_event_ms", "physics_rows", "graphics_rows", "static_rows", "laps", "track", "car_model")
 

@@ -43,8 +43,7 @@ def enrich_car(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, root: str) -> DataFrame:
-    d = _deduped(spark, root)
-    return silver.session_summary(d, d.where(F.col("kind") == "static"))
+    return silver.session_summary(_deduped(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +77,7 @@ def sector_times(spark: SparkSession, root: str) -> DataFrame:
 
 def track_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     d = _deduped(spark, root)
-    summary = silver.session_summary(d, d.where(F.col("kind") == "static"))
-    return gold.track_leaderboard(gold.lap_ends(d), summary)
+    return gold.track_leaderboard(gold.lap_ends(d), silver.session_summary(d))
 
 
 def car_track_usage(spark: SparkSession, root: str) -> DataFrame:
