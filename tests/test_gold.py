@@ -72,3 +72,26 @@ def test_sector_times_match_scan(graphics_scan):
             prev = p
     got = {(r.session_id, r.lap, r.sector): (r.sector_ms, r.ended_ms) for r in gold.sector_times(deduped).collect()}
     assert got == expected
+
+
+def test_session_summary_matches_scan(spark, graphics_scan):
+    deduped, _ = graphics_scan
+    rows = (deduped.where(silver.valid_session())
+            .select("session_id", "usuario_id", "event_time", "topic", "partition", "offset", "source", "payload")
+            .collect())
+    per = defaultdict(list)
+    for r in rows:
+        per[r.session_id].append(r)
+    expected = {}
+    for sid, rs in per.items():
+        rs.sort(key=lambda r: (r.event_time, r.topic, r.partition, r.offset))
+        graphics = [json.loads(r.payload)["CompletedLaps"] for r in rs if r.source == "acpmf_graphics"]
+        statics = [r for r in rs if r.source == "acpmf_static"]
+        last_static = json.loads(statics[-1].payload) if statics else None
+        expected[sid] = (rs[0].usuario_id, len({r.usuario_id for r in rs}), rs[0].event_time, rs[-1].event_time,
+                         sum(r.source == "acpmf_physics" for r in rs), len(graphics), len(statics),
+                         max(graphics) if graphics else None,
+                         last_static["Track"] if last_static else None,
+                         last_static["CarModel"] if last_static else None)
+    got = {r.session_id: tuple(r)[1:] for r in silver.session_summary(deduped).collect()}
+    assert got == expected
