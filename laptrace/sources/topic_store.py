@@ -8,12 +8,12 @@ a producer's default partitioner would.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from laptrace.sources import paths
+
 STORE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -54,7 +54,7 @@ def publish_store(messages: DataFrame, store: str, partitions: int = 6, mode: st
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Messages in a topic store (empty when nothing was published yet)."""
-    if not os.path.isdir(store) and not store.startswith(("s3", "hdfs", "gs", "abfs")):
+    if not paths.exists(spark, store):
         return spark.createDataFrame([], STORE_SCHEMA)
     return spark.read.schema(STORE_SCHEMA).parquet(store)
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laptrace.operators import bronze, messages, metrics
 from laptrace.operators.messages import Registry
+from laptrace.sources import paths
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -54,7 +55,7 @@ def read_stream_bronze(spark: SparkSession, base: str, topics=messages.TOPICS) -
     tables = []
     for topic in topics:
         name = messages.table_of_topic(topic)
-        if os.path.isdir(os.path.join(base, name)):
+        if paths.exists(spark, os.path.join(base, name)):
             tables.append(name)
     return bronze.read_bronze(spark, base, tables)
 
@@ -83,10 +84,11 @@ def start_window_stream(stream: DataFrame, registry: Registry, sink: str, checkp
 WINDOW_KEY = ["topic", "usuario_id", "session_id", "window_start"]
 
 
-def emitted_windows(spark: SparkSession, paths: list[str]) -> DataFrame:
+def emitted_windows(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Bucket rows written by the window stream and its drain step."""
     out = None
-    for p in paths:
-        if os.path.isdir(p):
+    for p in folders:
+        if paths.exists(spark, p):
             df = spark.read.parquet(p)
             out = df if out is None else out.unionByName(df)
     return out

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from laptrace.operators import envelope, identity, messages
 from laptrace.operators.encode import encode_captures, kind_topic
 from laptrace.operators.sessions import accepted_captures, accepted_pages, assign_sessions
-from laptrace.sources import topic_store
+from laptrace.sources import paths, topic_store
 
 CARRY_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -38,12 +38,11 @@ CARRY_SCHEMA = T.StructType([
 
 def _latest_carry(spark: SparkSession, carry_dir: str, before: int) -> DataFrame:
     done = []
-    if os.path.isdir(carry_dir):
-        for d in os.listdir(carry_dir):
-            if d.startswith("batch=") and os.path.exists(os.path.join(carry_dir, d, "_SUCCESS")):
-                n = int(d.split("=", 1)[1])
-                if n < before:
-                    done.append(n)
+    for d in paths.child_dirs(spark, carry_dir):
+        if d.startswith("batch=") and paths.exists(spark, os.path.join(carry_dir, d, "_SUCCESS")):
+            n = int(d.split("=", 1)[1])
+            if n < before:
+                done.append(n)
     if not done:
         return spark.createDataFrame([], CARRY_SCHEMA)
     return spark.read.schema(CARRY_SCHEMA).parquet(os.path.join(carry_dir, f"batch={max(done)}"))
@@ -103,6 +102,6 @@ def start_publish_stream(captures: DataFrame, snapshots: Callable[[], DataFrame]
 
 def read_published(spark: SparkSession, store: str) -> DataFrame:
     """Every message the publish stream wrote, over all batches."""
-    if not os.path.isdir(store):
+    if not paths.exists(spark, store):
         return spark.createDataFrame([], topic_store.STORE_SCHEMA)
     return spark.read.parquet(store).select(*[f.name for f in topic_store.STORE_SCHEMA.fields])
