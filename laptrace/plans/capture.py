@@ -121,7 +121,7 @@ def capture_to_topics(spark: SparkSession, root: str) -> DataFrame:
     return capture_messages(spark, root).select("run_id", "seq", "topic", "session_no", "key", "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating what the queries above return (used by tests)
 
 UPSERT_USERS_SQL = """
 WITH listed AS (

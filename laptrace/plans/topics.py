@@ -220,7 +220,7 @@ def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.delivery_metrics(read_table(spark, root, "delivery_log"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB SQL stating what the queries above return (used by tests)
 
 ROUTE_TOPICS_SQL = """
 SELECT DISTINCT topic,

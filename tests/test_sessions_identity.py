@@ -62,6 +62,7 @@ def test_chunked_scan_matches_sequential_model(spark, request, folder, chunk_row
 
 
 def test_user_cache_cases(spark):
+    # made-up users and cache reads for the test
     t = datetime(2026, 1, 1)
     alice = ("user-1", "alice@example.com", "Alice", t)
     bob = ("user-2", "bob@example.com", "Bob", t)
