@@ -63,13 +63,11 @@ def stream_bronze(spark: SparkSession, root: str, output: str | None = None) ->
 def stream_windows(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Five-minute buckets on the topic stream, emitted as they end, drained on stop."""
     base = output or scratch_dir(spark, "stream-windows")
-    registry = _registry(spark, root)
-    sink, drained = os.path.join(base, "emitted"), os.path.join(base, "drained")
-    ingest.start_window_stream(_topic_stream(spark, root), registry, sink,
+    out, state = os.path.join(base, "emitted"), os.path.join(base, "state")
+    ingest.start_window_stream(_topic_stream(spark, root), _registry(spark, root), out, state,
                                os.path.join(base, "checkpoint")).awaitTermination()
-    ingest.drain_windows(spark, read_table(spark, root, "topic_messages"), registry, sink, drained)
-    return ingest.emitted_windows(spark, [sink, drained]).select(
-        "topic", "usuario_id", "session_id", "window_start", "window_end", "records", "schema_versions")
+    ingest.drain_windows(spark, out, state)
+    return ingest.emitted_windows(spark, out)
 
 
 def stream_sessionize(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

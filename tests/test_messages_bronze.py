@@ -117,3 +117,18 @@ def test_conform_bronze_matches_json_parsing(spark, request, folder):
             expected.append((str(rec.get("event_id")), rec.get("event_time"), rec.get("source")))
     got = [(r.event_id, r.event_time, r.source) for r in bronze.conform_bronze(read_table(spark, root, "wal_files")).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_conformed_payload_is_the_record_payload(spark, sf001):
+    files = read_table(spark, sf001, "wal_files").collect()
+    expected = []
+    for f in files:
+        try:
+            body = json.loads(f.body)
+        except ValueError:
+            continue
+        if isinstance(body, dict) and isinstance(body.get("records"), list):
+            expected += [json.dumps(r.get("payload"), sort_keys=True) for r in body["records"]]
+    got = [json.dumps(json.loads(r.payload) if r.payload is not None else None, sort_keys=True)
+           for r in bronze.conform_bronze(read_table(spark, sf001, "wal_files")).select("payload").collect()]
+    assert sorted(got) == sorted(expected)

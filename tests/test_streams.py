@@ -112,3 +112,26 @@ def test_stream_publish_equals_batch_across_batches(spark, sf001):
     want = {(r.run_id, r.seq): (r.topic, r.session_no, r.key, bytes(r.value))
             for r in capture.capture_to_topics(spark, sf001).collect()}
     assert got == want
+
+
+def test_stream_windows_across_batches(spark, sf001):
+    staged, files = _split_table(spark, sf001, "topic_messages", 4)
+    source = os.path.join(staged, "source")
+    os.makedirs(source)
+    for i, f in enumerate(files):
+        shutil.copy(f, os.path.join(source, f"topic_messages-{i}.parquet"))
+    base = tempfile.mkdtemp(prefix="stream-windows-")
+    out, state = os.path.join(base, "out"), os.path.join(base, "state")
+    stream = stream_table(spark, source, "topic_messages", max_files_per_trigger=1)
+    ingest.start_window_stream(stream, topics._registry(spark, sf001), out, state, os.path.join(base, "ckpt"),
+                               delay_ms=0).awaitTermination()
+    before_drain = ingest.emitted_windows(spark, out).count()
+    ingest.drain_windows(spark, out, state)
+    got = ingest.emitted_windows(spark, out)
+    assert 0 < before_drain < got.count()
+    merged = got.groupBy("topic", "usuario_id", "session_id", "window_start").agg(
+        F.sum("records").alias("records"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("schema_versions")))).alias("v"))
+    want = topics.window_batches(spark, sf001).select(
+        "topic", "usuario_id", "session_id", "window_start", "records", "schema_versions")
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
