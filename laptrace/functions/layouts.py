@@ -333,3 +333,27 @@ def avro_type(field: Field):
     for _ in field.shape:
         t = {"type": "array", "items": t}
     return t
+
+
+def arrow_type(field: Field):
+    """Arrow type of a decoded payload field."""
+    import pyarrow as pa
+
+    if field.base == "w":
+        return pa.string()
+    t = pa.int32() if field.base == "i" else pa.float32()
+    for _ in field.shape:
+        t = pa.list_(t)
+    return t
+
+
+def payload_arrow_struct(kind: str):
+    """Arrow struct of a kind's payload fields, in payload order."""
+    import pyarrow as pa
+
+    return pa.struct([pa.field(f.name, arrow_type(f)) for f in kept_fields(kind)])
+
+
+def payload_struct_ddl(kind: str) -> str:
+    """Spark DDL of the same struct."""
+    return "struct<" + ",".join(f"`{f.name}`:{spark_type_ddl(f)}" for f in kept_fields(kind)) + ">"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from laptrace.functions import avro
 from laptrace.functions.columns import be_uint32, be_uint32_bytes
+from laptrace.functions.layouts import avro_type, kept_fields, payload_arrow_struct, payload_struct_ddl
 from laptrace.operators.common import Split, spread_for_python
 
 TOPICS = ("acc.physics.v1", "acc.graphics.v1", "acc.static.v1")
@@ -134,10 +135,15 @@ def unframe_messages(messages: DataFrame) -> Split:
 
 # ---------------------------------------------------------------- decoding
 
+PAYLOAD_KINDS = ("physics", "graphics", "static")
+_DECODED_COLS = ["topic", "partition", "offset", "timestamp", "schema_id", "value_len", "reason", "kind",
+                 "has_session", "event_id", "event_time", "ingestion_time", "session_id", "usuario_id", "username",
+                 "source", "payload"]
 _DECODED_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, schema_id bigint, value_len int, "
     "reason string, kind string, has_session boolean, event_id string, event_time bigint, ingestion_time bigint, "
-    "session_id string, usuario_id string, username string, source string, payload string"
+    "session_id string, usuario_id string, username string, source string, payload_text string, "
+    + ", ".join(f"p_{k} {payload_struct_ddl(k)}" for k in PAYLOAD_KINDS)
 )
 
 
@@ -152,7 +158,23 @@ def _kind_of(schema) -> str | None:
     return None
 
 
+def _fits_layout(schema, kind: str | None) -> bool:
+    """Whether every payload field of a writer schema is a known field of its kind, same type."""
+    if kind not in PAYLOAD_KINDS:
+        return False
+    known = {f.name: json.dumps(avro_type(f), sort_keys=True) for f in kept_fields(kind)}
+    for f in schema.get("fields", []):
+        if f.get("name") == "payload":
+            for pf in f["type"].get("fields", []):
+                if known.get(pf.get("name")) != json.dumps(pf.get("type"), sort_keys=True):
+                    return False
+            return True
+    return False
+
+
 def _decoder(schemas: dict[int, str]):
+    structs = {k: payload_arrow_struct(k) for k in PAYLOAD_KINDS}
+
     def run(batches):
         compiled: dict[int, tuple] = {}
         for batch in batches:
@@ -161,7 +183,8 @@ def _decoder(schemas: dict[int, str]):
             n = len(sids)
             cols = {k: [None] * n for k in ("reason", "kind", "has_session", "event_id", "event_time",
                                             "ingestion_time", "session_id", "usuario_id", "username",
-                                            "source", "payload")}
+                                            "source", "payload_text")}
+            typed = {k: [None] * n for k in PAYLOAD_KINDS}
             for i in range(n):
                 sid = sids[i]
                 text = schemas.get(sid)
@@ -171,8 +194,10 @@ def _decoder(schemas: dict[int, str]):
                 if sid not in compiled:
                     parsed = avro.parse(text)
                     names = {f["name"] for f in parsed.get("fields", [])} if isinstance(parsed, dict) else set()
-                    compiled[sid] = (avro.compile_reader(parsed), _kind_of(parsed), "session_id" in names)
-                reader, kind, has_session = compiled[sid]
+                    kind = _kind_of(parsed)
+                    compiled[sid] = (avro.compile_reader(parsed), kind, "session_id" in names,
+                                     _fits_layout(parsed, kind))
+                reader, kind, has_session, fits = compiled[sid]
                 try:
                     value = avro.decode(reader, bodies[i] or b"")
                 except (avro.AvroError, ValueError, IndexError):
@@ -188,27 +213,35 @@ def _decoder(schemas: dict[int, str]):
                     v = rec.get(f, 0)
                     cols[f][i] = v if isinstance(v, int) else 0
                 payload = rec.get("payload", {})
-                cols["payload"][i] = json.dumps(payload if isinstance(payload, dict) else {},
-                                                ensure_ascii=False, separators=(",", ":"), allow_nan=True)
+                if fits and isinstance(payload, dict):
+                    typed[kind][i] = payload
+                else:
+                    cols["payload_text"][i] = json.dumps(payload if isinstance(payload, dict) else {},
+                                                         ensure_ascii=False, separators=(",", ":"),
+                                                         allow_nan=True, check_circular=False)
             arrays = [batch.column(c) for c in ("topic", "partition", "offset", "timestamp", "schema_id", "value_len")]
             arrays += [pa.array(cols["reason"], pa.string()), pa.array(cols["kind"], pa.string()),
-                       pa.array(cols["has_session"], pa.bool_())]
-            for f in ("event_id",):
-                arrays.append(pa.array(cols[f], pa.string()))
-            arrays += [pa.array(cols["event_time"], pa.int64()), pa.array(cols["ingestion_time"], pa.int64())]
-            for f in ("session_id", "usuario_id", "username", "source", "payload"):
+                       pa.array(cols["has_session"], pa.bool_()), pa.array(cols["event_id"], pa.string()),
+                       pa.array(cols["event_time"], pa.int64()), pa.array(cols["ingestion_time"], pa.int64())]
+            for f in ("session_id", "usuario_id", "username", "source", "payload_text"):
                 arrays.append(pa.array(cols[f], pa.string()))
-            yield pa.RecordBatch.from_arrays(arrays, names=[
-                "topic", "partition", "offset", "timestamp", "schema_id", "value_len", "reason", "kind",
-                "has_session", "event_id", "event_time", "ingestion_time", "session_id", "usuario_id",
-                "username", "source", "payload"])
+            arrays += [pa.array(typed[k], structs[k]) for k in PAYLOAD_KINDS]
+            yield pa.RecordBatch.from_arrays(arrays, names=[*_DECODED_COLS[:-1], "payload_text",
+                                                            *[f"p_{k}" for k in PAYLOAD_KINDS]])
     return run
 
 
 def decode_all(unframed: DataFrame, registry: Registry) -> DataFrame:
-    """Every unframed message with its envelope, or a ``reason`` when it does not decode."""
+    """Every unframed message with its envelope, or a ``reason`` when it does not decode.
+
+    Payloads of known page kinds leave Python as typed Arrow structs and become
+    JSON text on the JVM (``to_json``); only payloads of unknown shape are
+    written as JSON in Python.
+    """
     cols = unframed.select("topic", "partition", "offset", "timestamp", "schema_id", "value_len", "body")
-    return spread_for_python(cols).mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
+    raw = spread_for_python(cols).mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
+    payload = F.coalesce(F.col("payload_text"), *[F.to_json(F.col(f"p_{k}")) for k in PAYLOAD_KINDS])
+    return raw.withColumn("payload", payload).select(*_DECODED_COLS)
 
 
 def decode_messages(messages: DataFrame, registry: Registry) -> Split:
