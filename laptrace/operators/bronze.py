@@ -312,6 +312,9 @@ def profile_schema(files: DataFrame) -> DataFrame:
     records holding it. Typing each record's keys is a small Arrow-batched
     Python step; ordering and grouping run in Spark.
     """
+    from laptrace.session import ship_package
+
+    ship_package(files.sparkSession)
     field_types = F.pandas_udf(_payload_field_types, "array<struct<field:string,inferred_type:string>>")
     recs = window_records(parse_window_files(files))
     keyed = recs.select(F.col("file_topic").alias("topic"), F.struct("written_at", "file_name", "pos").alias("_o"),

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from laptrace.operators.sessions import accepted_captures
+from laptrace.session import ship_package
 
 OUTPUT_SCHEMA = "run_id string, seq bigint, kind string, session_no bigint, late boolean"
 STATE_SCHEMA = "last_pid int, session_no bigint, max_seq bigint, recent array<bigint>"
@@ -74,6 +75,7 @@ IDLE_TIMEOUT_MS = 60 * 60 * 1000
 
 def sessionize_stream(captures: DataFrame) -> DataFrame:
     """Streaming sessionization of page captures (all kinds), with a late flag."""
+    ship_package(captures.sparkSession)
     rows = (accepted_captures(captures, distinct=False)
             .withColumn("_ingest_ts", F.current_timestamp())
             .withColumn("_ingest_ms", F.unix_millis("_ingest_ts"))
