@@ -97,3 +97,37 @@ def rebuild_accounts(spark: SparkSession, root: str, output: str | None = None)
             F.lit(name).alias("table"), "rows", F.lit(path).alias("path"))
         summary = written if summary is None else summary.unionByName(written)
     return summary
+
+
+# ---------------------------------------------------------------- DuckDB SQL stating what the queries above return (used by tests)
+
+VALIDATE_ACCOUNTS_SQL = r"""
+WITH n AS (
+  SELECT seq, op,
+         lower(regexp_replace(email, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g')) AS e,
+         regexp_replace(display_name, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g') AS d,
+         regexp_replace(machine_uid, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g') AS m,
+         regexp_replace(token_hash, '^[\t\n\x{0B}\f\r\x{85}\p{Z}]+|[\t\n\x{0B}\f\r\x{85}\p{Z}]+$', '', 'g') AS t,
+         password_bytes AS pw
+  FROM auth_log),
+c AS (
+  SELECT *,
+         (e IS NULL OR e = '' OR NOT contains(e, '@')) AS e_bad,
+         (d IS NULL OR strlen(d) < 1 OR strlen(d) > 120) AS d_bad,
+         (m IS NULL OR strlen(m) < 1 OR strlen(m) > 255) AS m_bad,
+         (t IS NULL OR t = '') AS t_bad
+  FROM n)
+SELECT seq, op,
+       CASE WHEN op IN ('register', 'login') THEN e END AS email_norm,
+       CASE WHEN op = 'register' THEN d END AS display_name_norm,
+       CASE WHEN op IN ('login', 'refresh', 'logout') THEN m END AS machine_uid_norm,
+       CASE op
+         WHEN 'register' THEN CASE WHEN e_bad THEN 'email' WHEN d_bad THEN 'display_name'
+                                   WHEN pw IS NULL OR pw < 8 THEN 'password' END
+         WHEN 'login' THEN CASE WHEN e_bad THEN 'email' WHEN pw IS NULL OR pw <= 0 THEN 'password'
+                                WHEN m_bad THEN 'machine_id' END
+         WHEN 'refresh' THEN CASE WHEN m_bad THEN 'machine_id' WHEN t_bad THEN 'refresh_token' END
+         WHEN 'logout' THEN CASE WHEN m_bad THEN 'machine_id' WHEN t_bad THEN 'refresh_token' END
+       END AS failed
+FROM c
+"""

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from laptrace.plans import capture, topics
+from laptrace.plans import accounts, capture, topics
 from tests.conftest import duck
 
 CASES = {
@@ -21,6 +21,7 @@ CASES = {
     "upsert_users": (capture.upsert_users, capture.UPSERT_USERS_SQL),
     "resolve_active_user": (capture.resolve_active_user, capture.RESOLVE_ACTIVE_USER_SQL),
     "active_user_changes": (capture.active_user_changes, capture.ACTIVE_USER_CHANGES_SQL),
+    "validate_accounts": (accounts.validate_accounts, accounts.VALIDATE_ACCOUNTS_SQL),
 }
 
 
