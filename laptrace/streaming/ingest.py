@@ -71,15 +71,10 @@ _OPEN_COLS = [*WINDOW_KEY, "window_end", "records", "schema_versions"]
 
 def _latest_state(spark: SparkSession, state_dir: str, before: int | None = None):
     """(open buckets, max event time seen) of the latest completed batch before ``before``."""
-    done = []
-    for d in paths.child_dirs(spark, state_dir):
-        if d.startswith("batch=") and paths.exists(spark, os.path.join(state_dir, d, "clock", "_SUCCESS")):
-            n = int(d.split("=", 1)[1])
-            if before is None or n < before:
-                done.append(n)
-    if not done:
+    latest = paths.latest_batch(spark, state_dir, before, marker="clock/_SUCCESS")
+    if latest is None:
         return None, None
-    folder = os.path.join(state_dir, f"batch={max(done)}")
+    folder = os.path.join(state_dir, f"batch={latest}")
     clock = spark.read.parquet(os.path.join(folder, "clock")).first()
     return spark.read.parquet(os.path.join(folder, "open")), clock.max_event_ms
 

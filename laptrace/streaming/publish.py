@@ -37,15 +37,10 @@ CARRY_SCHEMA = T.StructType([
 
 
 def _latest_carry(spark: SparkSession, carry_dir: str, before: int) -> DataFrame:
-    done = []
-    for d in paths.child_dirs(spark, carry_dir):
-        if d.startswith("batch=") and paths.exists(spark, os.path.join(carry_dir, d, "_SUCCESS")):
-            n = int(d.split("=", 1)[1])
-            if n < before:
-                done.append(n)
-    if not done:
+    latest = paths.latest_batch(spark, carry_dir, before)
+    if latest is None:
         return spark.createDataFrame([], CARRY_SCHEMA)
-    return spark.read.schema(CARRY_SCHEMA).parquet(os.path.join(carry_dir, f"batch={max(done)}"))
+    return spark.read.schema(CARRY_SCHEMA).parquet(os.path.join(carry_dir, f"batch={latest}"))
 
 
 def stamp_batch(captures: DataFrame, carry: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
