@@ -210,3 +210,51 @@ def test_edge_cases(spark):
     assert refresh == {6: "ok", 7: "invalid refresh token"}
     logouts = {r.seq: (r.outcome, r.ended) for r in state.logouts().collect()}
     assert logouts == {8: ("ok", True), 9: ("ok", False)}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_EMAILS = ["a@x.example", "b@x.example", "c@x.example"]
+_MACHINES = ["m1", "m2"]
+
+
+@st.composite
+def _request_logs(draw):
+    # made-up request log: emails, machines and token hashes are placeholders
+    n = draw(st.integers(3, 25))
+    t0 = datetime(2026, 1, 5)
+    rows, issued = [], []
+    for i in range(n):
+        seq = i + 1
+        ts = t0 + timedelta(hours=draw(st.integers(0, 400)))
+        op = draw(st.sampled_from(["register", "login", "login", "refresh", "refresh", "logout"]))
+        r = {"seq": seq, "ts": ts, "op": op}
+        if op == "register":
+            r.update(email=draw(st.sampled_from(_EMAILS)), display_name="N", password_bytes=draw(st.sampled_from([4, 9])))
+        elif op == "login":
+            r.update(email=draw(st.sampled_from(_EMAILS)), password_bytes=9, password_ok=draw(st.booleans()),
+                     machine_uid=draw(st.sampled_from(_MACHINES)), device_name="pc", session_id=f"s{seq}",
+                     issued_token_hash=f"t{seq}")
+            issued.append(f"t{seq}")
+        else:
+            token = draw(st.sampled_from(issued + ["unknown"])) if issued else "unknown"
+            r.update(machine_uid=draw(st.sampled_from(_MACHINES)), token_hash=token)
+            if op == "refresh":
+                r["issued_token_hash"] = f"t{seq}"
+                issued.append(f"t{seq}")
+        rows.append(r)
+    return rows
+
+
+@settings(max_examples=6, deadline=None)
+@given(_request_logs())
+def test_random_logs_match_sequential_model(spark, rows):
+    state = A.AccountState(_log(spark, rows))
+    model = sequential_model([{**{f.name: None for f in AUTH_LOG.fields}, **r} for r in rows])
+    assert {r.seq: r.outcome for r in state.logins.collect()} == model["login"]
+    assert {r.seq: r.outcome for r in state.refreshes().collect()} == model["refresh"]
+    assert {r.seq: (r.outcome, r.ended) for r in state.logouts().collect()} == model["logout"]
+    assert {r.session_id: (r.revoked_at, r.revoked_reason) for r in state.sessions().collect()} == model["sessions"]
+    assert {r.token_hash: (r.session_id, r.revoked_at, r.revoked_reason, r.replaced_by)
+            for r in state.refresh_tokens().collect()} == model["tokens"]
