@@ -1,9 +1,9 @@
 """Pipeline health: consumer and producer counters, windows, delays and redeliveries.
 
 All reports are grouped aggregations with map-side partial aggregation. Exact
-quantiles are computed from a per-group histogram of distinct values (so no
-task ever sorts a whole group of raw rows); approximate ones use Spark's
-``percentile_approx`` and ``approx_count_distinct`` sketches.
+quantiles are computed from two-level histograms (so no task ever sorts a
+whole group); approximate ones use Spark's ``percentile_approx`` and
+``approx_count_distinct`` sketches.
 """
 
 from __future__ import annotations
@@ -42,20 +42,38 @@ def broker_delay_ms(df: DataFrame) -> Column:
     return F.unix_millis(F.col("timestamp")) - F.col("event_time")
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
+                    bucket_width: int = 1024) -> DataFrame:
     """Per group, the smallest value v with at least share p of the group's values <= v.
 
-    Values are first counted per (group, value) with partial aggregation; only
-    the distinct values of a group are then ordered, so a hot group costs its
-    number of distinct values, not its number of rows.
+    Exact, and parallel even for one huge group: values are counted per
+    (group, value) with partial aggregation, then per coarse bucket of
+    ``bucket_width`` values. Cumulative counts run over the small bucket table;
+    only the bucket holding each target rank is ordered value by value, so no
+    task sorts more than one bucket's distinct values.
     """
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    cum = (hist.withColumn("_cum", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-           .withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys))))
-    aggs = [F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_total"), F.col(value))).alias(name)
-            for name, p in probs.items()]
-    return cum.groupBy(*keys).agg(*aggs)
+    hist = (df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_b", F.floor(F.col(value) / F.lit(bucket_width))))
+    buckets = hist.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    order = Window.partitionBy(*keys).orderBy("_b")
+    buckets = (buckets
+               .withColumn("_before", F.coalesce(F.sum("_bn").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                                                 F.lit(0)))
+               .withColumn("_total", F.sum("_bn").over(Window.partitionBy(*keys))))
+    hit = {name: (F.col("_before") < F.lit(p) * F.col("_total"))
+           & (F.col("_before") + F.col("_bn") >= F.lit(p) * F.col("_total")) for name, p in probs.items()}
+    targets = buckets.select(*keys, "_b", "_before", "_total",
+                             *[c.alias(f"_hit_{name}") for name, c in hit.items()])
+    any_hit = None
+    for name in probs:
+        any_hit = F.col(f"_hit_{name}") if any_hit is None else (any_hit | F.col(f"_hit_{name}"))
+    targets = targets.where(any_hit)
+    inside = hist.join(targets, [*keys, "_b"])
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = inside.withColumn("_cum", F.col("_before") + F.sum("_n").over(within))
+    aggs = [F.min(F.when(F.col(f"_hit_{name}") & (F.col("_cum") >= F.lit(p) * F.col("_total")), F.col(value)))
+            .alias(name) for name, p in probs.items()]
+    return inside.groupBy(*keys).agg(*aggs)
 
 
 def ingest_latency(decoded: DataFrame) -> DataFrame:

@@ -104,3 +104,22 @@ def test_profile_schema_matches_json(spark, request, folder):
     got = {(r.topic, r.field): (r.inferred_type, r.present)
            for r in bronze.profile_schema(read_table(spark, root, "wal_files")).collect()}
     assert got == {k: (first[k], present[k]) for k in first}
+
+
+@pytest.mark.parametrize("width", [1, 7, 1024])
+def test_exact_quantiles_any_bucket_width(spark, width):
+    import random
+
+    from laptrace.operators.metrics import exact_quantiles
+
+    rng = random.Random(width)
+    # made-up values: three groups, one much larger, with repeats and negatives
+    rows = [("g1", rng.randint(-50, 50)) for _ in range(7)] + [("g2", rng.randint(0, 5000)) for _ in range(400)]
+    rows += [("g3", 42)] * 5
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = {r.g: (r.p10, r.p50, r.p99) for r in exact_quantiles(
+        df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p99": 0.99}, bucket_width=width).collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        groups[g].append(v)
+    assert got == {g: (_quantile(v, 0.1), _quantile(v, 0.5), _quantile(v, 0.99)) for g, v in groups.items()}
