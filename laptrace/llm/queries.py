@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laptrace.llm import benchmarks, lines, pii, simhash, subwords
-from laptrace.llm.text import read_table
+from laptrace.llm import benchmarks, lines, pii, quality, records, simhash, subwords, toxicity, vectors
+from laptrace.llm.text import crc_remainder, read_table
+from laptrace.session import scratch_dir
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -46,7 +48,33 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_topk(spark: SparkSession, folder: str) -> DataFrame:
-    raise NotImplementedError
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    found = vectors.integer_vectors(read_table(spark, folder, "embeddings"))
+    return vectors.top_k(found, F.col("vec_id") % 20 == 0)
 
 
-quality_scores = toxicity_scores = language_model_scores = token_records = exact_topk
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, learned from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = crc_remainder("doc_id", 3) == 1
+    found = toxicity.score_toxicity(docs, toxicity.learn(docs, labels, held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages")
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids as binary records, read the files back and describe each record."""
+    path = scratch_dir(spark, "token-records")
+    records.write_tokens(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), f"{path}/records")
+    index = records.write_index(spark, f"{path}/records", f"{path}/index")
+    return index.select("doc_id", "start", "n_tokens", "ids_crc32", "path", "offset", "length")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = crc_remainder("doc_id", 5) == 0
+    found = quality.score_quality(docs, quality.learn(docs, labels, held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+language_model_scores = exact_topk
