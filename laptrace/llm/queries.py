@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.llm import benchmarks, lines, pii, quality, records, simhash, subwords, toxicity, vectors
+from laptrace.llm import benchmarks, language_model, lines, pii, quality, records, simhash, subwords, toxicity, vectors
 from laptrace.llm.text import crc_remainder, read_table
 from laptrace.session import scratch_dir
 
@@ -77,4 +77,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
-language_model_scores = exact_topk
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a subword model and under word shares, learned from four fifths of them."""
+    held_out = crc_remainder("doc_id", 5) == 1
+    return language_model.score_texts(read_table(spark, folder, "documents"), held_out, tokenizer_file("piece_bpe_32k.model"))
