@@ -1,8 +1,9 @@
 """Language-model scores of whole documents, with word counts of the whole corpus beside them.
 
 A small causal self-attention model over subword ids is trained in NumPy. It
-predicts a class of ids from a window of those before; within its class an id
-has its share of all training text. Windows overlap, and each token is scored
+predicts a class of ids from a window of those before, in two steps (a cluster,
+then a class of the cluster); within its class an id has its share of all
+training text. Windows overlap, and each token is scored
 once, with at least STRIDE tokens before it where the text has them.
 
 One pass cuts all texts into words and keeps them as numbers. Word counts are
@@ -27,11 +28,12 @@ from laptrace.llm.text import ASCII_LOWER, as_batch, blocks, distinct, flat, rag
 GROUP_BLOCKS = 12  # blocks of text whose words ask for counts together
 STRIDE = 8
 WINDOW = 2 * STRIDE
-CLASSES, SINGLES = 128, 95  # classes of ids, and how many of them have one id
-WIDTH, HIDDEN = 16, 32
-SAMPLE_WINDOWS = 60_000  # windows that the attention weights are fitted on
+CLUSTER = 32  # classes in a cluster, and clusters
+CLASSES, SINGLES = CLUSTER**2, CLUSTER**2 - 64  # classes of ids, and how many of them have one id
+WIDTH, HIDDEN = 24, 64
+SAMPLE_WINDOWS = 120_000  # windows that the attention weights are fitted on
 BLOCK_WINDOWS = 4_000  # of them from one block at most
-EPOCHS = 3
+EPOCHS = 4
 DOCS = "doc_ids array<{kind}>, held_out binary, words binary, codes binary, hashes binary, pieces binary, lengths binary"
 
 
@@ -80,13 +82,12 @@ class Model:
         """The log10 probability of every document."""
         context, target, row = windows(self.classes[ids], bounds)
         total = np.add.reduceat(self.inside[ids], bounds[:-1])
-        for at in range(0, len(context), 2048):
-            own = target[at:at + 2048]
-            logits = forward(self.weights, context[at:at + 2048])[-1]
-            seen = own >= 0
-            chosen = np.take_along_axis(logits, np.maximum(own, 0)[:, :, None], axis=2)[:, :, 0]
-            chance = np.where(seen, chosen - np.log(np.exp(logits).sum(axis=2)), 0).sum(axis=1, dtype=np.float64)
-            total += np.bincount(row[at:at + 2048], chance, minlength=len(total))
+        for at in range(0, len(context), 4096):
+            own = target[at:at + 4096].reshape(-1)
+            seen = np.flatnonzero(own >= 0)
+            hidden = forward(self.weights, context[at:at + 4096])[-1][seen]
+            chance = log_chances(self.weights, hidden, own[seen])[0]
+            total += np.bincount(row[at:at + 4096][seen // STRIDE], chance, minlength=len(total))
         return total / math.log(10)
 
 
@@ -108,53 +109,86 @@ def windows(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 _MASK = np.where(np.arange(WINDOW)[None, :] <= np.arange(STRIDE, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """x @ matrix as one product over all windows."""
+    return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
+
+
 def forward(weights: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Masked attention from the last STRIDE places of each window to all before, and the classes' logits."""
-    embed, place, query, key, value, first, first_bias, last, last_bias = weights
+    """Masked attention from the last STRIDE places of each window to all before, down to the hidden layer."""
+    embed, place, query, key, value, first, first_bias = weights[:7]
     x = embed[context] + place
-    q, k, v = x[:, STRIDE:] @ query, x @ key, x @ value
+    q, k, v = _times(x[:, STRIDE:], query), _times(x, key), _times(x, value)
     a = q @ k.transpose(0, 2, 1) / np.float32(math.sqrt(WIDTH)) + _MASK
-    a = np.exp(a - a.max(axis=2, keepdims=True))
+    np.exp(a - a.max(axis=2, keepdims=True), out=a)
     a /= a.sum(axis=2, keepdims=True)
     z = np.concatenate([x[:, STRIDE:], a @ v], axis=2)
-    h = np.maximum(z.reshape(-1, 2 * WIDTH) @ first + first_bias, 0)
-    return x, q, k, v, a, z, h, (h @ last + last_bias).reshape(len(context), STRIDE, CLASSES)
+    return x, q, k, v, a, z, np.maximum(z.reshape(-1, 2 * WIDTH) @ first + first_bias, 0)
+
+
+def log_chances(weights: list[np.ndarray], hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The log probability of each target class; the shares of clusters and of classes within the target's; rows by cluster."""
+    outer, outer_bias, inner, inner_bias = weights[7:]
+    cluster, member, each = target // CLUSTER, target % CLUSTER, np.arange(len(target))
+    order = np.argsort(cluster.astype(np.int16), kind="stable")
+    rows = np.split(order, np.searchsorted(cluster[order], np.arange(1, CLUSTER)))
+    shares = [hidden @ outer + outer_bias, np.empty((len(target), CLUSTER), np.float32)]
+    for c, own in enumerate(rows):
+        shares[1][own] = hidden[own] @ inner[c] + inner_bias[c]
+    total = np.zeros(len(target))
+    for p, chosen in zip(shares, (cluster, member)):
+        p -= p.max(axis=1, keepdims=True)
+        total += p[each, chosen]
+        np.exp(p, out=p)
+        mass = p.sum(axis=1, keepdims=True)
+        total -= np.log(mass[:, 0])
+        p /= mass
+    return total, *shares, rows
 
 
 def gradients(weights: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """Mean loss of the targets and its gradient by every weight."""
-    embed, place, query, key, value, first, first_bias, last, last_bias = weights
-    x, q, k, v, a, z, h, logits = forward(weights, context)
-    p = np.exp(logits - logits.max(axis=2, keepdims=True))
-    p /= p.sum(axis=2, keepdims=True)
-    seen = target >= 0
-    n = max(1, seen.sum())
-    i, j = np.nonzero(seen)
-    loss = -np.log(p[i, j, target[i, j]] + 1e-30).sum() / n
-    p[i, j, target[i, j]] -= 1
-    d = (p * seen[:, :, None] / n).reshape(-1, CLASSES).astype(np.float32)
-    dh = (d @ last.T) * (h > 0)
+    embed, place, query, key, value, first, first_bias, outer_, _, inner, _ = weights
+    x, q, k, v, a, z, h = forward(weights, context)
+    seen = np.flatnonzero(target.reshape(-1) >= 0)
+    own, hidden = target.reshape(-1)[seen], h[seen]
+    chance, top, low, rows = log_chances(weights, hidden, own)
+    each = np.arange(len(own))
+    top[each, own // CLUSTER] -= 1
+    low[each, own % CLUSTER] -= 1
+    top, low = top / np.float32(len(own)), low / np.float32(len(own))
+    back = top @ outer_.T
+    d_inner, d_inner_bias = np.zeros_like(inner), np.zeros((CLUSTER, CLUSTER), np.float32)
+    for c, r in enumerate(rows):
+        back[r] += low[r] @ inner[c].T
+        d_inner[c], d_inner_bias[c] = hidden[r].T @ low[r], low[r].sum(axis=0)
+    dh = np.zeros_like(h)
+    dh[seen] = back
+    dh *= h > 0
     dz = (dh @ first.T).reshape(z.shape)
     dm = dz[:, :, WIDTH:]
     da = dm @ v.transpose(0, 2, 1)
     ds = a * (da - (a * da).sum(axis=2, keepdims=True)) / np.float32(math.sqrt(WIDTH))
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
-    dx = dk @ key.T + dv @ value.T
-    dx[:, STRIDE:] += dq @ query.T + dz[:, :, :WIDTH]
+    dx = _times(dk, key.T) + _times(dv, value.T)
+    dx[:, STRIDE:] += _times(dq, query.T) + dz[:, :, :WIDTH]
     de = np.zeros_like(embed)
     np.add.at(de, context, dx)
 
     def outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
-    return float(loss), [de, dx.sum(axis=0), outer(x[:, STRIDE:], dq), outer(x, dk), outer(x, dv), outer(z, dh), dh.sum(axis=0), h.T @ d, d.sum(axis=0)]
+    return -float(chance.mean()), [de, dx.sum(axis=0), outer(x[:, STRIDE:], dq), outer(x, dk), outer(x, dv), outer(z, dh), dh.sum(axis=0), hidden.T @ top, top.sum(axis=0), d_inner, d_inner_bias]
 
 
 def train(context: np.ndarray, target: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
     """Fit the weights by Adam; they start from the classes' shares."""
     rng = np.random.default_rng(0)
-    shapes = [(CLASSES + 1, WIDTH), (WINDOW, WIDTH), *[(WIDTH, WIDTH)] * 3, (2 * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES)]
-    weights = [rng.normal(0, 0.5 if i == 0 else 0.2, s).astype(np.float32) for i, s in enumerate(shapes)] + [np.log(share).astype(np.float32)]
+    shapes = [(CLASSES + 1, WIDTH), (WINDOW, WIDTH), *[(WIDTH, WIDTH)] * 3, (2 * WIDTH, HIDDEN), (HIDDEN,)]
+    weights = [rng.normal(0, 0.5 if i == 0 else 0.2, s).astype(np.float32) for i, s in enumerate(shapes)]
+    share = share.reshape(CLUSTER, CLUSTER)
+    weights += [rng.normal(0, 0.1, (HIDDEN, CLUSTER)).astype(np.float32), np.log(share.sum(axis=1)).astype(np.float32)]
+    weights += [rng.normal(0, 0.1, (CLUSTER, HIDDEN, CLUSTER)).astype(np.float32), np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)]
     mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
     steps = EPOCHS * -(-len(context) // 256)
     for _ in range(EPOCHS):
@@ -183,6 +217,28 @@ def id_classes(counts: np.ndarray, begins: np.ndarray, end_id: int) -> np.ndarra
     return classes
 
 
+def clustered(context: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """A new number for every class, so that classes which follow alike ones share a cluster."""
+    before, after = context[:, STRIDE:].reshape(-1), target.reshape(-1)
+    seen = (after >= 0) & (before < CLASSES)
+    pairs = np.bincount(after[seen] * CLASSES + before[seen], minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+    profile = np.sqrt(pairs / np.maximum(pairs.sum(axis=1, keepdims=True), 1))
+    groups = [np.arange(CLASSES)]
+    while len(groups) < CLUSTER:  # halve each group along its direction of most difference
+        halves = []
+        for group in groups:
+            own = profile[group] - profile[group].mean(axis=0)
+            axis = np.ones(CLASSES)
+            for _ in range(20):
+                axis = own.T @ (own @ axis)
+                axis /= np.linalg.norm(axis) + 1e-12
+            halves += np.split(group[np.argsort(own @ axis, kind="stable")], 2)
+        groups = halves
+    new = np.empty(CLASSES, np.int64)
+    new[np.concatenate(groups)] = np.arange(CLASSES)
+    return new
+
+
 def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
     """All texts as blocks of numbers (see Words), and the words that each group of blocks asks counts for."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -232,6 +288,15 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
     return saved(texts.mapInArrow(run, "group long, " + DOCS.format(kind=kind)), "words")
 
 
+def fitted(context: np.ndarray, target: np.ndarray, mass: np.ndarray, classes: np.ndarray, inside: np.ndarray, end_id: int) -> Model:
+    """The model of sampled windows, with its classes in clusters."""
+    new = np.r_[clustered(context, target), CLASSES]
+    share = np.empty(CLASSES)
+    share[new[:-1]] = mass / mass.sum()
+    weights = train(new[context], np.where(target >= 0, new[target], -1), share)
+    return Model(weights, new[classes], inside, end_id)
+
+
 def fit(rows: DataFrame, pieces, end_id: int) -> Model:
     """Id counts over all training documents, and attention weights from a bounded sample of their windows."""
 
@@ -266,7 +331,7 @@ def fit(rows: DataFrame, pieces, end_id: int) -> Model:
 
     drawn = rows.mapInArrow(sample, "window binary").orderBy(F.xxhash64("window"), "window").limit(SAMPLE_WINDOWS).toArrow()
     both = np.frombuffer(b"".join(drawn.column("window").to_pylist()), np.int16).reshape(-1, WINDOW + STRIDE).astype(np.int64)
-    return Model(train(both[:, :WINDOW], both[:, WINDOW:], mass / mass.sum()), classes, inside, end_id)
+    return fitted(both[:, :WINDOW], both[:, WINDOW:], mass, classes, inside, end_id)
 
 
 def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFrame:

@@ -25,7 +25,7 @@ STRIDE = 112
 LAGS = range(2, 25)
 SAMPLE_ROWS = 3000  # labelled documents of each kind that the network is fitted on
 SAMPLE_CHUNKS = 8  # chunks of each of them, evenly spread
-EPOCHS = 6
+STEPS = 600  # batches of 64 documents that the fit takes
 
 
 @dataclass
@@ -68,7 +68,7 @@ def train(sample: np.ndarray, used: np.ndarray, label: np.ndarray, weight: np.nd
     net = [rng.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), rng.normal(0, 0.1, 2 * FILTERS + 3).astype(np.float32)]
     mean, square = [np.zeros_like(p) for p in net], [np.zeros_like(p) for p in net]
     step = 0
-    for _ in range(EPOCHS):
+    for _ in range(-(-STEPS // -(-rows // 64))):
         order = rng.permutation(rows)
         for at in range(0, rows, 64):
             pick = order[at:at + 64]
