@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.functions.columns import utrim
-from laptrace.session import ship_package
 
 SESSION_TTL = timedelta(hours=720)
 TOKEN_TTL = timedelta(hours=168)
@@ -340,7 +339,6 @@ def replay(starts: DataFrame, attributed: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("machine_uid"), F.lit(None).cast("timestamp").alias("expires_at"),
         F.lit(None).cast("string").alias("login_token"), F.lit(None).cast("timestamp").alias("ext_ts"),
         F.lit(None).cast("bigint").alias("ext_seq"), F.lit(None).cast("string").alias("ext_reason"))
-    ship_package(starts.sparkSession)
     events = (login_rows.unionByName(req_rows)
               .repartition("session_key")
               .sortWithinPartitions("session_key", "ts", "seq"))

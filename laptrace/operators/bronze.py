@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -267,41 +267,22 @@ def count_unusable_files(files: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- payload drift
 
-def _json_type(value) -> str:
-    """Type name of a parsed JSON value, lists typed by their first element."""
-    if value is None:
-        return "string"
-    if isinstance(value, bool):
-        return "bool"
-    if isinstance(value, int):
-        return "int64"
-    if isinstance(value, float):
-        return "double"
-    if isinstance(value, str):
-        return "string"
-    if isinstance(value, dict):
-        return "struct"
-    if isinstance(value, list):
-        return f"list<{_json_type(value[0]) if value else 'int64'}>"
-    return "string"
-
-
-def _payload_field_types(payloads):
-    import json
-
-    import pandas as pd
-
-    out = []
-    for text in payloads:
-        try:
-            obj = json.loads(text) if text is not None else None
-        except ValueError:
-            obj = None
-        if isinstance(obj, dict):
-            out.append([{"field": k, "inferred_type": _json_type(v)} for k, v in obj.items()])
-        else:
-            out.append([])
-    return pd.Series(out)
+NESTED_LISTS = 4  # lists within lists that a type name spells out
+
+
+def _type_name(value: Column, depth: int = NESTED_LISTS) -> Column:
+    """The report's name for the type of a JSON value, from Spark's name for it."""
+    kind = F.schema_of_variant(value)
+    # whole numbers beyond 64 bits come as decimals without fraction digits, fractions as shorter ones
+    names = F.create_map(*[F.lit(x) for x in ("BIGINT", "int64", "BOOLEAN", "bool", "STRING", "string", "VOID", "string")])
+    name = (F.when(kind.startswith("OBJECT"), "struct")
+            .when(kind.rlike(r"^DECIMAL\((19|[23]\d),0\)"), "int64")
+            .otherwise(F.coalesce(F.try_element_at(names, kind), F.lit("double"))))
+    if not depth:
+        return name
+    first = F.try_variant_get(value, "$[0]", "variant")
+    inner = F.when(first.isNull(), "int64").otherwise(_type_name(first, depth - 1))
+    return F.when(kind.startswith("ARRAY"), F.concat(F.lit("list<"), inner, F.lit(">"))).otherwise(name)
 
 
 def profile_schema(files: DataFrame) -> DataFrame:
@@ -309,16 +290,14 @@ def profile_schema(files: DataFrame) -> DataFrame:
 
     Records are ordered by written_at, file_name and position in the file; a
     key's type comes from its first occurrence, and ``present`` counts the
-    records holding it. Typing each record's keys is a small Arrow-batched
-    Python step; ordering and grouping run in Spark.
+    records holding it.
     """
-    from laptrace.session import ship_package
-
-    ship_package(files.sparkSession)
-    field_types = F.pandas_udf(_payload_field_types, "array<struct<field:string,inferred_type:string>>")
-    recs = window_records(parse_window_files(files))
-    keyed = recs.select(F.col("file_topic").alias("topic"), F.struct("written_at", "file_name", "pos").alias("_o"),
-                        F.explode(field_types(F.col("r.payload"))).alias("f"))
-    return keyed.groupBy("topic", F.col("f.field").alias("field")).agg(
-        F.min_by(F.col("f.inferred_type"), F.col("_o")).alias("inferred_type"),
-        F.count(F.lit(1)).alias("present"))
+    # payloads are read as typed values: as text, a bare NaN and the word would look alike
+    body = F.from_json("body", "topic string, records array<struct<payload:map<string,variant>>>", {"allowNonNumericNumbers": "true"})
+    recs = files.select("written_at", "file_name", body.alias("w")).select(
+        F.col("w.topic").alias("topic"), "written_at", "file_name", F.posexplode("w.records").alias("pos", "r"))
+    keyed = recs.select("topic", F.struct("written_at", "file_name", "pos").alias("_o"),
+                        F.explode("r.payload").alias("field", "value"))
+    typed = keyed.select("topic", "field", "_o", F.coalesce(_type_name(F.col("value")), F.lit("string")).alias("inferred_type"))
+    return typed.groupBy("topic", "field").agg(F.min_by("inferred_type", "_o").alias("inferred_type"),
+                                               F.count(F.lit(1)).alias("present"))

@@ -13,20 +13,3 @@ class Split(NamedTuple):
     accepted: DataFrame
     rejected: DataFrame
 
-
-def spread_for_python(df: DataFrame) -> DataFrame:
-    """Prepare the input of a Python (Arrow) stage.
-
-    Ships this package to the Python workers, and gives the stage at least one
-    partition per core: large inputs already arrive in far more splits than
-    cores and pass through untouched; only a batch input with fewer partitions
-    than the cluster's parallelism (a small table, or one unsplittable file) is
-    spread round-robin.
-    """
-    from laptrace.session import ship_package
-
-    ship_package(df.sparkSession)
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -65,23 +65,21 @@ def attach_identity(captures: DataFrame, changes: DataFrame, bucket_ms: int = DE
     """As-of join: each capture takes the run's latest change at or before capture_ms.
 
     Captures before the run's first change are dropped. ``captures`` needs
-    run_id, seq and capture_ms. The change intervals [observed_ms, next) are
-    exploded over fixed time buckets (the last one up to the run's last
-    capture), then equi-joined on (run_id, bucket) and filtered to the interval.
+    run_id, seq and capture_ms. Captures and changes meet in time buckets: a
+    bucket that holds captures gets the change in effect at its start and those
+    within it, so a rig clock years ahead costs one bucket.
     """
-    caps = captures.select("run_id", "seq", "capture_ms")
-    last_capture = caps.groupBy("run_id").agg(F.max("capture_ms").alias("_run_end"))
-    w = Window.partitionBy("run_id").orderBy("observed_ms")
-    intervals = (changes.withColumn("_to", F.lead("observed_ms").over(w))
-                 .join(last_capture, "run_id")
-                 .where(F.col("observed_ms") <= F.col("_run_end")))
-    last_ms = F.least(F.coalesce(F.col("_to") - 1, F.col("_run_end")), F.col("_run_end"))
-    intervals = intervals.withColumn(
-        "bucket", F.explode(F.sequence(F.floor(F.col("observed_ms") / bucket_ms),
-                                       F.floor(F.greatest(last_ms, F.col("observed_ms")) / bucket_ms))))
-    keyed = caps.withColumn("bucket", F.floor(F.col("capture_ms") / bucket_ms))
-    joined = keyed.join(intervals.select("run_id", "bucket", "observed_ms", "_to", "usuario_id", "username"),
-                        ["run_id", "bucket"])
+    keyed = captures.select("run_id", "seq", "capture_ms", F.floor(F.col("capture_ms") / bucket_ms).alias("bucket"))
+    by_time = Window.partitionBy("run_id").orderBy("observed_ms")
+    changes = changes.withColumn("_to", F.lead("observed_ms").over(by_time))
+    change = F.struct("observed_ms", "_to", "usuario_id", "username")
+    starts = keyed.select("run_id", "bucket").distinct()
+    marks = changes.select("run_id", F.col("observed_ms").alias("ms"), F.lit(None).cast("long").alias("bucket"), change.alias("change"))
+    marks = marks.unionByName(starts.withColumn("ms", F.col("bucket") * bucket_ms), allowMissingColumns=True)
+    so_far = Window.partitionBy("run_id").orderBy("ms", F.col("bucket").asc_nulls_first())
+    carried = marks.select("run_id", "bucket", F.last("change", ignorenulls=True).over(so_far).alias("change")).where("bucket is not null and change is not null")
+    within = changes.where(F.col("observed_ms") % bucket_ms != 0).select("run_id", F.floor(F.col("observed_ms") / bucket_ms).alias("bucket"), change.alias("change"))
+    joined = keyed.join(carried.union(within).select("run_id", "bucket", "change.*"), ["run_id", "bucket"])
     return (joined.where((F.col("observed_ms") <= F.col("capture_ms"))
                          & (F.col("_to").isNull() | (F.col("capture_ms") < F.col("_to"))))
             .select("run_id", "seq", "usuario_id", "username"))

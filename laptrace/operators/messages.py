@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from laptrace.functions import avro
 from laptrace.functions.columns import be_uint32, be_uint32_bytes
 from laptrace.functions.layouts import avro_type, kept_fields, payload_arrow_struct, payload_struct_ddl
-from laptrace.operators.common import Split, spread_for_python
+from laptrace.operators.common import Split
 
 TOPICS = ("acc.physics.v1", "acc.graphics.v1", "acc.static.v1")
 KIND_OF_TOPIC = {"acc.physics.v1": "physics", "acc.graphics.v1": "graphics", "acc.static.v1": "static"}
@@ -108,7 +108,7 @@ def route_topics(messages: DataFrame) -> DataFrame:
 
 def read_topics(messages: DataFrame, topics=TOPICS) -> DataFrame:
     """The three telemetry topics as read from the earliest offset; values untouched."""
-    key = F.when(F.col("key").isNull() | (F.octet_length("key") == 0), F.lit(None)).otherwise(F.decode("key", "UTF-8"))
+    key = F.when(F.col("key").isNull() | (F.octet_length("key") == 0), F.lit(None)).otherwise(F.make_valid_utf8(F.col("key").cast("string")))
     return (messages.where(F.col("topic").isin(*topics))
             .select("topic", "partition", "offset", key.alias("key"), "value", "timestamp"))
 
@@ -119,7 +119,7 @@ def unframe_messages(messages: DataFrame) -> Split:
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.octet_length(value) < 5, F.lit("too_short"))
               .when(F.hex(F.substring(value, 1, 1)) != "00", F.lit("bad_magic")))
-    key = F.when(F.col("key").isNull() | (F.octet_length("key") == 0), F.lit(None)).otherwise(F.decode("key", "UTF-8"))
+    key = F.when(F.col("key").isNull() | (F.octet_length("key") == 0), F.lit(None)).otherwise(F.make_valid_utf8(F.col("key").cast("string")))
     tagged = messages.withColumn("reason", reason)
     accepted = tagged.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset",
@@ -239,7 +239,7 @@ def decode_all(unframed: DataFrame, registry: Registry) -> DataFrame:
     written as JSON in Python.
     """
     cols = unframed.select("topic", "partition", "offset", "timestamp", "schema_id", "value_len", "body")
-    raw = spread_for_python(cols).mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
+    raw = cols.mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
     payload = F.coalesce(F.col("payload_text"), *[F.to_json(F.col(f"p_{k}")) for k in PAYLOAD_KINDS])
     return raw.withColumn("payload", payload).select(*_DECODED_COLS)
 

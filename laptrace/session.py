@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,29 +64,3 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     path = os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
     return path
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of the session.
-
-    Python stages (Arrow batches, pandas state) run the package's functions on
-    executors; the package is zipped once per application into the shared
-    checkpoint folder and added with ``addPyFile``.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = scratch_dir(spark, "pyfiles")
-    os.makedirs(folder, exist_ok=True)
-    archive = os.path.join(folder, "laptrace.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)

@@ -8,8 +8,8 @@
   and ``drain_windows`` emits the buckets still open when the stream stops.
 * ``start_topic_metrics_stream``: per (topic, partition) running counters in
   complete mode; every micro-batch rewrites the per-topic report.
-* ``start_dedup_stream``: silver de-duplication bounded by a delay on event
-  time (``dropDuplicatesWithinWatermark``).
+* ``start_dedup_stream``: silver de-duplication bounded by a delay between
+  copies (``dropDuplicatesWithinWatermark``).
 """
 
 from __future__ import annotations
@@ -162,11 +162,12 @@ def start_topic_metrics_stream(stream: DataFrame, registry: Registry, report: st
 
 def start_dedup_stream(stream: DataFrame, registry: Registry, sink: str, checkpoint: str, delay: str = "7 hours",
                        available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
-    """Keep one row per (source, user, session, event id, payload) within ``delay`` of its first copy."""
+    """Keep one row per (source, user, session, event id, payload) arriving within ``delay`` of its first copy."""
     decoded = bronze.default_envelope(messages.decode_messages(stream, registry).accepted)
-    rows = (decoded.withColumn("event_ts", F.timestamp_millis("event_time"))
+    # the delay runs from a row's arrival: rows of rigs that were offline are new, not too late
+    rows = (decoded.withColumn("_arrived", F.current_timestamp())
             .withColumn("_payload_key", F.sha2("payload", 256))
-            .withWatermark("event_ts", delay)
+            .withWatermark("_arrived", delay)
             .dropDuplicatesWithinWatermark(["source", "usuario_id", "session_id", "event_id", "_payload_key"]))
     out = rows.select("source", "usuario_id", "session_id", "event_id", "payload", "event_time")
     writer = (out.writeStream.format("parquet").option("path", sink)

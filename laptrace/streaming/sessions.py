@@ -1,9 +1,9 @@
 """Sessionize captures on a stream, carrying each run's state across micro-batches.
 
 State per run: the last physics packet id, the current session number, the
-greatest seq processed and a bounded ring of the most recent seqs. Within a
-micro-batch a run's rows are taken in seq order. A row whose seq was processed
-recently is an exact repeat and is skipped; a row whose seq is below the
+greatest seq processed and the ranges of seqs processed so far, which stay few
+as a run's seqs close up. Within a micro-batch a run's rows are taken in seq
+order. A row whose seq was processed is an exact repeat and is skipped; a row whose seq is below the
 greatest seq of earlier batches is late: it is returned flagged, with the
 current session, and changes nothing. Repeats are detected per run, so a
 watermark advanced by other rigs never drops a run's rows. Idle expiry runs on
@@ -22,26 +22,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
 from laptrace.operators.sessions import accepted_captures
-from laptrace.session import ship_package
 
 OUTPUT_SCHEMA = "run_id string, seq bigint, kind string, session_no bigint, late boolean"
-STATE_SCHEMA = "last_pid int, session_no bigint, max_seq bigint, recent array<bigint>"
-RECENT_SEQS = 4096
+STATE_SCHEMA = "last_pid int, session_no bigint, max_seq bigint, starts array<bigint>, ends array<bigint>"
+
+
+def _processed(starts: np.ndarray, ends: np.ndarray, seqs: np.ndarray) -> np.ndarray:
+    """Whether each seq lies in one of the ranges [start, end)."""
+    at = np.searchsorted(starts, seqs, "right") - 1
+    return (at >= 0) & (seqs < np.append(ends, 0)[at])
+
+
+def _with_seqs(starts: np.ndarray, ends: np.ndarray, seqs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges with further seqs, touching ranges joined."""
+    starts, ends = np.append(starts, seqs), np.append(ends, seqs + 1)
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    first = np.append(True, starts[1:] > ends[:-1])
+    return starts[first], ends[np.append(np.flatnonzero(first)[1:] - 1, len(ends) - 1)]
 
 
 def _sessionize_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
-    last_pid, session_no, max_seq, recent = state.get if state.exists else (0, 0, -1, None)
-    recent = [] if recent is None else [int(x) for x in recent]
+    last_pid, session_no, max_seq, starts, ends = state.get if state.exists else (0, 0, -1, [], [])
+    starts, ends = np.array(starts, np.int64), np.array(ends, np.int64)
     frames = [b for b in batches if len(b)]
     if not frames:
         return
     pdf = pd.concat(frames, ignore_index=True).sort_values("seq", kind="mergesort")
+    arrived = int(pdf["_ingest_ms"].max())
     pdf = pdf.drop_duplicates("seq")
-    seen = set(recent)
-    pdf = pdf[~pdf["seq"].isin(seen)]
+    pdf = pdf[~_processed(starts, ends, pdf["seq"].to_numpy())]
     late = pdf[pdf["seq"] < max_seq]
     fresh = pdf[pdf["seq"] > max_seq]
     out = []
@@ -63,9 +76,10 @@ def _sessionize_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
             last_pid = int(phys_pids[-1])
         session_no = int(sessions[-1])
         max_seq = int(fresh["seq"].iloc[-1])
-        recent = (recent + [int(x) for x in fresh["seq"]])[-RECENT_SEQS:]
-    state.update((int(last_pid), int(session_no), int(max_seq), recent))
-    state.setTimeoutTimestamp(int(pdf["_ingest_ms"].max()) + IDLE_TIMEOUT_MS)
+    if len(pdf):
+        starts, ends = _with_seqs(starts, ends, pdf["seq"].to_numpy())
+    state.update((int(last_pid), int(session_no), int(max_seq), starts.tolist(), ends.tolist()))
+    state.setTimeoutTimestamp(arrived + IDLE_TIMEOUT_MS)
     if out:
         yield pd.concat(out, ignore_index=True)
 
@@ -75,7 +89,6 @@ IDLE_TIMEOUT_MS = 60 * 60 * 1000
 
 def sessionize_stream(captures: DataFrame) -> DataFrame:
     """Streaming sessionization of page captures (all kinds), with a late flag."""
-    ship_package(captures.sparkSession)
     rows = (accepted_captures(captures, distinct=False)
             .withColumn("_ingest_ts", F.current_timestamp())
             .withColumn("_ingest_ms", F.unix_millis("_ingest_ts"))

@@ -128,3 +128,39 @@ def test_avro_record_round_trip_and_corruption():
         avro.decode(avro.compile_reader(schema), body[:-1])
     with pytest.raises(avro.AvroError):
         avro.decode(avro.compile_reader(schema), body + b"\x00")
+
+
+def test_numbers_beyond_their_type_are_corrupt():
+    from laptrace.functions import avro
+
+    long = avro.compile_writer("long")
+    for value, fits in ((2**31 - 1, True), (-2**31, True), (2**31, False), (2**40, False)):
+        body = avro.encode(long, value)
+        assert avro.decode(avro.compile_reader("long"), body) == value
+        if fits:
+            assert avro.decode(avro.compile_reader("int"), body) == value
+        else:
+            with pytest.raises(avro.AvroError):
+                avro.decode(avro.compile_reader("int"), body)
+    with pytest.raises(avro.AvroError):
+        avro.decode(avro.compile_reader("long"), b"\xff" * 9 + b"\x7f")
+
+
+def test_one_bad_message_costs_one_row(spark, sf001):
+    """An int too large for its field and a key that is no text, both made up, do not stop the others."""
+    from laptrace.operators import messages
+    from laptrace.plans import topics
+    from laptrace.sources.tables import read_table
+
+    registry = topics._registry(spark, sf001)
+    good = read_table(spark, sf001, "topic_messages").where("value is not null and octet_length(value) > 100").limit(20)
+    before = messages.decode_messages(good, registry)
+    accepted = before.accepted.count()
+    # the body's first numbers become the longest possible varints
+    bad = good.limit(5).selectExpr("topic", "partition", "offset + 1000000000 as offset", "X'FFFE' as key",
+                                   "concat(substring(value, 1, 5), unhex(repeat('FF', 40)), substring(value, 6)) as value", "timestamp")
+    after = messages.decode_messages(good.unionByName(bad), registry)
+    assert after.accepted.count() == accepted
+    assert after.rejected.count() == before.rejected.count() + bad.count()
+    keys = good.withColumn("key", F.unhex(F.lit("41FF")))
+    assert {r.key for r in messages.read_topics(keys).collect()} == {"A�"}

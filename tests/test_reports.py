@@ -67,43 +67,18 @@ def test_window_buckets_and_late_rows(spark, request, folder):
     assert got_late == {k: (len(v), max(v)) for k, v in late.items()}
 
 
-def _json_type(v):
-    if v is None or isinstance(v, str):
-        return "string"
-    if isinstance(v, bool):
-        return "bool"
-    if isinstance(v, int):
-        return "int64"
-    if isinstance(v, float):
-        return "double"
-    if isinstance(v, dict):
-        return "struct"
-    return f"list<{_json_type(v[0]) if v else 'int64'}>"
-
-
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_profile_schema_matches_json(spark, request, folder):
-    root = request.getfixturevalue(folder)
-    files = sorted(read_table(spark, root, "wal_files").collect(), key=lambda f: (f.written_at, f.file_name))
-    first, present = {}, defaultdict(int)
-    for f in files:
-        try:
-            body = json.loads(f.body)
-        except ValueError:
-            continue
-        if not isinstance(body, dict) or not isinstance(body.get("records"), list):
-            continue
-        for rec in body["records"]:
-            payload = rec.get("payload") if isinstance(rec, dict) else None
-            if not isinstance(payload, dict):
-                continue
-            for k, v in payload.items():
-                key = (body.get("topic"), k)
-                first.setdefault(key, _json_type(v))
-                present[key] += 1
-    got = {(r.topic, r.field): (r.inferred_type, r.present)
-           for r in bronze.profile_schema(read_table(spark, root, "wal_files")).collect()}
-    assert got == {k: (first[k], present[k]) for k in first}
+def test_profile_schema_names_types_by_the_first_value(spark):
+    # made-up window files; the second holds later values of the same fields
+    payload = """{"whole": 3, "huge": 123456789012345678901, "part": 1.0, "bare": NaN, "exp": 1e3, "text": "7", "Text": true, "none": null,
+                  "inner": {"a": 1}, "floats": [0.5, 1], "empty": [], "deep": [["x"]], "off": false}"""
+    bodies = [("b.wal", 2, '{"whole": "later", "new": 1}'), ("a.wal", 1, payload), ("torn.wal", 0, None)]
+    rows = [(name, at, body and '{"topic": "t", "usuario_id": "u", "session_id": "s", "start": "2026-03-02T00:00:00+00:00", "end": "2026-03-02T00:05:00+00:00", '
+             '"schema_versions": [1], "records": [{"source": "acc", "payload": ' + body + '}]}') for name, at, body in bodies]
+    files = spark.createDataFrame(rows, "file_name string, at int, body string").selectExpr("file_name", "timestamp_seconds(at) as written_at", "body")
+    got = {r.field: (r.inferred_type, r.present) for r in bronze.profile_schema(files).collect()}
+    assert got == {"whole": ("int64", 2), "huge": ("int64", 1), "part": ("double", 1), "bare": ("double", 1), "exp": ("double", 1), "text": ("string", 1),
+                   "Text": ("bool", 1), "none": ("string", 1), "inner": ("struct", 1), "floats": ("list<double>", 1), "empty": ("list<int64>", 1),
+                   "deep": ("list<list<string>>", 1), "off": ("bool", 1), "new": ("int64", 1)}
 
 
 @pytest.mark.parametrize("width", [1, 7, 1024])

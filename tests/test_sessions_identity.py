@@ -142,3 +142,13 @@ def test_sessions_property(spark, events, chunk_rows):
     expected = sequential_sessions([(r[0], r[1], r[3], struct.unpack_from("<i", r[4])[0]) for r in rows])
     got = {(r.run_id, r.seq): r.session_no for r in sessions.session_rows(df, chunk_rows).collect()}
     assert got == expected
+
+
+def test_a_clock_years_ahead_costs_one_bucket(spark):
+    from laptrace.operators.identity import attach_identity
+
+    far = 253_370_764_800_000  # the year 9999
+    captures = spark.createDataFrame([("r", 0, 5), ("r", 1, 60_000), ("r", 2, 60_001), ("r", 3, far), ("q", 0, 1)], "run_id string, seq long, capture_ms long")
+    changes = spark.createDataFrame([("r", 10, "a", "A"), ("r", 60_001, "b", "B"), ("r", far + 1, "c", "C")],
+                                    "run_id string, observed_ms long, usuario_id string, username string")
+    assert sorted(map(tuple, attach_identity(captures, changes).collect())) == [("r", 1, "a", "A"), ("r", 2, "b", "B"), ("r", 3, "b", "B")]

@@ -135,3 +135,36 @@ def test_stream_windows_across_batches(spark, sf001):
     want = topics.window_batches(spark, sf001).select(
         "topic", "usuario_id", "session_id", "window_start", "records", "schema_versions")
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_processed_ranges_remember_every_seq():
+    import random
+
+    import numpy as np
+
+    from laptrace.streaming.sessions import _processed, _with_seqs
+
+    rng, starts, ends, seen = random.Random(1), np.array([], np.int64), np.array([], np.int64), set()
+    for _ in range(30):
+        new = np.array(sorted(set(rng.sample(range(300), 12)) - seen), np.int64)
+        starts, ends = _with_seqs(starts, ends, new)
+        seen |= set(new.tolist())
+        assert set(np.flatnonzero(_processed(starts, ends, np.arange(300))).tolist()) == seen
+        assert (starts[1:] > ends[:-1]).all()
+
+
+def test_a_file_delivered_twice_adds_nothing(spark, sf001):
+    from laptrace.operators import sessions
+    from laptrace.streaming.sessions import sessionize_stream
+
+    staged, files = _split_table(spark, sf001, "page_captures", 2, order=["seq"])
+    source, out = os.path.join(staged, "source"), tempfile.mkdtemp(prefix="stream-twice-")
+    os.makedirs(source)
+    for i, f in enumerate([files[0], files[0], files[1]]):
+        shutil.copy(f, os.path.join(source, f"page_captures-{i}.parquet"))
+    caps = stream_table(spark, source, "page_captures", max_files_per_trigger=1)
+    (sessionize_stream(caps).writeStream.format("parquet").option("path", f"{out}/o").option("checkpointLocation", f"{out}/c")
+     .trigger(availableNow=True).start().awaitTermination())
+    got = sorted((r.run_id, r.seq, r.session_no, r.late) for r in spark.read.parquet(f"{out}/o").collect())
+    batch = sessions.session_rows(read_table(spark, sf001, "page_captures")).collect()
+    assert got == sorted((r.run_id, r.seq, r.session_no, False) for r in batch)
