@@ -20,7 +20,7 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
     """Every line of every row: row key, document id, position, hash of the trimmed line, words and site."""
     split = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("at", "line")
     rows = docs.select("doc_id", row_key().alias("row_key"), F.xxhash64(F.coalesce(site, F.lit(""))).alias("site"), split)
-    line = F.trim(F.regexp_replace("line", r"\s+$", ""))
+    line = F.trim("line", F.lit(" \t\r"))
     return rows.select("doc_id", "row_key", "at", "site", F.xxhash64(line).alias("hash"), (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"))
 
 
@@ -33,7 +33,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     exact = lines.join(found.filter(unsure).select("hash"), "hash", "left_semi").select("hash", "site").distinct()
     exact = exact.groupBy("hash").agg(F.count("*").alias("exact"))
     found = found.join(exact, "hash", "left").withColumn("sites", F.coalesce("exact", "sites")).drop("exact")
-    return found.filter(F.col("sites") >= min_sites)
+    return saved(found.filter(F.col("sites") >= min_sites), "boilerplate")
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 5, min_words: int = 3, site: str = "source") -> DataFrame:
