@@ -23,6 +23,8 @@ from laptrace.llm.text import as_batch, blocks, distinct, flat, ragged, row_key,
 HEAD, META = "<QI", "<qBB"  # length and checksum; doc_id, whether it is missing, bytes per id
 HEAD_BYTES, META_BYTES = struct.calcsize(HEAD), struct.calcsize(META)
 FILE_RECORDS = 20_000
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.isin(np.arange(256), list(b",.;:!?"))
 CACHE = 400_000  # chunks whose ids a task remembers
 #: bytes that surely begin a character that is no white space; "<" may begin a special token
 _BEGINS = np.array([(0x20 < b < 0x7F and b != 0x3C) or 0xC3 <= b < 0xE0 or 0xE3 < b for b in range(256)])
@@ -59,7 +61,8 @@ class ChunkEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct chunk once.
 
     Such a tokenizer always parts a text before a space or line feed that a
-    visible character follows, so chunks cut there encode alone as in their text.
+    visible character follows, and between a letter and a mark, so chunks cut
+    there encode alone as in their text.
     """
 
     def __init__(self, tokenizer: str):
@@ -76,6 +79,9 @@ class ChunkEncoder:
         """All ids, and where each text's begin."""
         cut = np.zeros(len(data), bool)
         cut[:-1] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & _BEGINS[data[1:]]
+        letter = _LETTER[data]
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cut[1:] |= _MARK[data[1:]] & letter[:-1]
         cut[bounds[1:-1] - 1] &= bounds[1:-1] == 0  # the next text's first byte says nothing about this one's last
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cut)
