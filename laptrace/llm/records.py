@@ -9,6 +9,7 @@ they can lie in any store and a repeated task leaves no second copy.
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -68,6 +69,8 @@ class ChunkEncoder:
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task per core: threads of the library's own would only compete
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.forget()
 
