@@ -1,7 +1,7 @@
 """Structured Streaming jobs on the topic stream.
 
 * ``start_bronze_streams``: continuous topic -> bronze ingest, one exactly-once
-  file sink per topic table, with its own checkpoint. No watermark: late rows
+  file sink per topic table and one for other topics, each with its checkpoint. No watermark: late rows
   are always written.
 * ``start_window_stream``: 5-minute buckets emitted once event time passes
   their end; rows for an already emitted bucket are emitted again as a delta,
@@ -33,10 +33,13 @@ def _table_dir(table: str) -> str:
     return table.replace("/", "_")
 
 
+OTHER_TOPICS = "other_topics"
+
+
 def start_bronze_streams(stream: DataFrame, registry: Registry, base: str, checkpoints: str,
                          topics=messages.TOPICS, available_now: bool = True,
                          interval: str = "1 second") -> list[StreamingQuery]:
-    """One append-only, partitioned file sink per topic table; resumes from its checkpoint."""
+    """One append-only, partitioned file sink per topic table, and one for all other topics; resumes from its checkpoint."""
     queries = []
     cols = [f.name for f in bronze.LINEAGE_SCHEMA.fields] + [f.name for f in bronze.BRONZE_SCHEMA.fields]
     for topic in topics:
@@ -48,6 +51,15 @@ def start_bronze_streams(stream: DataFrame, registry: Registry, base: str, check
                   .option("checkpointLocation", os.path.join(checkpoints, _table_dir(table_name)))
                   .outputMode("append"))
         queries.append(_trigger(writer, available_now, interval).start())
+    # topics without a table of their own share a sink, parted by table
+    named = F.coalesce(F.col("topic").isin(*topics), F.lit(False))
+    rows = bronze.bronze_rows(messages.decode_messages(stream.where(~named), registry).accepted)
+    writer = (rows.select(*cols, messages.topic_table_path(F.col("topic")).alias("table")).writeStream.format("parquet")
+              .partitionBy("table", *bronze.PARTITION_COLUMNS)
+              .option("path", os.path.join(base, OTHER_TOPICS))
+              .option("checkpointLocation", os.path.join(checkpoints, OTHER_TOPICS))
+              .outputMode("append"))
+    queries.append(_trigger(writer, available_now, interval).start())
     return queries
 
 
@@ -57,7 +69,9 @@ def read_stream_bronze(spark: SparkSession, base: str, topics=messages.TOPICS) -
         name = messages.table_of_topic(topic)
         if paths.exists(spark, os.path.join(base, name)):
             tables.append(name)
-    return bronze.read_bronze(spark, base, tables)
+    landed = bronze.read_bronze(spark, base, tables)
+    others = os.path.join(base, OTHER_TOPICS)
+    return landed.unionByName(spark.read.schema(landed.schema).parquet(others)) if paths.exists(spark, others) else landed
 
 
 def _window_rows(stream: DataFrame, registry: Registry) -> DataFrame:

@@ -11,7 +11,8 @@ Each micro-batch of captures is stamped and published:
   id (overwrite), so a retried batch replaces its own output instead of
   duplicating it.
 
-Captures at or below a run's carried seq were already handled and are skipped.
+A capture below a run's carried seq is late if no earlier batch published it. It
+is published with the session that holds its seq, and changes no carry.
 """
 
 from __future__ import annotations
@@ -43,12 +44,24 @@ def _latest_carry(spark: SparkSession, carry_dir: str, before: int) -> DataFrame
     return spark.read.schema(CARRY_SCHEMA).parquet(os.path.join(carry_dir, f"batch={latest}"))
 
 
-def stamp_batch(captures: DataFrame, carry: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def late_captures(old: DataFrame, published: DataFrame) -> DataFrame:
+    """Captures of ``old`` not in ``published`` (run_id, seq, session_no), each with the last session begun by its seq."""
+    late = old.join(published, ["run_id", "seq"], "left_anti")
+    begins = published.groupBy("run_id", "session_no").agg(F.min("seq").alias("_begin"))
+    begun = (late.select("run_id", "seq").join(begins, "run_id").where(F.col("_begin") <= F.col("seq"))
+             .groupBy("run_id", "seq").agg(F.max("session_no").alias("session_no")))
+    return late.join(begun, ["run_id", "seq"], "left").withColumn("session_no", F.coalesce("session_no", F.lit(0)))
+
+
+def stamp_batch(captures: DataFrame, carry: DataFrame, changes: DataFrame,
+                published: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sessions (continued from ``carry``) and users for one batch of captures.
 
-    Returns (stamped rows with pages, new carry rows for the runs in the batch).
+    ``published`` holds run_id, seq and session_no of earlier batches. Returns
+    (stamped rows with pages, new carry rows for the runs in the batch).
     """
     narrow = accepted_captures(captures).join(carry.select("run_id", "max_seq"), "run_id", "left")
+    late = late_captures(narrow.where(F.col("seq") <= F.col("max_seq")).drop("max_seq"), published)
     narrow = narrow.where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq"))).drop("max_seq")
     seeds = carry.select("run_id", F.col("max_seq").alias("seq"), F.lit(None).cast("long").alias("capture_ms"),
                          F.lit("physics").alias("kind"), F.col("last_pid").alias("packet_id"),
@@ -61,8 +74,9 @@ def stamp_batch(captures: DataFrame, carry: DataFrame, changes: DataFrame) -> tu
     sessions = (assigned.where(~F.col("_seed")).join(offset, "run_id", "left")
                 .withColumn("session_no", F.col("session_no") + F.coalesce("_shift", F.lit(0)))
                 .drop("_seed", "_shift"))
-    users = identity.attach_identity(sessions.select("run_id", "seq", "capture_ms"), changes)
-    stamped = sessions.join(users, ["run_id", "seq"]).join(accepted_pages(captures), ["run_id", "seq"])
+    every = sessions.unionByName(late.select(sessions.columns))
+    users = identity.attach_identity(every.select("run_id", "seq", "capture_ms"), changes)
+    stamped = every.join(users, ["run_id", "seq"]).join(accepted_pages(captures), ["run_id", "seq"])
     phys = F.when(F.col("kind") == "physics", F.struct("seq", "packet_id"))
     new_carry = sessions.groupBy("run_id").agg(
         F.max(phys)["packet_id"].alias("_pid"), F.max("session_no").alias("session_no"), F.max("seq").alias("max_seq"))
@@ -80,7 +94,8 @@ def start_publish_stream(captures: DataFrame, snapshots: Callable[[], DataFrame]
         spark = batch.sparkSession
         carry = _latest_carry(spark, carry_dir, batch_id)
         changes = identity.active_user_changes(snapshots())
-        stamped, new_carry = stamp_batch(batch, carry, changes)
+        earlier = read_published(spark, store, batch_id).select("run_id", "seq", "session_no")
+        stamped, new_carry = stamp_batch(batch, carry, changes, earlier)
         topic = kind_topic(F.col("kind"))
         stamped = stamped.withColumn("topic", topic).where(topic.isin(*registry.latest_value_ids().keys()))
         encoded = encode_captures(envelope.envelope_columns(stamped), registry)
@@ -95,8 +110,10 @@ def start_publish_stream(captures: DataFrame, snapshots: Callable[[], DataFrame]
     return writer.start()
 
 
-def read_published(spark: SparkSession, store: str) -> DataFrame:
-    """Every message the publish stream wrote, over all batches."""
+def read_published(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """Every message the publish stream wrote, over all batches or those before one."""
+    columns = [f.name for f in topic_store.STORE_SCHEMA.fields]
     if not paths.exists(spark, store):
         return spark.createDataFrame([], topic_store.STORE_SCHEMA)
-    return spark.read.parquet(store).select(*[f.name for f in topic_store.STORE_SCHEMA.fields])
+    rows = spark.read.schema(T.StructType([*topic_store.STORE_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(store)
+    return (rows if before is None else rows.where(F.col("batch") < before)).select(*columns)

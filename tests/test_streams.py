@@ -168,3 +168,35 @@ def test_a_file_delivered_twice_adds_nothing(spark, sf001):
     got = sorted((r.run_id, r.seq, r.session_no, r.late) for r in spark.read.parquet(f"{out}/o").collect())
     batch = sessions.session_rows(read_table(spark, sf001, "page_captures")).collect()
     assert got == sorted((r.run_id, r.seq, r.session_no, False) for r in batch)
+
+
+def test_stream_publish_keeps_late_captures(spark, sf001):
+    """Captures split over files in no order: every one is published once, late ones too."""
+    from laptrace.plans import capture
+    from laptrace.streaming.publish import read_published, start_publish_stream
+
+    staged, files = _split_table(spark, sf001, "page_captures", 3)
+    source = os.path.join(staged, "source")
+    os.makedirs(source)
+    for i, f in enumerate([*files, files[0]]):
+        shutil.copy(f, os.path.join(source, f"page_captures-{i}.parquet"))
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    caps = stream_table(spark, source, "page_captures", max_files_per_trigger=1)
+    start_publish_stream(caps, lambda: read_table(spark, sf001, "user_snapshots"), topics._registry(spark, sf001),
+                         os.path.join(base, "topics"), os.path.join(base, "carry"), os.path.join(base, "ckpt")).awaitTermination()
+    got = sorted((r.run_id, r.seq) for r in read_published(spark, os.path.join(base, "topics")).collect())
+    assert got == sorted((r.run_id, r.seq) for r in capture.capture_to_topics(spark, sf001).select("run_id", "seq").collect())
+
+
+def test_stream_bronze_lands_every_topic(spark, sf001):
+    source, base = tempfile.mkdtemp(prefix="stream-topics-"), tempfile.mkdtemp(prefix="stream-landed-")
+    rows = read_table(spark, sf001, "topic_messages").where("topic = 'acc.static.v1'")
+    renamed = rows.unionByName(rows.withColumn("topic", F.lit("acc.pit.v1")))
+    renamed.coalesce(1).write.parquet(os.path.join(base, "staged"))
+    part = next(f for f in os.listdir(os.path.join(base, "staged")) if f.endswith(".parquet"))
+    shutil.copy(os.path.join(base, "staged", part), os.path.join(source, "topic_messages-0.parquet"))
+    registry = topics._registry(spark, sf001)
+    for query in ingest.start_bronze_streams(stream_table(spark, source, "topic_messages"), registry, base, os.path.join(base, "ckpt")):
+        query.awaitTermination()
+    counts = {r.table: r["count"] for r in ingest.read_stream_bronze(spark, base).groupBy("table").count().collect()}
+    assert set(counts) == {"bronze/acc_statics", "bronze/acc_pit_v1"} and len(set(counts.values())) == 1
