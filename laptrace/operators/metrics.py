@@ -212,3 +212,26 @@ def delivery_metrics(log: DataFrame, interval_seconds: int = 30) -> DataFrame:
     backlog = F.col("enqueued") - F.col("_published") - F.col("buffer_errors") - F.col("retry_ok")
     return out.select("run_id", "window_end", "enqueued", "dequeued", "publish_errors", "buffer_errors",
                       "retry_ok", "retry_errors", backlog.cast("bigint").alias("backlog"))
+
+
+def delivery_outages(log: DataFrame) -> DataFrame:
+    """Broker outages per run and topic: from a first failed publish to the next successful one.
+
+    Rows between two successful publishes belong together; the success that ends
+    them closes the outage. Messages the full buffer refused after the first
+    failure are lost. Retries are not looked at.
+    """
+    rank = F.when(F.col("action") == "publish_error", 0).when(F.col("action") == "buffer_error", 1).otherwise(2)
+
+    def before(*keys: str):
+        return Window.partitionBy(*keys).orderBy("ts", rank).rowsBetween(Window.unboundedPreceding, -1)
+
+    failed, lost, ok = (F.col("action") == a for a in ("publish_error", "buffer_error", "publish_ok"))
+    rows = (log.where(F.col("action").isin("publish_ok", "publish_error", "buffer_error"))
+            .withColumn("_stretch", F.count_if(ok).over(before("run_id", "topic")))
+            .withColumn("_failing", failed | (F.count_if(failed).over(before("run_id", "topic", "_stretch")) > 0)))
+    found = rows.where("_failing").groupBy("run_id", "topic", "_stretch").agg(
+        F.min("ts").alias("started_at"), F.max(F.when(ok, F.col("ts"))).alias("ended_at"),
+        F.count_if(failed).alias("failed_batches"), F.sum(F.when(failed, F.col("messages"))).alias("failed_messages"),
+        F.coalesce(F.sum(F.when(lost, F.col("messages"))), F.lit(0)).cast("bigint").alias("lost_messages"))
+    return found.drop("_stretch")

@@ -220,6 +220,11 @@ def delivery_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics.delivery_metrics(read_table(spark, root, "delivery_log"))
 
 
+def delivery_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Broker outages as each rig saw them, with failed and lost messages."""
+    return metrics.delivery_outages(read_table(spark, root, "delivery_log"))
+
+
 # ---------------------------------------------------------------- DuckDB SQL stating what the queries above return (used by tests)
 
 ROUTE_TOPICS_SQL = """

@@ -98,3 +98,14 @@ def test_exact_quantiles_any_bucket_width(spark, width):
     for g, v in rows:
         groups[g].append(v)
     assert got == {g: (_quantile(v, 0.1), _quantile(v, 0.5), _quantile(v, 0.99)) for g, v in groups.items()}
+
+
+def test_delivery_outages(spark):
+    from laptrace.operators.metrics import delivery_outages
+
+    log = [(1, "publish_ok", 5), (2, "buffer_error", 9), (3, "publish_error", 1), (3, "buffer_error", 2), (4, "retry_ok", 7), (4, "publish_error", 3),
+           (5, "publish_ok", 4), (5, "buffer_error", 6), (6, "publish_ok", 1), (7, "publish_error", 8)]
+    rows = spark.createDataFrame([("r", "t", *x) for x in log] + [("q", "t", 1, "buffer_error", 1)], "run_id string, topic string, at int, action string, messages long")
+    got = delivery_outages(rows.selectExpr("run_id", "topic", "timestamp_seconds(at) as ts", "action", "messages"))
+    found = got.selectExpr("run_id", "unix_seconds(started_at)", "unix_seconds(ended_at)", "failed_batches", "failed_messages", "lost_messages").collect()
+    assert sorted(map(tuple, found)) == [("r", 3, 5, 2, 4, 8), ("r", 7, None, 1, 8, 0)]
