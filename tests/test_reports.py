@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
 from datetime import datetime, timezone
@@ -11,7 +10,6 @@ import pytest
 
 from laptrace.operators import bronze
 from laptrace.plans import topics
-from laptrace.sources.tables import read_table
 
 
 def _ms(ts: datetime) -> int:
