@@ -13,20 +13,20 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laptrace.llm.text import as_batch, blocks, distinct, flat, ragged, row_key, span_hashes
+from laptrace.llm.text import KnownIds, as_batch, blocks, distinct, flat, ragged, row_key, span_hashes
 
 HEAD, META = "<QI", "<qBB"  # length and checksum; doc_id, whether it is missing, bytes per id
 HEAD_BYTES, META_BYTES = struct.calcsize(HEAD), struct.calcsize(META)
 FILE_RECORDS = 20_000
 _LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _MARK = np.isin(np.arange(256), list(b",.;:!?"))
-CACHE = 400_000  # chunks whose ids a task remembers
 #: bytes that surely begin a character that is no white space; "<" may begin a special token
 _BEGINS = np.array([(0x20 < b < 0x7F and b != 0x3C) or 0xC3 <= b < 0xE0 or 0xE3 < b for b in range(256)])
 
@@ -72,11 +72,7 @@ class ChunkEncoder:
         # Spark runs a task per core: threads of the library's own would only compete
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.length = np.empty(0, np.int32), np.empty(0, np.int64)
+        self.known = KnownIds()
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin."""
@@ -89,25 +85,20 @@ class ChunkEncoder:
         cut[bounds[:-1][np.diff(bounds) > 0]] = True
         starts = np.flatnonzero(cut)
         if not len(starts):
-            return self.ids[:0], np.zeros(len(bounds), np.int64)
+            return np.empty(0, np.int32), np.zeros(len(bounds), np.int64)
         ends = np.r_[starts[1:], len(data)]
         hashes = span_hashes(data, starts, ends)
         first, codes = distinct(hashes)
-        if len(self.known) + len(first) > CACHE:
-            self.forget()
-        own = hashes[first].tolist()
-        new = [i for i, h in enumerate(own) if h not in self.known]
-        if new:
-            raw = data.tobytes()
-            a, b = starts[first[new]].tolist(), ends[first[new]].tolist()
-            found = self.tokenizer.encode_batch_fast([raw[i:j].decode() for i, j in zip(a, b)], add_special_tokens=False)
-            found = [e.ids for e in found]
-            self.known.update((own[i], len(self.length) + n) for n, i in enumerate(new))
-            self.length = np.r_[self.length, [len(x) for x in found]]
-            self.ids = np.r_[self.ids, np.fromiter((i for x in found for i in x), np.int32)]
-        place = np.array([self.known[h] for h in own])[codes]
-        length = self.length[place]
-        ids = self.ids[ragged((np.cumsum(self.length) - self.length)[place], length)]
+        raw = data.tobytes()
+
+        def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in spans], add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+        own, length = self.known.look_up(hashes[first], encode)
+        begin, length = (np.cumsum(length) - length)[codes], length[codes]
+        ids = own[ragged(begin, length)]
         return ids, np.r_[0, np.cumsum(length)][np.searchsorted(starts, bounds)]
 
 

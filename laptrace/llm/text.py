@@ -6,7 +6,7 @@ functions here work on that buffer, so a task makes no Python object per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ from laptrace.session import scratch_dir
 cloudpickle.register_pickle_by_value(laptrace)
 
 BLOCK_BYTES = 2 << 20
+KNOWN_CHUNKS = 400_000  # chunks whose token ids a task remembers
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
@@ -145,6 +146,33 @@ def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, codes
 
 
+class KnownIds:
+    """Token ids of chunks by hash, so that a task encodes few chunks twice. Starts anew at KNOWN_CHUNKS."""
+
+    def __init__(self) -> None:
+        self.hashes, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.start = self.length = np.empty(0, np.int64)
+
+    def look_up(self, hashes: np.ndarray, encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of distinct chunks and how many each has; encode gives both for the rows of hashes that are new."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero((at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != hashes))
+        if len(self.hashes) + len(new) > KNOWN_CHUNKS:
+            self.__init__()
+            new = np.arange(len(hashes))
+        if len(new):
+            new = new[np.argsort(hashes[new])]
+            ids, length = encode(new)
+            start = len(self.ids) + np.cumsum(length) - length
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            merged = np.concatenate([self.hashes, hashes[new]])
+            order = np.argsort(merged, kind="stable")
+            self.hashes, self.start, self.length = merged[order], np.concatenate([self.start, start])[order], np.concatenate([self.length, length])[order]
+            at = np.searchsorted(self.hashes, hashes)
+        length = self.length[at]
+        return self.ids[ragged(self.start[at], length)], length
+
+
 def as_batch(**columns) -> pa.RecordBatch:
     """A record batch of NumPy arrays, lists or Arrow arrays."""
     return pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()], list(columns))
