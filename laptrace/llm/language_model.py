@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laptrace.llm.subwords import SPACE, PieceModel
-from laptrace.llm.text import ASCII_LOWER, as_batch, blocks, distinct, flat, ragged, saved, span_hashes, word_bounds
+from laptrace.llm.text import ASCII_LOWER, KnownIds, as_batch, blocks, distinct, flat, ragged, saved, span_hashes, word_bounds
 
 GROUP_BLOCKS = 12  # blocks of text whose words ask for counts together
 STRIDE = 8
@@ -34,6 +35,7 @@ WIDTH, HIDDEN = 24, 64
 SAMPLE_WINDOWS = 120_000  # windows that the attention weights are fitted on
 BLOCK_WINDOWS = 4_000  # of them from one block at most
 EPOCHS = 4
+SCORED_WINDOWS = 512  # scored together
 DOCS = "doc_ids array<{kind}>, held_out binary, words binary, codes binary, hashes binary, pieces binary, lengths binary"
 
 
@@ -80,35 +82,93 @@ class Model:
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of every document."""
-        context, target, row = windows(self.classes[ids], bounds)
-        total = np.add.reduceat(self.inside[ids], bounds[:-1])
-        for at in range(0, len(context), 4096):
-            own = target[at:at + 4096].reshape(-1)
-            seen = np.flatnonzero(own >= 0)
-            hidden = forward(self.weights, context[at:at + 4096])[-1][seen]
-            chance = log_chances(self.weights, hidden, own[seen])[0]
-            total += np.bincount(row[at:at + 4096][seen // STRIDE], chance, minlength=len(total))
+        classes, (row, start) = self.classes[ids], places(bounds)
+        each = np.zeros(len(row))
+        for at in range(0, len(row), SCORED_WINDOWS):
+            own = slice(at, at + SCORED_WINDOWS)
+            context, target = windows(classes, bounds, row[own], start[own])
+            seen, chance = self.chances(context, target.reshape(-1))
+            each[own] = np.bincount(seen // STRIDE, chance, minlength=len(context))
+        total = np.add.reduceat(self.inside[ids], bounds[:-1]) + np.bincount(row, each, minlength=len(bounds) - 1)
         return total / math.log(10)
 
-
-def windows(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every STRIDE tokens of a document: the WINDOW classes before and among them, themselves (-1 behind the end), and the document."""
-    length = np.diff(bounds)
-    count = -(-length // STRIDE)
-    row = np.repeat(np.arange(len(length)), count)
-    start = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
+    @cached_property
+    def tables(self) -> list[np.ndarray]:
+        """What forward computes from a class or a place alone, for every class and place."""
+        embed, place, query, key, value, first, first_bias = self.weights[:7]
+        query, value = query / np.float32(math.sqrt(WIDTH)), value @ first[WIDTH:]
+        own, own_bias = first[:WIDTH], place[STRIDE:] @ first[:WIDTH] + first_bias
+        return [embed @ query, place[STRIDE:] @ query, embed @ key, (place @ key).T.copy(), embed @ value, place @ value, embed @ own, own_bias]
+
+    def chances(self, context: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the targets that exist, by cluster, and the log probability of each: forward and log_chances by table."""
+        query, query_place, key, key_place, value, value_place, own, own_place = self.tables
+        outer, outer_bias, inner, inner_bias = self.weights[7:]
+        late = context[:, STRIDE:]
+        q = query.take(late, axis=0)
+        q += query_place
+        a = q @ key.take(context, axis=0).transpose(0, 2, 1)
+        a += _times(q, key_place)
+        a /= _powers(_less_peaks(a, _MASK).reshape(-1, WINDOW)).reshape(-1, STRIDE, 1)
+        hidden = a @ value.take(context, axis=0)
+        hidden += _times(a, value_place)
+        hidden += own.take(late, axis=0)
+        hidden += own_place
+        # by cluster, with the places behind a text's end (-1) left out
+        cluster = (target // CLUSTER).astype(np.int16)
+        seen = np.argsort(cluster, kind="stable")[np.count_nonzero(target < 0):]
+        cluster, member = cluster[seen], target[seen] % CLUSTER
+        hidden = hidden.reshape(-1, HIDDEN).take(seen, axis=0)
+        np.maximum(hidden, 0, out=hidden)
+        top, low = hidden @ outer, np.empty((len(seen), CLUSTER), np.float32)
+        top += outer_bias
+        cuts = np.searchsorted(cluster, np.arange(CLUSTER + 1)).tolist()
+        for c, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+            np.matmul(hidden[begin:end], inner[c], out=low[begin:end])
+            low[begin:end] += inner_bias[c]
+        total, each = np.zeros(len(seen)), np.arange(len(seen))
+        for p, chosen in ((top, cluster), (low, member)):
+            total += _less_peaks(p)[each, chosen]
+            total -= np.log(_powers(p))
+        return seen, total
+
+
+def places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the first token, within it, of every STRIDE tokens."""
+    count = -(-np.diff(bounds) // STRIDE)
+    row = np.repeat(np.arange(len(count)), count)
+    return row, (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE
+
+
+def windows(classes: np.ndarray, bounds: np.ndarray, row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For STRIDE tokens each: the WINDOW classes before and among them, and themselves (-1 behind the end)."""
+    begin, length = bounds[row][:, None], np.diff(bounds)[row][:, None]
     place = start[:, None] + np.arange(-STRIDE, STRIDE)
-    before = place - 1
-    at = bounds[row][:, None]
-    context = np.where((before >= 0) & (before < length[row][:, None]), classes[np.minimum(at + np.maximum(before, 0), len(classes) - 1)], CLASSES)
-    target = place[:, STRIDE:]
-    target = np.where(target < length[row][:, None], classes[np.minimum(at + target, len(classes) - 1)], -1)
-    return context, target, row
+    # one more token than the context has: the last is only predicted
+    own = classes[np.clip(begin + np.concatenate([place[:, :1] - 1, place], axis=1), 0, len(classes) - 1)]
+    context = np.where((place > 0) & (place <= length), own[:, :-1], CLASSES)
+    return context, np.where(place[:, STRIDE:] < length, own[:, STRIDE + 1:], -1)
 
 
 _MASK = np.where(np.arange(WINDOW)[None, :] <= np.arange(STRIDE, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
+def _less_peaks(x: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+    """x, masked, less each row's maximum where a power could leave the range of its type; shares stay the same."""
+    peaks = x.size and (x.max() > 60 or x.min() < -60)
+    if mask is not None:
+        x += mask
+    if peaks:
+        x -= x.max(axis=-1, keepdims=True)
+    return x
+
+
+def _powers(x: np.ndarray) -> np.ndarray:
+    """Turn x into exp(x); the sum of each row."""
+    np.exp(x, out=x)
+    return x @ np.ones(x.shape[1], x.dtype)
+
+
 def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """x @ matrix as one product over all windows."""
     return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
@@ -246,7 +306,7 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        model, part, group, asked = PieceModel(pieces.value), TaskContext.get().partitionId(), 0, []
+        model, known, part, group, asked = PieceModel(pieces.value), KnownIds(), TaskContext.get().partitionId(), 0, []
         empty = np.empty(0, np.int8).tobytes()
 
         def ask() -> pa.RecordBatch:
@@ -267,13 +327,17 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
             starts, ends, word = word_bounds(data, bounds)
             hashes = span_hashes(data, starts, ends)
             first, codes = distinct(hashes)
-            size = (ends - starts)[first]
-            text = data[ragged(starts[first], size)]
-            letters = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32)
-            size = np.add.reduceat((text & 0xC0) != 0x80, np.cumsum(size) - size, dtype=np.int64) if len(size) else size
-            spaced = np.full(len(letters) + len(first), SPACE, np.uint32)
-            spaced[ragged(np.cumsum(size + 1) - size, size)] = letters
-            ids, lengths = model.encode_chunks(spaced, np.repeat(np.arange(len(first)), size + 1), len(first))
+
+            def encode(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                size = (ends - starts)[first[new]]
+                text = data[ragged(starts[first[new]], size)]
+                letters = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32)
+                size = np.add.reduceat((text & 0xC0) != 0x80, np.cumsum(size) - size, dtype=np.int64)
+                spaced = np.full(len(letters) + len(new), SPACE, np.uint32)
+                spaced[ragged(np.cumsum(size + 1) - size, size)] = letters
+                return model.encode_chunks(spaced, np.repeat(np.arange(len(new)), size + 1), len(new))
+
+            ids, lengths = known.look_up(hashes[first], encode)
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             own = Words(held, np.diff(word), codes.astype(np.int32), hashes[first], ids.astype(np.int32), lengths.astype(np.int64))
             yield row(batch.column("doc_id"), [x.tobytes() for x in vars(own).values()])
@@ -323,10 +387,10 @@ def fit(rows: DataFrame, pieces, end_id: int) -> Model:
             for i in range(len(batch)):
                 own = Words.read(batch, i)
                 ids, bounds = own.tokens(end_id)
-                context, target, row = windows(classes[ids], bounds)
+                row, start = places(bounds)
                 able = np.flatnonzero(~own.held_out[row])
                 pick = np.random.default_rng(len(ids)).permutation(able)[:BLOCK_WINDOWS]
-                both = np.concatenate([context[pick], target[pick]], axis=1).astype(np.int16)
+                both = np.concatenate(windows(classes[ids], bounds, row[pick], start[pick]), axis=1).astype(np.int16)
                 yield as_batch(window=pa.array([w.tobytes() for w in both], pa.binary()))
 
     drawn = rows.mapInArrow(sample, "window binary").orderBy(F.xxhash64("window"), "window").limit(SAMPLE_WINDOWS).toArrow()
@@ -363,37 +427,33 @@ def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFr
     seen, kinds = seen + ends, kinds + (ends > 0)
     whole = math.log10(seen + 0.5 * (kinds + 1))
 
-    # each group's word counts stand before its documents
-    found = asked.join(counts, "word").select("group", "word", "total")
+    # each group's word counts, bounded as its text is, stand in one row before its documents
+    found = asked.join(counts, "word").groupBy("group").agg(F.collect_list(F.struct("word", "total")).alias("counts"))
     absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[1:]]
-    dealt = found.select("group", F.lit(0).alias("role"), "word", "total", *absent)
-    dealt = dealt.union(rows.select("group", F.lit(1), F.lit(None).cast("long"), F.lit(None).cast("long"), *rows.columns[1:]))
+    dealt = found.select("group", F.lit(0).alias("role"), "counts", *absent)
+    dealt = dealt.union(rows.select("group", F.lit(1), F.lit(None).cast(found.schema["counts"].dataType), *rows.columns[1:]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm, group, parts, hashes, totals = model.value, None, [], None, None
+        lm, group = model.value, None
         for batch in batches:
-            groups, roles = batch.column("group").to_numpy(), batch.column("role").to_numpy()
-            cuts = np.flatnonzero(np.r_[True, (groups[1:] != groups[:-1]) | (roles[1:] != roles[:-1])])
-            for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(groups)]):
-                if groups[a] != group:
-                    group, parts, hashes = groups[a], [], None
-                if roles[a] == 0:
-                    parts.append((batch.column("word")[a:b].to_numpy().view(np.uint64), batch.column("total")[a:b].to_numpy()))
-                    continue
-                if hashes is None:
-                    hashes, totals = (np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, np.uint64), np.empty(0, np.int64))
+            for i, (name, role) in enumerate(zip(batch.column("group").to_pylist(), batch.column("role").to_pylist())):
+                if name != group:
+                    group, hashes, totals = name, np.empty(0, np.uint64), np.empty(0, np.int64)
+                if role == 0:
+                    pairs = batch.column("counts")[i].values
+                    hashes, totals = pairs.field(0).to_numpy().view(np.uint64), pairs.field(1).to_numpy()
                     order = np.argsort(hashes)
-                    hashes, totals, parts = hashes[order], totals[order], []
-                for i in range(a, b):
-                    own = Words.read(batch, i)
-                    count = totals[np.searchsorted(hashes, own.hashes)]
-                    first = np.r_[0, np.cumsum(own.words)]
-                    base = np.r_[0, np.cumsum((np.log10(count + 0.5) - whole)[own.codes])]
-                    known = np.r_[0, np.cumsum((count > 0)[own.codes])]
-                    ids, bounds = own.tokens(lm.end_id)
-                    yield as_batch(
-                        doc_id=batch.column("doc_ids")[i].values, held_out=own.held_out, n_tokens=own.words + 1, n_known=np.diff(known[first]) + (ends > 0),
-                        train_tokens=np.full(len(own.words), seen), base_score=np.diff(base[first]) + math.log10(ends + 0.5) - whole, score=lm.score(ids, bounds))
+                    hashes, totals = hashes[order], totals[order]
+                    continue
+                own = Words.read(batch, i)
+                count = totals[np.searchsorted(hashes, own.hashes)]
+                first = np.r_[0, np.cumsum(own.words)]
+                base = np.r_[0, np.cumsum((np.log10(count + 0.5) - whole)[own.codes])]
+                known = np.r_[0, np.cumsum((count > 0)[own.codes])]
+                ids, bounds = own.tokens(lm.end_id)
+                yield as_batch(
+                    doc_id=batch.column("doc_ids")[i].values, held_out=own.held_out, n_tokens=own.words + 1, n_known=np.diff(known[first]) + (ends > 0),
+                    train_tokens=np.full(len(own.words), seen), base_score=np.diff(base[first]) + math.log10(ends + 0.5) - whole, score=lm.score(ids, bounds))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from laptrace.llm import language_model, quality, records, toxicity, vectors
+from laptrace.llm import language_model, quality, records, text, toxicity, vectors
 
 SYLLABLES = "ka lo mi ne ru so ta vi wa zo".split()
 
@@ -161,3 +161,33 @@ def test_language_model_gradients():
             sides.append(language_model.gradients(weights, context, target)[0])
         w[at] = here
         assert abs((sides[0] - sides[1]) / 2e-2 - g[at]) < 0.05 * abs(g[at]) + 1e-3
+
+
+@pytest.mark.parametrize("scale", [1, 40])
+def test_scores_by_table_are_those_of_the_plain_model(scale):
+    rng = np.random.default_rng(5)
+    context = rng.integers(0, language_model.CLASSES + 1, (30, language_model.WINDOW))
+    target = rng.integers(-1, language_model.CLASSES, (30, language_model.STRIDE))
+    weights = language_model.train(context, target, np.full(language_model.CLASSES, 1 / language_model.CLASSES))
+    weights = [w * np.float32(scale) for w in weights]  # large weights leave the range of plain powers
+    seen, found = language_model.Model(weights, None, None, 2).chances(context, target.reshape(-1))
+    plain = language_model.log_chances(weights, language_model.forward(weights, context)[-1][seen], target.reshape(-1)[seen])[0]
+    assert sorted(seen.tolist()) == np.flatnonzero(target.reshape(-1) >= 0).tolist()
+    assert np.allclose(found, plain, rtol=1e-3, atol=1e-3)
+
+
+def test_known_ids_encode_each_chunk_once(monkeypatch):
+    monkeypatch.setattr(text, "KNOWN_CHUNKS", 50)
+    known, rng, encoded = text.KnownIds(), np.random.default_rng(4), []
+    for _ in range(20):
+        hashes = rng.choice(np.append(np.arange(60, dtype=np.uint64), np.uint64(2**64 - 1)), 12, replace=False)
+
+        def encode(new):
+            encoded.extend(new)
+            length = (hashes[new] % 4).astype(np.int64)
+            return np.repeat((hashes[new] % 1000).astype(np.int32), length), length
+
+        ids, length = known.look_up(hashes, encode)
+        assert length.tolist() == (hashes % 4).tolist()
+        assert ids.tolist() == np.repeat(hashes % 1000, length).tolist()
+    assert len(encoded) < 200
