@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.operators.ordered import interval_join, previous_values, small_dimension
-from laptrace.operators.silver import typed_payload, valid_session
+from laptrace.operators.silver import GRIP_NAMES, enum_label, typed_payload, valid_session
 
 ORDER = ["event_time", "topic", "partition", "offset"]
 LAP_BUCKET_MS = 60_000
@@ -29,20 +29,25 @@ def _graphics(deduped: DataFrame) -> DataFrame:
                     F.col("p.CompletedLaps").alias("CompletedLaps"), F.col("p.ILastTime").alias("ILastTime"),
                     F.col("p.IsValidLap").alias("IsValidLap"), F.col("p.CurrentTyreSet").alias("CurrentTyreSet"),
                     F.col("p.CurrentSectorIndex").alias("CurrentSectorIndex"),
-                    F.col("p.LastSectorTime").alias("LastSectorTime"))
+                    F.col("p.LastSectorTime").alias("LastSectorTime"),
+                    F.col("p.TyreCompound").alias("TyreCompound"), F.col("p.TrackGripStatus").alias("TrackGripStatus"))
 
 
 def lap_ends(deduped: DataFrame) -> DataFrame:
     """Every lap end: the first row of a session where CompletedLaps rises to a new lap number."""
     g = previous_values(_graphics(deduped), ["session_id"], ORDER,
-                        ["CompletedLaps", "IsValidLap", "CurrentTyreSet"], _hour_bucket())
+                        ["CompletedLaps", "IsValidLap", "CurrentTyreSet", "TyreCompound", "TrackGripStatus"],
+                        _hour_bucket())
     ends = g.where((F.col("CompletedLaps") > F.col("prev_CompletedLaps")) & (F.col("ILastTime") > 0))
-    first = F.min(F.struct(*ORDER, "usuario_id", "ILastTime", "prev_IsValidLap", "prev_CurrentTyreSet"))
+    first = F.min(F.struct(*ORDER, "usuario_id", "ILastTime", "prev_IsValidLap", "prev_CurrentTyreSet",
+                           "prev_TyreCompound", "prev_TrackGripStatus"))
     return (ends.groupBy("session_id", F.col("CompletedLaps").alias("lap")).agg(first.alias("e"))
             .select("session_id", "lap", F.col("e.usuario_id").alias("usuario_id"),
                     F.col("e.ILastTime").alias("lap_ms"), F.col("e.event_time").alias("ended_ms"),
                     F.coalesce(F.col("e.prev_IsValidLap") == 1, F.lit(False)).alias("valid"),
-                    F.col("e.prev_CurrentTyreSet").alias("tyre_set")))
+                    F.col("e.prev_CurrentTyreSet").alias("tyre_set"),
+                    F.col("e.prev_TyreCompound").alias("tyre_compound"),
+                    F.col("e.prev_TrackGripStatus").alias("track_grip")))
 
 
 def lap_pace(laps: DataFrame) -> DataFrame:
@@ -119,6 +124,17 @@ def track_leaderboard(laps: DataFrame, summary: DataFrame, top: int = 10) -> Dat
             .select("track", F.col("rank").cast("int"), "usuario_id", "best_lap_ms", "session_id"))
 
 
+def laps_by_tyre_compound(laps: DataFrame, summary: DataFrame) -> DataFrame:
+    """Pace of valid laps per track, car, tyre compound and track grip as they were just before the lap ended."""
+    setups = laps.where("valid").join(summary.select("session_id", "track", "car_model"), "session_id", "left")
+    pace = setups.groupBy("track", "car_model", "tyre_compound", "track_grip").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct("usuario_id").alias("drivers"),
+        F.count(F.lit(1)).alias("laps"), F.min("lap_ms").alias("best_ms"), F.avg("lap_ms").alias("mean_ms"))
+    return pace.select("track", "car_model", "tyre_compound", "track_grip",
+                       enum_label(F.col("track_grip"), GRIP_NAMES).alias("grip"),
+                       "sessions", "drivers", "laps", "best_ms", "mean_ms")
+
+
 def car_track_usage(summary: DataFrame, cars: DataFrame) -> DataFrame:
     """Sessions, drivers and laps per track and car model, with the catalogue's car class."""
     s = summary.where(F.col("track").isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laptrace.functions.columns import window_start_ms
-from laptrace.operators import envelope, identity, messages, pages, sessions
+from laptrace.operators import capture_health, envelope, identity, messages, pages, sessions
 from laptrace.operators.encode import encode_captures, kind_topic
 from laptrace.sources.tables import read_table
 
@@ -28,6 +28,12 @@ def read_captures(spark: SparkSession, root: str) -> DataFrame:
     return pages.read_captures(_captures(spark, root)).accepted
 
 
+def capture_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Capture health per rig run, over live and salvaged page dumps together."""
+    salvaged = read_table(spark, root, "salvaged_captures")
+    return capture_health.capture_gaps(_captures(spark, root).unionByName(salvaged))
+
+
 def decode_physics(spark: SparkSession, root: str) -> DataFrame:
     return pages.decode_physics(_captures(spark, root)).accepted
 

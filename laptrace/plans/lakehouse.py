@@ -80,6 +80,12 @@ def track_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return gold.track_leaderboard(gold.lap_ends(d), silver.session_summary(d))
 
 
+def session_laps_by_tyre_compound(spark: SparkSession, root: str) -> DataFrame:
+    """Lap pace by tyre compound and track grip on each track and car."""
+    d = _deduped(spark, root)
+    return gold.laps_by_tyre_compound(gold.lap_ends(d), silver.session_summary(d))
+
+
 def car_track_usage(spark: SparkSession, root: str) -> DataFrame:
     return gold.car_track_usage(_summary(spark, root), _cars(spark, root))
 

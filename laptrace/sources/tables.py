@@ -107,6 +107,7 @@ CAR_MODELS = T.StructType([
 SCHEMAS: dict[str, T.StructType] = {
     "topic_messages": TOPIC_MESSAGES,
     "page_captures": PAGE_CAPTURES,
+    "salvaged_captures": PAGE_CAPTURES,
     "user_snapshots": USER_SNAPSHOTS,
     "delivery_log": DELIVERY_LOG,
     "spool": SPOOL,

@@ -95,3 +95,24 @@ def test_session_summary_matches_scan(spark, graphics_scan):
                          last_static["CarModel"] if last_static else None)
     got = {r.session_id: tuple(r)[1:] for r in silver.session_summary(deduped).collect()}
     assert got == expected
+
+
+def test_laps_by_tyre_compound(spark):
+    laps = spark.createDataFrame(
+        [("s1", "u1", 90, True, "dry", 2), ("s1", "u1", 100, True, "dry", 2), ("s1", "u1", 80, False, "dry", 2),
+         ("s2", "u2", 95, True, "dry", 2), ("s2", "u2", 120, True, "wet", 5), ("s3", "u2", 70, True, None, 99)],
+        "session_id string, usuario_id string, lap_ms int, valid boolean, tyre_compound string, track_grip int")
+    summary = spark.createDataFrame([("s1", "monza", "m4"), ("s2", "monza", "m4"), ("s3", None, None)],
+                                    "session_id string, track string, car_model string")
+    got = {tuple(r) for r in gold.laps_by_tyre_compound(laps, summary).collect()}
+    assert got == {("monza", "m4", "dry", 2, "optimum", 2, 2, 3, 90, 95.0),
+                   ("monza", "m4", "wet", 5, "wet", 1, 1, 1, 120, 120.0),
+                   (None, None, None, 99, None, 1, 1, 1, 70, 70.0)}
+
+
+def test_lap_ends_carry_the_setup_before_them(graphics_scan):
+    deduped, by_session = graphics_scan
+    for r in gold.lap_ends(deduped).collect():
+        rows = by_session[r.session_id]
+        options = [json.loads(a.payload) for a, b in zip(rows, rows[1:]) if b.event_time == r.ended_ms]
+        assert (r.tyre_compound, r.track_grip) in [(p["TyreCompound"], p["TrackGripStatus"]) for p in options]
