@@ -16,6 +16,7 @@ from laptrace.operators.silver import GRIP_NAMES, enum_label, typed_payload, val
 
 ORDER = ["event_time", "topic", "partition", "offset"]
 LAP_BUCKET_MS = 60_000
+STINT_BUCKET_MS = 600_000
 
 
 def _hour_bucket():
@@ -30,7 +31,8 @@ def _graphics(deduped: DataFrame) -> DataFrame:
                     F.col("p.IsValidLap").alias("IsValidLap"), F.col("p.CurrentTyreSet").alias("CurrentTyreSet"),
                     F.col("p.CurrentSectorIndex").alias("CurrentSectorIndex"),
                     F.col("p.LastSectorTime").alias("LastSectorTime"),
-                    F.col("p.TyreCompound").alias("TyreCompound"), F.col("p.TrackGripStatus").alias("TrackGripStatus"))
+                    F.col("p.TyreCompound").alias("TyreCompound"), F.col("p.TrackGripStatus").alias("TrackGripStatus"),
+                    F.col("p.IsInPitLane").alias("IsInPitLane"))
 
 
 def lap_ends(deduped: DataFrame) -> DataFrame:
@@ -124,6 +126,51 @@ def track_leaderboard(laps: DataFrame, summary: DataFrame, top: int = 10) -> Dat
             .select("track", F.col("rank").cast("int"), "usuario_id", "best_lap_ms", "session_id"))
 
 
+def stints(deduped: DataFrame) -> DataFrame:
+    """Unbroken drives outside the pit lane, numbered per session, with the start of the next one."""
+    g = previous_values(_graphics(deduped), ["session_id"], ORDER, ["IsInPitLane", "event_time", "CurrentTyreSet"],
+                        _hour_bucket())
+    out, was_out = (F.coalesce(F.col(c) == 0, F.lit(False)) for c in ("IsInPitLane", "prev_IsInPitLane"))
+    last = g.groupBy("session_id").agg(F.max(F.struct(*ORDER, "CurrentTyreSet")).alias("last"))
+    # starts and stops alternate, so a start's stop is the row behind it
+    turns = g.where(out != was_out).withColumn("starts", out)
+    along = Window.partitionBy("session_id").orderBy(*ORDER)
+    stop = F.lead(F.struct(F.col("prev_event_time").alias("event_time"), F.col("prev_CurrentTyreSet").alias("tyre_set")))
+    turns = turns.withColumn("stop", stop.over(along)).withColumn("next_start_ms", F.lead("event_time", 2).over(along))
+    found = turns.where("starts").withColumn("stint", F.row_number().over(along)).join(last, "session_id")
+    open_end = F.col("stop").isNull()
+    return found.select(
+        "session_id", "stint", F.col("event_time").alias("start_ms"),
+        F.when(open_end, F.col("last.event_time")).otherwise(F.col("stop.event_time")).alias("end_ms"),
+        F.when(open_end, F.col("last.CurrentTyreSet")).otherwise(F.col("stop.tyre_set")).alias("tyre_set"),
+        "next_start_ms")
+
+
+def stint_report(deduped: DataFrame, laps: DataFrame) -> DataFrame:
+    """Laps, pace, fuel used, tyre set and following pit time of every stint.
+
+    A lap belongs to the stint before its end, the in-lap that ends in the pit lane too.
+    """
+    found = stints(deduped)
+    spans = found.select("session_id", "stint", (F.col("start_ms") + 1).alias("from_ms"),
+                         (F.col("next_start_ms") + 1).alias("to_ms"))
+    driven = interval_join(laps.select("session_id", "ended_ms", "lap_ms", "valid"), spans, ["session_id"], "ended_ms",
+                           "from_ms", "to_ms", STINT_BUCKET_MS)
+    valid_ms = F.when(F.col("valid"), F.col("lap_ms"))
+    pace = driven.groupBy("session_id", "stint").agg(F.count(F.lit(1)).alias("laps"), F.min(valid_ms).alias("best_ms"),
+                                                     F.avg(valid_ms).alias("mean_ms"))
+    physics = typed_payload(deduped.where((F.col("source") == "acpmf_physics") & valid_session()), "physics")
+    fuel = physics.select("session_id", *ORDER, F.col("p.Fuel").cast("double").alias("fuel"))
+    spans = found.select("session_id", "stint", "start_ms", (F.col("end_ms") + 1).alias("to_ms"))
+    sample = F.struct(*ORDER, "fuel")
+    used = (interval_join(fuel, spans, ["session_id"], "event_time", "start_ms", "to_ms", STINT_BUCKET_MS)
+            .groupBy("session_id", "stint").agg((F.min(sample)["fuel"] - F.max(sample)["fuel"]).alias("fuel_used")))
+    key = ["session_id", "stint"]
+    return found.join(pace, key, "left").join(used, key, "left").select(
+        *key, "start_ms", "end_ms", "tyre_set", F.coalesce("laps", F.lit(0)).cast("bigint").alias("laps"), "best_ms",
+        "mean_ms", "fuel_used", (F.col("next_start_ms") - F.col("end_ms")).alias("pit_ms"))
+
+
 def laps_by_tyre_compound(laps: DataFrame, summary: DataFrame) -> DataFrame:
     """Pace of valid laps per track, car, tyre compound and track grip as they were just before the lap ended."""
     setups = laps.where("valid").join(summary.select("session_id", "track", "car_model"), "session_id", "left")

@@ -80,6 +80,12 @@ def track_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return gold.track_leaderboard(gold.lap_ends(d), silver.session_summary(d))
 
 
+def stint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each session's stints between pit visits with laps, pace, fuel used, tyre set and pit time."""
+    d = _deduped(spark, root)
+    return gold.stint_report(d, gold.lap_ends(d))
+
+
 def session_laps_by_tyre_compound(spark: SparkSession, root: str) -> DataFrame:
     """Lap pace by tyre compound and track grip on each track and car."""
     d = _deduped(spark, root)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -116,3 +118,39 @@ def test_lap_ends_carry_the_setup_before_them(graphics_scan):
         rows = by_session[r.session_id]
         options = [json.loads(a.payload) for a, b in zip(rows, rows[1:]) if b.event_time == r.ended_ms]
         assert (r.tyre_compound, r.track_grip) in [(p["TyreCompound"], p["TrackGripStatus"]) for p in options]
+
+
+def test_stints_match_scan(spark):
+    """Made-up sessions: one starts in the pit lane, one ends there, one never leaves it."""
+    rng = random.Random(3)
+    rows = []
+    for session, pits in {"a": "1001100010", "b": "0001110011", "c": "111", "d": "0", "": "010"}.items():
+        laps = 0
+        for i, pit in enumerate(pits):
+            laps += i % 2
+            own = {"IsInPitLane": int(pit), "CurrentTyreSet": i // 3, "CompletedLaps": laps, "ILastTime": 90 + i, "IsValidLap": i % 3 and 1}
+            rows.append((session, "u", 3_000_000 * i, "t", 0, len(rows), "acpmf_graphics", "graphics", json.dumps(own)))
+            for _ in range(rng.randint(0, 2)):
+                own = {"Fuel": float(rng.randint(1, 60))}
+                rows.append((session, "u", 3_000_000 * i + rng.choice([0, 5]), "t", 0, len(rows), "acpmf_physics", "physics", json.dumps(own)))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "session_id string, usuario_id string, event_time long, topic string, partition int,"
+                               " offset long, source string, kind string, payload string")
+    laps = gold.lap_ends(df)
+    ends = laps.collect()
+    expected = set()
+    for session in "abcd":
+        own = sorted((r for r in rows if r[0] == session), key=lambda r: (r[2], r[5]))
+        screens = [(r[2], json.loads(r[8])) for r in own if r[7] == "graphics"]
+        runs = [list(g) for out, g in itertools.groupby(screens, lambda s: s[1]["IsInPitLane"] == 0) if out]
+        for n, run in enumerate(runs):
+            start, end = run[0][0], run[-1][0]
+            following = runs[n + 1][0][0] if n + 1 < len(runs) else None
+            mine = [e for e in ends if e.session_id == session and e.ended_ms > start and (following is None or e.ended_ms <= following)]
+            valid = [e.lap_ms for e in mine if e.valid]
+            fuel = [json.loads(r[8])["Fuel"] for r in own if r[7] == "physics" and start <= r[2] <= end]
+            expected.add((session, n + 1, start, end, run[-1][1]["CurrentTyreSet"], len(mine), min(valid, default=None),
+                          sum(valid) / len(valid) if valid else None, fuel[0] - fuel[-1] if fuel else None,
+                          following - end if following is not None else None))
+    got = [tuple(r) for r in gold.stint_report(df, laps).collect()]
+    assert set(got) == expected and len(got) == len(expected) == 6
