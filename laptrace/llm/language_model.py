@@ -3,8 +3,10 @@
 A small causal self-attention model over subword ids is trained in NumPy. It
 predicts a class of ids from a window of those before, in two steps (a cluster,
 then a class of the cluster); within its class an id has its share of all
-training text. Windows overlap, and each token is scored
-once, with at least STRIDE tokens before it where the text has them.
+training text. Windows overlap, and each token is scored once, with at least
+STRIDE tokens before it where the text has them. The weights start from a sample
+of windows; then the tasks learn from all of them, and their weights are averaged
+a few times on the way.
 
 One pass cuts all texts into words and keeps them as numbers. Word counts are
 summed by the cluster and come back only to the groups of documents that use the
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -32,9 +34,13 @@ WINDOW = 2 * STRIDE
 CLUSTER = 32  # classes in a cluster, and clusters
 CLASSES, SINGLES = CLUSTER**2, CLUSTER**2 - 64  # classes of ids, and how many of them have one id
 WIDTH, HIDDEN = 24, 64
-SAMPLE_WINDOWS = 120_000  # windows that the attention weights are fitted on
+SAMPLE_WINDOWS = 120_000  # windows that the attention weights start from, before they learn from all
 BLOCK_WINDOWS = 4_000  # of them from one block at most
 EPOCHS = 4
+STEP_WINDOWS = 256  # windows of one gradient step
+ROUNDS = 4  # how often the weights of all tasks are averaged on one pass over all windows
+RATE = 0.002  # step size in the first of these rounds; it falls from round to round
+PARTS = 16  # parts of the weights that are summed apart
 SCORED_WINDOWS = 512  # scored together
 DOCS = "doc_ids array<{kind}>, held_out binary, words binary, codes binary, hashes binary, pieces binary, lengths binary"
 
@@ -241,6 +247,23 @@ def gradients(weights: list[np.ndarray], context: np.ndarray, target: np.ndarray
     return -float(chance.mean()), [de, dx.sum(axis=0), outer(x[:, STRIDE:], dq), outer(x, dk), outer(x, dv), outer(z, dh), dh.sum(axis=0), hidden.T @ top, top.sum(axis=0), d_inner, d_inner_bias]
 
 
+class Adam:
+    """Gradient steps with momentum, scaled by each weight's usual gradient."""
+
+    def __init__(self, weights: list[np.ndarray]) -> None:
+        self.mean, self.square, self.count = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+
+    def step(self, weights: list[np.ndarray], context: np.ndarray, target: np.ndarray, rate: float) -> list[np.ndarray]:
+        """The weights after one step on these windows."""
+        self.count += 1
+        new = []
+        for i, g in enumerate(gradients(weights, context, target)[1]):
+            self.mean[i] = 0.9 * self.mean[i] + 0.1 * g
+            self.square[i] = 0.99 * self.square[i] + 0.01 * g * g
+            new.append((weights[i] - rate * self.mean[i] / (1 - 0.9**self.count) / (np.sqrt(self.square[i] / (1 - 0.99**self.count)) + 1e-8)).astype(np.float32))
+        return new
+
+
 def train(context: np.ndarray, target: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
     """Fit the weights by Adam; they start from the classes' shares."""
     rng = np.random.default_rng(0)
@@ -249,18 +272,12 @@ def train(context: np.ndarray, target: np.ndarray, share: np.ndarray) -> list[np
     share = share.reshape(CLUSTER, CLUSTER)
     weights += [rng.normal(0, 0.1, (HIDDEN, CLUSTER)).astype(np.float32), np.log(share.sum(axis=1)).astype(np.float32)]
     weights += [rng.normal(0, 0.1, (CLUSTER, HIDDEN, CLUSTER)).astype(np.float32), np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32)]
-    mean, square, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    steps = EPOCHS * -(-len(context) // 256)
+    adam, steps = Adam(weights), EPOCHS * -(-len(context) // STEP_WINDOWS)
     for _ in range(EPOCHS):
         order = rng.permutation(len(context))
-        for at in range(0, len(order), 256):
-            _, found = gradients(weights, context[order[at:at + 256]], target[order[at:at + 256]])
-            step += 1
-            rate = 0.01 * (1 - 0.9 * step / steps)
-            for i, g in enumerate(found):
-                mean[i] = 0.9 * mean[i] + 0.1 * g
-                square[i] = 0.99 * square[i] + 0.01 * g * g
-                weights[i] = (weights[i] - rate * mean[i] / (1 - 0.9**step) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+        for at in range(0, len(order), STEP_WINDOWS):
+            own = order[at:at + STEP_WINDOWS]
+            weights = adam.step(weights, context[own], target[own], 0.01 * (1 - 0.9 * (adam.count + 1) / steps))
     return weights
 
 
@@ -361,8 +378,50 @@ def fitted(context: np.ndarray, target: np.ndarray, mass: np.ndarray, classes: n
     return Model(weights, new[classes], inside, end_id)
 
 
+def learned(rows: DataFrame, model: Model, turn: int) -> Model:
+    """The model after one round: each task goes on from its weights through a share of its own training windows.
+
+    The new weights are the mean of all tasks' weights, by their numbers of windows.
+    The shares of all ROUNDS turns hold every window once.
+    """
+    sent, rate = rows.sparkSession.sparkContext.broadcast(model), RATE * (1 - turn / ROUNDS)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lm, seen = sent.value, 0
+        weights, adam = lm.weights, Adam(lm.weights)
+        for batch in batches:
+            for i in range(len(batch)):
+                own = Words.read(batch, i)
+                ids, bounds = own.tokens(lm.end_id)
+                classes, (row, start) = lm.classes[ids], places(bounds)
+                share = np.random.default_rng(len(ids)).permutation(np.flatnonzero(~own.held_out[row]))[turn::ROUNDS]
+                for pick in np.array_split(share, -(-len(share) // STEP_WINDOWS)) if len(share) else []:
+                    weights = adam.step(weights, *windows(classes, bounds, row[pick], start[pick]), rate)
+                seen += len(share)
+        if seen:
+            parts = np.array_split(np.concatenate([w.reshape(-1) for w in weights]).astype(np.float64) * seen, PARTS)
+            yield as_batch(part=np.arange(PARTS), windows=np.full(PARTS, seen), weights=pa.array([p.tobytes() for p in parts], pa.binary()))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for i, (part, seen) in enumerate(zip(batch.column("part").to_pylist(), batch.column("windows").to_pylist())):
+                before, total = sums.get(part, (0, 0.0))
+                sums[part] = before + seen, total + _number(batch.column("weights"), i, np.float64)
+        for part, (seen, total) in sums.items():
+            yield as_batch(part=[part], windows=[seen], weights=pa.array([total.tobytes()], pa.binary()))
+
+    schema = "part long, windows long, weights binary"
+    found = sorted(rows.mapInArrow(learn, schema).repartition(PARTS, "part").mapInArrow(add, schema).collect())
+    if not found:
+        return model
+    mean = np.concatenate([np.frombuffer(r.weights) / r.windows for r in found]).astype(np.float32)
+    ends = np.cumsum([w.size for w in model.weights])
+    return replace(model, weights=[w.reshape(old.shape) for w, old in zip(np.split(mean, ends[:-1]), model.weights)])
+
+
 def fit(rows: DataFrame, pieces, end_id: int) -> Model:
-    """Id counts over all training documents, and attention weights from a bounded sample of their windows."""
+    """Id counts and attention weights from all training documents; a sample of windows gives the weights' start."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(PieceModel(pieces.value).size, np.int64)
@@ -395,7 +454,10 @@ def fit(rows: DataFrame, pieces, end_id: int) -> Model:
 
     drawn = rows.mapInArrow(sample, "window binary").orderBy(F.xxhash64("window"), "window").limit(SAMPLE_WINDOWS).toArrow()
     both = np.frombuffer(b"".join(drawn.column("window").to_pylist()), np.int16).reshape(-1, WINDOW + STRIDE).astype(np.int64)
-    return fitted(both[:, :WINDOW], both[:, WINDOW:], mass, classes, inside, end_id)
+    found = fitted(both[:, :WINDOW], both[:, WINDOW:], mass, classes, inside, end_id)
+    for turn in range(ROUNDS):
+        found = learned(rows, found, turn)
+    return found
 
 
 def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFrame:

@@ -147,6 +147,15 @@ def test_language_model_scores(spark, labelled, monkeypatch):
     assert language_model.score_texts(docs.limit(0), held_out, model).count() == 0
 
 
+def test_language_model_learns_from_all_windows(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SAMPLE_WINDOWS", 50)  # too few to learn the order of the words from
+    cycle = [a + b for a in SYLLABLES[:6] for b in SYLLABLES[4:]]
+    docs = spark.createDataFrame([(i, " ".join(cycle[(i + n) % len(cycle)] for n in range(2000))) for i in range(200)], "doc_id long, text string").repartition(4)
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
+    found = language_model.score_texts(docs, F.col("doc_id") % 10 == 0, model).filter("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert found > -1.5
+
+
 def test_language_model_gradients():
     rng = np.random.default_rng(3)
     context = rng.integers(0, language_model.CLASSES + 1, (20, language_model.WINDOW))
