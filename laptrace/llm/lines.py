@@ -17,11 +17,11 @@ NEAR = 0.2  # estimates within this share of the threshold are counted exactly
 
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    """Every line of every row: row key, document id, position, hash of the trimmed line, words and site."""
+    """Every line of every row that is not blank: row key, document id, position, hash of the trimmed line and site."""
     split = F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("at", "line")
     rows = docs.select("doc_id", row_key().alias("row_key"), F.xxhash64(F.coalesce(site, F.lit(""))).alias("site"), split)
-    line = F.trim("line", F.lit(" \t\r"))
-    return rows.select("doc_id", "row_key", "at", "site", F.xxhash64(line).alias("hash"), (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"))
+    rows = rows.withColumn("line", F.trim("line", F.lit(" \t\r"))).filter(F.col("line") != "")
+    return rows.select("doc_id", "row_key", "at", "site", F.xxhash64("line").alias("hash"))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -36,16 +36,16 @@ def boilerplate_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return saved(found.filter(F.col("sites") >= min_sites), "boilerplate")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 5, min_words: int = 3, site: str = "source") -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 5, site: str = "source") -> DataFrame:
     """docs with boilerplate lines removed from text, and lines_removed.
 
-    A line of at least min_words words that stands on at least min_sites distinct
-    sites stays at its first place (smallest doc_id) and goes everywhere else, so
-    no content is lost. Lines compare without surrounding white space. Null sites
+    A line of any length that stands on at least min_sites distinct sites stays at
+    its first place (smallest doc_id) and goes everywhere else, so no content is
+    lost. Lines compare without surrounding white space; blank lines stay. Null sites
     count as one site. All rows stay, also those left with an empty text; a null
     text stays null; repeated rows are treated alike; other columns are kept.
     """
-    lines = saved(_lines(docs, site).filter(F.col("words") >= min_words), "lines")
+    lines = saved(_lines(docs, site), "lines")
     found = boilerplate_lines(lines, min_sites)
     gone = lines.join(found.select("hash", "first"), "hash").filter((F.col("first.row_key") != F.col("row_key")) | (F.col("first.at") != F.col("at")))
     key, drop, split = (free_name(docs, name) for name in ("row_key", "gone", "split"))

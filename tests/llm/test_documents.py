@@ -150,7 +150,7 @@ def test_boilerplate_leaves_one_copy(spark):
     out = lines.remove_boilerplate(docs.withColumn("row", F.lit(1)), min_sites=6)
     found = sorted((r.doc_id, r.text, r.lines_removed) for r in out.collect() if r.doc_id < 10)
     assert found[0] == found[1] == (0, rows[0][1], 0)
-    assert found[2] == (1, "own line number 1\nshared by two sites0\nok", 1)
+    assert found[2] == (1, "own line number 1\nshared by two sites0", 2)
     rest = {r.doc_id: (r.text, r.lines_removed) for r in out.collect()}
     assert rest[10] == (None, 0) and rest[11] == ("", 0) and rest[12] == ("", 1)
     assert "row_key" in out.columns and "row" in out.columns
@@ -158,6 +158,13 @@ def test_boilerplate_leaves_one_copy(spark):
     assert lines.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_short_boilerplate_goes_and_blank_lines_stay(spark):
+    # made-up pages
+    rows = [(i, f"Read more\n\npage {i}\n \n版权所有未经许可不得转载\nOK", f"s{i}", None) for i in range(5)]
+    found = {r.doc_id: (r.text, r.lines_removed) for r in lines.remove_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: (rows[0][1], 0)} | {i: (f"\npage {i}\n ", 3) for i in range(1, 5)}
+
+
 def test_boilerplate_near_the_threshold_is_counted_exactly(spark):
     rows = [(n * 1000 + i, f"a line on {n} sites", f"site{i}", None) for n in range(15, 45) for i in range(n)]
     found = lines.boilerplate_lines(lines._lines(spark.createDataFrame(rows, SCHEMA), "source"), 30).collect()
