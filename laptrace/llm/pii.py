@@ -70,18 +70,40 @@ def _confirmed(kind: str, match: Column) -> Column:
 
 
 def _matches(kind: str) -> Column:
-    """All matches of a kind in text, each with the length and the end of the text since the match before."""
+    """All matches of a kind in text, each with the text since the match before: its length, whether it only parts
+    the two, and how far its last context word is from its end and its first from its start. A last row without a
+    match tells of the text behind them."""
     pattern = PATTERNS[kind]
+    words = SCORES[kind][1]
     pairs = F.arrays_zip(F.split("text", pattern, -1).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("match"))
 
+    def far(side: Column, pattern: str) -> Column:
+        return F.nullif(F.length(F.regexp_extract(F.lower(side), pattern, 1)), F.lit(0))
+
     def describe(pair: Column, at: Column) -> Column:
+        gap = pair["gap"]
         return F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"), at.alias("at"), F.length(pair["gap"]).alias("gap"),
-            F.lower(F.right(pair["gap"], F.lit(CONTEXT))).alias("before"), pair["match"].alias("match"))
+            F.lit(KINDS.index(kind)).alias("kind"), at.alias("at"), F.length(gap).alias("gap"),
+            ((F.length(gap) <= CONTEXT) & ~gap.rlike(r"[\p{L}\p{N}]")).alias("parts"),
+            far(F.right(gap, F.lit(CONTEXT)), f"(?s)^.*((?:{words}).*)$").alias("last"),
+            far(F.left(gap, F.lit(CONTEXT)), f"(?s)^(.*?(?:{words}))").alias("first"), pair["match"].alias("match"))
+
+    return F.when(F.col("text").rlike(pattern), F.transform(pairs, describe))
+
 
-    # the last gap has no match behind it
-    found = F.filter(F.transform(pairs, describe), lambda m: m["match"].isNotNull())
-    return F.when(F.col("text").rlike(pattern), found)
+def _with_context(rows: DataFrame) -> DataFrame:
+    """Matches with near: whether a context word stands within CONTEXT characters before or behind.
+
+    Other matches of the kind, and what only parts them, do not count as distance:
+    all numbers of a list share the words before and behind it.
+    """
+    so_far = Window.partitionBy("row_key", "kind").orderBy("at")
+    behind = Window.partitionBy("row_key", "kind").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    length = F.when(F.col("parts"), 0).otherwise(F.col("gap"))
+    rows = rows.withColumn("place", F.sum(length).over(so_far))
+    before = F.max(F.col("place") - F.col("last")).over(so_far) >= F.col("place") - CONTEXT
+    after = F.min(F.col("place") - length + F.col("first")).over(behind) <= F.col("place") + CONTEXT
+    return rows.withColumn("near", F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))).filter("match is not null")
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -91,12 +113,12 @@ def find_spans(docs: DataFrame) -> DataFrame:
     rows = saved(rows, "pii-matches").repartition("row_key").dropDuplicates(["row_key", "kind", "at"])
     so_far = Window.partitionBy("row_key", "kind").orderBy("at")
     end = F.sum(F.col("gap") + F.length("match")).over(so_far)
-    rows = rows.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.length("match"))
+    rows = _with_context(rows.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.length("match")))
     confirmed, score = F.lit(False), F.lit(0.0)
     for number, kind in enumerate(KINDS):
-        own, (base, words) = F.col("kind") == number, SCORES[kind]
+        own, base = F.col("kind") == number, SCORES[kind][0]
         confirmed = F.when(own, _confirmed(kind, F.col("match"))).otherwise(confirmed)
-        score = F.when(own, F.lit(base) + F.when(F.col("before").rlike(words), RAISE).otherwise(0.0)).otherwise(score)
+        score = F.when(own, F.lit(base) + F.when(F.col("near"), RAISE).otherwise(0.0)).otherwise(score)
     rows = rows.filter(confirmed).withColumn("score", F.least(F.lit(1.0), F.round(score, 2)))
     return rows.filter((F.col("kind") < len(BASE)) | (F.col("score") >= MIN_SCORE)).select("row_key", "kind", "start", "end", "score")
 

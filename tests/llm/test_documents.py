@@ -247,3 +247,18 @@ def test_personal_data(spark):
     told = {r.doc_id: r.spans for r in rows}
     assert told[5] == "iban:0:27" and told[6] == "national_id:8:19" and told[7] == ""
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def spans_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.spans for r in sorted(pii.find_personal_data(docs).collect())]
+
+
+def test_context_stands_on_both_sides_and_around_lists(spark):
+    # invented numbers
+    many = ["%03d-05-1120" % i for i in range(100, 130)]
+    texts = ["SSNs: 078-05-1120, 219-09-9999", "078-05-1120 (SSN)", "SSNs: " + ", ".join(many), ", ".join(many) + " are SSNs", "ssn 078-05-1120 and also 219-09-9999",
+             "ssn 078-05-1120" + " far" * 12 + " 219-09-9999", "219-09-9999" + " far" * 12 + " ssn"]
+    found = spans_of(spark, texts)
+    assert found[:2] == ["national_id:6:17,national_id:19:30", "national_id:0:11"]
+    assert [f.count("national_id") for f in found[2:]] == [30, 30, 2, 1, 0]
