@@ -262,3 +262,9 @@ def test_context_stands_on_both_sides_and_around_lists(spark):
     found = spans_of(spark, texts)
     assert found[:2] == ["national_id:6:17,national_id:19:30", "national_id:0:11"]
     assert [f.count("national_id") for f in found[2:]] == [30, 30, 2, 1, 0]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # invented and published sample accounts
+    texts = ["BE68 5390 0754 7034 BIC GEBABEBB", "BE68 5390 0754 7034 AT61 1904 3002 3457 3201 BIC", "NO93 8601 1117 947 OK", "BE68539007547034", "BE68 5390 0754 7035"]
+    assert spans_of(spark, texts) == ["iban:0:19", "iban:0:19,iban:20:44", "iban:0:18", "iban:0:16", ""]
