@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.llm import benchmarks, language_model, lines, pii, quality, records, simhash, subwords, toxicity, vectors
+from laptrace.llm import benchmarks, language_model, lines, negatives, phrases, pii, quality, records, simhash, subwords, token_counts, toxicity, vectors
 from laptrace.llm.text import crc_remainder, read_table
 from laptrace.session import scratch_dir
 
@@ -81,3 +81,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a subword model and under word shares, learned from four fifths of them."""
     held_out = crc_remainder("doc_id", 5) == 1
     return language_model.score_texts(read_table(spark, folder, "documents"), held_out, tokenizer_file("piece_bpe_32k.model"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector. The labels of every seventh are moved on by one, so that labels and places disagree."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = negatives.labelled_vectors(read_table(spark, folder, "embeddings").withColumn("label", moved))
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of each language among phrases that occur 100 times or more."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it passes a context of 512 tokens."""
+    counted = token_counts.count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json").decode())
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
