@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laptrace.llm.subwords import SPACE, PieceModel
-from laptrace.llm.text import ASCII_LOWER, KnownIds, as_batch, blocks, distinct, flat, ragged, saved, span_hashes, word_bounds
+from laptrace.llm.text import ASCII_LOWER, KnownIds, as_batch, blocks, distinct, flat, ragged, received, saved, sent, span_hashes, word_bounds
 
 GROUP_BLOCKS = 12  # blocks of text whose words ask for counts together
 STRIDE = 8
@@ -384,10 +384,10 @@ def learned(rows: DataFrame, model: Model, turn: int) -> Model:
     The new weights are the mean of all tasks' weights, by their numbers of windows.
     The shares of all ROUNDS turns hold every window once.
     """
-    sent, rate = rows.sparkSession.sparkContext.broadcast(model), RATE * (1 - turn / ROUNDS)
+    shared, rate = sent(rows.sparkSession, model), RATE * (1 - turn / ROUNDS)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm, seen = sent.value, 0
+        lm, seen = received(shared), 0
         weights, adam = lm.weights, Adam(lm.weights)
         for batch in batches:
             for i in range(len(batch)):
@@ -472,7 +472,7 @@ def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFr
     pieces = context.broadcast(piece_model)
     table = split_words(docs, held_out, pieces)
     rows, asked = table.filter("doc_ids is not null"), table.filter("doc_ids is null").select("group", "hashes", "lengths")
-    model = context.broadcast(fit(rows, pieces, PieceModel(piece_model).end_id))
+    model = sent(docs.sparkSession, fit(rows, pieces, PieceModel(piece_model).end_id))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -496,7 +496,7 @@ def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFr
     dealt = dealt.union(rows.select("group", F.lit(1), F.lit(None).cast(found.schema["counts"].dataType), *rows.columns[1:]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm, group = model.value, None
+        lm, group = received(model), None
         for batch in batches:
             for i, (name, role) in enumerate(zip(batch.column("group").to_pylist(), batch.column("role").to_pylist())):
                 if name != group:

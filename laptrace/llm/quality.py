@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laptrace.llm.text import as_batch, blocks, flat, saved
+from laptrace.llm.text import as_batch, blocks, chosen_labels, flat, received, saved, sent
 
 FILTERS = 16
 WIDTH = 4  # bytes that a filter sees
@@ -130,7 +130,9 @@ def learn(docs: DataFrame, labels: DataFrame, held_out: Column) -> Network:
     repeated ones the lower label counts. Without labels every score is 0.5.
     """
     known = labels.filter(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").cast("long").alias("label"))
-    labelled = docs.filter(~held_out).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    kinds = {r["label"]: r["count"] for r in known.filter(~held_out).groupBy("label").count().collect()}
+    few = chosen_labels(known, "label", dict.fromkeys((0, 1), SAMPLE_ROWS), held_out)
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(few), "doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -141,10 +143,11 @@ def learn(docs: DataFrame, labels: DataFrame, held_out: Column) -> Network:
             yield as_batch(label=batch.column("label"), used=count, bytes=pa.array([row.tobytes() for row in own], pa.binary()))
 
     rows = saved(labelled.select("label", "text").mapInArrow(cut, "label long, used long, bytes binary"), "quality-chunks")
-    kinds = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    found = {k: rows.filter(F.col("label") == k).limit(SAMPLE_ROWS).toArrow() for k in kinds}
+    kinds = {k: n for k, n in kinds.items() if len(found[k])}
     if not kinds:
         return Network(np.zeros((WIDTH, 256, FILTERS), np.float32), np.zeros(FILTERS, np.float32), np.zeros(2 * FILTERS + 3, np.float32))
-    found = [rows.filter(F.col("label") == k).limit(SAMPLE_ROWS).toArrow() for k in kinds]
+    found = [found[k] for k in kinds]
     # each kind weighs as much as it does among all labelled rows
     share = [n / sum(kinds.values()) * sum(len(t) for t in found) / len(t) for n, t in zip(kinds.values(), found)]
     weight = np.repeat(share, [len(t) for t in found])
@@ -159,10 +162,10 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
     Null and empty texts are scored as one empty chunk. Repeated rows get equal
     scores; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(net)
+    shared = sent(docs.sparkSession, net)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
+        scorer = Scorer(received(shared))
         for batch in blocks(batches, limit=1 << 20):
             yield as_batch(doc_id=batch.column("doc_id"), score=scorer.score(batch.column("text")))
 

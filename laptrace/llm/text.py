@@ -7,11 +7,12 @@ functions here work on that buffer, so a task makes no Python object per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,25 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package; received() gives it back in a task.
+
+    A plain broadcast would name its class only, and executors have no copy of the package.
+    """
+    return spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def received(value: Broadcast) -> object:
+    return cloudpickle.loads(value.value)
+
+
+def chosen_labels(labels: DataFrame, label: str, kinds: dict[int, int], held_out: Column) -> DataFrame:
+    """doc_id and label of a spread of at most kinds[k] rows of each kind k that are not held out."""
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    parts = [labels.filter(~held_out & (F.col(label) == k)).orderBy(*order).limit(most) for k, most in kinds.items()]
+    return reduce(DataFrame.union, parts)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laptrace.llm.text import PUNCTUATION, as_batch, blocks, flat, lowered, saved, span_hashes, word_bounds
+from laptrace.llm.text import PUNCTUATION, as_batch, blocks, chosen_labels, flat, lowered, received, saved, sent, span_hashes, word_bounds
 
 PRIOR_WORDS = 500.0  # weight of the corpus' word shares in the prior
 FLOOR = 0.5  # prior count of every word besides
@@ -26,7 +26,7 @@ SURE = 3.0  # standard errors that a word's log-odds must be from zero
 DRIFT = 0.2  # what a word without a log-odds takes from a segment
 LEXICON_WORDS = 1 << 17  # size of the model: the surest words
 STEMS = (7, 6, 5, 4)  # beginnings, in bytes, that stand for words without a log-odds of their own
-CURVE_ROWS = 20_000  # labelled rows that fit the final curve
+LABELLED_ROWS = 100_000  # labelled documents of each kind that the model learns from
 
 
 @dataclass
@@ -163,13 +163,13 @@ def evidence(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, list[list[t
 
 
 def fit_curve(lexicon: Lexicon, labelled: DataFrame) -> None:
-    """Fit the probability of toxic by a document's evidence on a bounded sample of labelled rows."""
+    """Fit the probability of toxic by a document's evidence."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             yield as_batch(toxic=batch.column("toxic"), x=evidence(batch.column("text"), lexicon)[0])
 
-    rows = labelled.mapInArrow(scan, "toxic long, x double").limit(CURVE_ROWS).toArrow()
+    rows = labelled.mapInArrow(scan, "toxic long, x double").toArrow()
     y, x = rows.column("toxic").to_numpy(), np.log1p(rows.column("x").to_numpy())
     if not len(y):
         return
@@ -183,13 +183,14 @@ def fit_curve(lexicon: Lexicon, labelled: DataFrame) -> None:
 
 
 def learn(docs: DataFrame, labels: DataFrame, held_out: Column) -> Lexicon:
-    """Fit the model on the labelled rows of docs where held_out is false.
+    """Fit the model on at most LABELLED_ROWS toxic and as many clean rows of docs where held_out is false.
 
     labels has doc_id and toxic (0 or 1); rows with a null are ignored, of repeated
     ones a toxic label counts. Without labels of both kinds no word is scored.
     """
     known = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    labelled = docs.filter(~held_out).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id")
+    few = chosen_labels(known, "toxic", dict.fromkeys((0, 1), LABELLED_ROWS), held_out)
+    labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(few), "doc_id")
     labelled = saved(labelled.select("toxic", "text"), "labelled-texts")
     lexicon = fit_lexicon(word_counts(labelled))
     fit_curve(lexicon, labelled)
@@ -207,12 +208,13 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Null and empty texts get the score of a text without evidence. Repeated rows
     get equal scores; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = sent(docs.sparkSession, lexicon)
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = received(shared)
         for batch in blocks(batches):
-            score, found = probability(batch.column("text"), shared.value)
+            score, found = probability(batch.column("text"), lexicon)
             passages = pa.array([[{"start": a, "end": b} for a, b in row] for row in found], ranges)
             yield as_batch(doc_id=batch.column("doc_id"), score=score, passages=passages)
 
@@ -223,11 +225,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def remove_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7) -> DataFrame:
     """docs without the rows whose text scores threshold or more, with all their columns; null texts stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = sent(docs.sparkSession, lexicon)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = received(shared)
         for batch in blocks(batches):
-            score, _ = probability(batch.column("text"), shared.value)
+            score, _ = probability(batch.column("text"), lexicon)
             yield batch.filter(pa.array(score < threshold))
 
     return docs.mapInArrow(keep, docs.schema)
