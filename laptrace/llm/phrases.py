@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from laptrace.llm.text import ASCII_LOWER, SPACES, as_batch, blocks, distinct, flat, free_name, mixed, saved, span_hashes, word_bounds
 
 LONGEST = 5
-SHARD_BYTES = 16 << 20  # text of which a task builds one automaton
+SHARD_BYTES = 6 << 20  # text of which a task builds one automaton
 RANGE_BYTES = 64 << 20  # text for each range of first words
 UNITE_NODES = 1 << 21  # nodes that a range gathers before it unites them
 MIN_BITS, MAX_BITS = 1 << 22, 1 << 30  # size of the set of frequent pairs, broadcast as at most 128 MB
@@ -34,7 +34,7 @@ class Shard:
     """The words of some texts: distinct ones, their codes in order, and which follow their predecessor."""
 
     def __init__(self, batches: list[pa.RecordBatch], text: str):
-        hashes, words, follows, langs = [], [], [], []
+        hashes, words, follows, langs, sizes = [], [], [], [], []
         for batch in batches:
             data, bounds = flat(batch.column(text))
             data = ASCII_LOWER[data]
@@ -48,13 +48,15 @@ class Shard:
             joined[first[:-1][np.diff(first) > 0]] = False
             hashes.append(own)
             follows.append(joined)
-            langs.append(np.repeat(np.array([x.encode() for x in batch.column("lang").to_pylist()], object), np.diff(first)))
+            langs += batch.column("lang").to_pylist()
+            sizes.append(np.diff(first))
         self.hashes, self.follows = np.concatenate(hashes), np.concatenate(follows)
         found = pd.concat(words)
         found = found[~found.index.duplicated()].sort_index()
         self.words = found.to_numpy()
         self.codes = np.searchsorted(found.index.to_numpy(), self.hashes)
-        self.lang, self.langs = pd.factorize(np.concatenate(langs))
+        lang, names = pd.factorize(np.array(langs, object))
+        self.lang, self.langs = np.repeat(lang, np.concatenate(sizes)), np.array([x.encode() for x in names], object)
 
     def pairs(self) -> np.ndarray:
         """A hash of every word's language, predecessor and itself; 0 where it follows none."""
@@ -190,17 +192,46 @@ def nodes(parent: np.ndarray, word: np.ndarray, weight: np.ndarray | None, words
 
 # ---------------------------------------------------------------- on Spark
 
-def frequent_pairs(rows: DataFrame, text: str, least: int, bits: int) -> np.ndarray:
+def frequent_pairs(rows: DataFrame, text: str, least: int, bits: int, ranges: int) -> np.ndarray:
     """Bits by pair hash, set for every pair of words that occurs least times or more (and by chance for some others)."""
+    span = -(-bits * 64 // ranges)  # places are finer than the bits, so that few rare pairs are counted together
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, text):
             pairs = shard.pairs()
-            # places are finer than the bits, so that few rare pairs are counted together
             place, times = np.unique(pairs[pairs > 0] % np.uint64(bits * 64), return_counts=True)
-            yield as_batch(place=place.astype(np.int64), times=times)
+            times = np.minimum(times, least).astype(np.int32)  # a pair that is frequent in one shard is so in all
+            part, cut = np.unique(place // np.uint64(span), return_index=True)
+            for own, a, b in zip(part.tolist(), cut.tolist(), [*cut[1:].tolist(), len(place)]):
+                offset = (place[a:b] - np.uint64(own * span)).astype(np.uint32)
+                yield as_batch(part=np.array([own], np.int64), places=pa.array([offset.tobytes()], pa.binary()), times=pa.array([times[a:b].tobytes()], pa.binary()))
 
-    often = rows.mapInArrow(count, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).filter(F.col("times") >= least)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, places, times, size = None, [], [], 0
+
+        def summed() -> tuple[np.ndarray, np.ndarray]:
+            place, at = np.unique(np.concatenate(places), return_inverse=True)
+            return place, np.minimum(np.bincount(at, np.concatenate(times), len(place)), least).astype(np.int32)
+
+        def told() -> Iterator[pa.RecordBatch]:
+            if places:
+                place, total = summed()
+                yield as_batch(place=place[total >= least].astype(np.int64) + part * span)
+
+        for row in (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist()):
+            if row["part"] != part:
+                yield from told()
+                part, places, times, size = row["part"], [], [], 0
+            places.append(np.frombuffer(row["places"], np.uint32))
+            times.append(np.frombuffer(row["times"], np.int32))
+            size += len(places[-1])
+            if size > UNITE_NODES:
+                places, times = [[x] for x in summed()]
+                size = 0
+        yield from told()
+
+    dealt = rows.mapInArrow(count, "part long, places binary, times binary").repartition(ranges, "part").sortWithinPartitions("part")
+    often = dealt.mapInArrow(add, "place long")
     bit = F.col("place") % bits + 1  # Spark counts bits from 1
     slices = often.groupBy(F.bitmap_bucket_number(bit).alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     out = np.zeros(bits // 8, np.uint8)
@@ -220,7 +251,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
     bits = min(MAX_BITS, max(MIN_BITS, 1 << (size // 8).bit_length()))
     ranges = max(32, size // RANGE_BYTES)
-    often = docs.sparkSession.sparkContext.broadcast(frequent_pairs(rows, text, least, bits))
+    often = docs.sparkSession.sparkContext.broadcast(frequent_pairs(rows, text, least, bits, ranges))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, text):
