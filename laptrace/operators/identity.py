@@ -20,7 +20,8 @@ def _distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.dropDuplicates(["run_id", "observed_ms"])
 
 
-def _snapshot_error() -> F.Column:
+def snapshot_error() -> F.Column:
+    """Why a cached user list names no active user; null where it does."""
     active = F.col("active_user_id")
     known = F.exists("users", lambda u: u["id"] == active)
     return (F.when(F.col("users").isNull(), F.lit("unreadable"))
@@ -28,9 +29,15 @@ def _snapshot_error() -> F.Column:
             .when(~known, F.lit("unknown_active_user")))
 
 
+def active_name() -> F.Column:
+    """Display name of the active user of a cached list; null where the list does not have them."""
+    active = F.col("active_user_id")
+    return F.get(F.filter("users", lambda u: u["id"] == active), F.lit(0))["display_name"]
+
+
 def resolve_active_user(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot and listed user, the active one marked, bad snapshots flagged."""
-    snaps = _distinct_snapshots(snapshots).withColumn("error", _snapshot_error())
+    snaps = _distinct_snapshots(snapshots).withColumn("error", snapshot_error())
     rows = snaps.select("run_id", "observed_ms", "active_user_id", "error", F.explode_outer("users").alias("u"))
     return rows.select(
         "run_id", "observed_ms",
@@ -49,16 +56,14 @@ def active_user_changes(snapshots: DataFrame) -> DataFrame:
     """
     snaps = (_distinct_snapshots(snapshots)
              .where(F.col("users").isNotNull())
-             .withColumn("error", _snapshot_error()))
+             .withColumn("error", snapshot_error()))
     w = Window.partitionBy("run_id").orderBy("observed_ms")
     prev = F.lag("active_user_id").over(w)
     first = F.row_number().over(w) == 1
     changed = first | ~F.col("active_user_id").eqNullSafe(prev)
-    active = F.col("active_user_id")
-    name = F.filter("users", lambda u: u["id"] == active)[0]["display_name"]
     return (snaps.withColumn("_changed", changed)
             .where(F.col("_changed") & F.col("error").isNull())
-            .select("run_id", "observed_ms", active.alias("usuario_id"), name.alias("username")))
+            .select("run_id", "observed_ms", F.col("active_user_id").alias("usuario_id"), active_name().alias("username")))
 
 
 def attach_identity(captures: DataFrame, changes: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:

@@ -15,7 +15,7 @@ how large one run grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.functions.columns import le_int32
@@ -24,7 +24,8 @@ from laptrace.functions.layouts import PAGE_SIZES
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
-def _length_ok():
+def length_ok() -> Column:
+    """Whether a capture's page has its kind's exact length."""
     return F.coalesce(*[
         F.when(F.col("kind") == k, F.octet_length("page") == n) for k, n in PAGE_SIZES.items()
     ], F.lit(False))
@@ -39,14 +40,14 @@ def accepted_captures(captures: DataFrame, distinct: bool = True) -> DataFrame:
     de-duplication for callers that already removed repeats.
     """
     extra = [c for c in captures.columns if c.startswith("_")]
-    rows = (captures.where(_length_ok())
+    rows = (captures.where(length_ok())
             .select("run_id", "seq", "capture_ms", "kind", le_int32("page", 0).alias("packet_id"), *extra))
     return rows.dropDuplicates(["run_id", "seq"]) if distinct else rows
 
 
 def accepted_pages(captures: DataFrame) -> DataFrame:
     """(run_id, seq, page) of distinct captures with a page of the right length."""
-    return captures.where(_length_ok()).select("run_id", "seq", "page").dropDuplicates(["run_id", "seq"])
+    return captures.where(length_ok()).select("run_id", "seq", "page").dropDuplicates(["run_id", "seq"])
 
 
 def assign_sessions(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:

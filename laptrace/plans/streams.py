@@ -20,7 +20,7 @@ from laptrace.session import scratch_dir
 from laptrace.sources import topic_store
 from laptrace.sources.tables import read_table, stream_table
 from laptrace.streaming import ingest
-from laptrace.streaming.publish import read_published, start_publish_stream
+from laptrace.streaming.publish import start_publish_stream, stop_runs, stop_stream
 from laptrace.streaming.sessions import sessionize_stream
 
 
@@ -102,10 +102,15 @@ def stream_dedup_silver(spark: SparkSession, root: str, output: str | None = Non
 def stream_publish(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Continuous capture-to-topic flow that follows user switches without a restart."""
     base = output or scratch_dir(spark, "stream-publish")
-    caps = stream_table(spark, root, "page_captures", file_glob="page_captures*.parquet")
-    q = start_publish_stream(caps, lambda: read_table(spark, root, "user_snapshots"), _registry(spark, root),
-                             os.path.join(base, "topics"), os.path.join(base, "carry"),
-                             os.path.join(base, "checkpoint"))
-    q.awaitTermination()
-    return read_published(spark, os.path.join(base, "topics")).select(
-        "run_id", "seq", "topic", "session_no", "key", "value")
+    store, stops = os.path.join(base, "topics"), os.path.join(base, "stops")
+
+    def publish() -> None:
+        caps = stream_table(spark, root, "page_captures", file_glob="page_captures*.parquet")
+        users = stream_table(spark, root, "user_snapshots", file_glob="user_snapshots*.parquet")
+        start_publish_stream(caps, users, stop_stream(spark, stops), _registry(spark, root), store,
+                             os.path.join(base, "checkpoint")).awaitTermination()
+
+    publish()
+    stop_runs(read_table(spark, root, "page_captures"), stops)
+    publish()
+    return topic_store.read_store(spark, store).select("run_id", "seq", "topic", "session_no", "key", "value")

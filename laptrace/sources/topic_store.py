@@ -36,20 +36,17 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
      .save())
 
 
-def publish_store(messages: DataFrame, store: str, partitions: int = 6, mode: str = "append",
-                  by_topic: bool = True) -> None:
-    """Write messages to a Parquet topic store with a key-hash partition.
-
-    ``by_topic`` lays out one folder per topic; otherwise the topic is a column.
-    """
+def store_rows(messages: DataFrame, partitions: int = 6) -> DataFrame:
+    """Messages with all columns of a topic store, each in a partition chosen by its key."""
     cols = {f.name: F.col(f.name) if f.name in messages.columns else F.lit(None).cast(f.dataType)
             for f in STORE_SCHEMA.fields}
     cols["partition"] = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    out = messages.select(*[c.alias(n) for n, c in cols.items()])
-    writer = out.write.mode(mode)
-    if by_topic:
-        writer = writer.partitionBy("topic")
-    writer.parquet(store)
+    return messages.select(*[c.alias(n) for n, c in cols.items()])
+
+
+def publish_store(messages: DataFrame, store: str) -> None:
+    """Append messages to a Parquet topic store, one folder per topic."""
+    store_rows(messages).write.mode("append").partitionBy("topic").parquet(store)
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:

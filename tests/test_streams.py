@@ -6,10 +6,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from laptrace.operators import sessions
 from laptrace.plans import topics
+from laptrace.sources import topic_store
 from laptrace.sources.tables import read_table, stream_table
 from laptrace.streaming import ingest
 from laptrace.streaming.sessions import sessionize_stream
@@ -93,25 +95,39 @@ def test_stream_topic_metrics_match_batch(spark, sf001):
     assert got == {t: v + (po.get(t),) for t, v in tm.items()}
 
 
-def test_stream_publish_equals_batch_across_batches(spark, sf001):
+@pytest.mark.parametrize("order", [["seq"], ["page"]], ids=["in order", "shuffled"])
+def test_stream_publish_equals_batch(spark, sf001, order):
+    """Captures and user caches in several files, also in no order and twice, with a restart between: as the batch job."""
     from laptrace.plans import capture
-    from laptrace.streaming.publish import read_published, start_publish_stream
+    from laptrace.streaming.publish import start_publish_stream, stop_runs, stop_stream
+
+    source, base = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-publish-")
+    for table, by in (("page_captures", order), ("user_snapshots", ["observed_ms"] if order == ["seq"] else ["users"])):
+        _, files = _split_table(spark, sf001, table, 3, order=by)
+        for i, f in enumerate([*files, files[0]]):
+            shutil.copy(f, os.path.join(source, f"{table}-{i}.parquet"))
+
+    def publish(stop):
+        if stop:
+            stop_runs(read_table(spark, sf001, "page_captures"), os.path.join(base, "stops"))
+        streams = [stream_table(spark, source, t, 1, f"{t}*.parquet") for t in ("page_captures", "user_snapshots")]
+        start_publish_stream(*streams, stop_stream(spark, os.path.join(base, "stops")), topics._registry(spark, sf001), os.path.join(base, "topics"),
+                             os.path.join(base, "ckpt"), wait_ms=10**9, disorder_ms=0 if order == ["seq"] else 10**9).awaitTermination()
+        return topic_store.read_store(spark, os.path.join(base, "topics"))
+
+    columns = "run_id", "seq", "topic", "session_no", "key", "value"
+    early = publish(False).count()
+    got = publish(True).select(*columns).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, capture.capture_to_topics(spark, sf001).select(*columns).collect()))
+    assert (early > 0) == (order == ["seq"])
 
-    staged, files = _split_table(spark, sf001, "page_captures", 3, order=["seq"])
-    source = os.path.join(staged, "source")
-    os.makedirs(source)
-    for i, f in enumerate(files):
-        shutil.copy(f, os.path.join(source, f"page_captures-{i}.parquet"))
-    base = tempfile.mkdtemp(prefix="stream-publish-")
-    caps = stream_table(spark, source, "page_captures", max_files_per_trigger=1)
-    q = start_publish_stream(caps, lambda: read_table(spark, sf001, "user_snapshots"), topics._registry(spark, sf001),
-                             os.path.join(base, "topics"), os.path.join(base, "carry"), os.path.join(base, "ckpt"))
-    q.awaitTermination()
-    got = {(r.run_id, r.seq): (r.topic, r.session_no, r.key, bytes(r.value))
-           for r in read_published(spark, os.path.join(base, "topics")).collect()}
-    want = {(r.run_id, r.seq): (r.topic, r.session_no, r.key, bytes(r.value))
-            for r in capture.capture_to_topics(spark, sf001).collect()}
-    assert got == want
+
+def test_missing_captures_are_taken_once():
+    from laptrace.streaming.publish import take_missing
+
+    missing = [2, 5, 9, 10]
+    assert [take_missing(missing, s) for s in (1, 3, 3, 9, 5, 2, 4, 4)] == [False, True, False, True, False, True, True, False]
+    assert missing == []
 
 
 def test_stream_windows_across_batches(spark, sf001):
@@ -170,24 +186,6 @@ def test_a_file_delivered_twice_adds_nothing(spark, sf001):
     assert got == sorted((r.run_id, r.seq, r.session_no, False) for r in batch)
 
 
-def test_stream_publish_keeps_late_captures(spark, sf001):
-    """Captures split over files in no order: every one is published once, late ones too."""
-    from laptrace.plans import capture
-    from laptrace.streaming.publish import read_published, start_publish_stream
-
-    staged, files = _split_table(spark, sf001, "page_captures", 3)
-    source = os.path.join(staged, "source")
-    os.makedirs(source)
-    for i, f in enumerate([*files, files[0]]):
-        shutil.copy(f, os.path.join(source, f"page_captures-{i}.parquet"))
-    base = tempfile.mkdtemp(prefix="stream-late-")
-    caps = stream_table(spark, source, "page_captures", max_files_per_trigger=1)
-    start_publish_stream(caps, lambda: read_table(spark, sf001, "user_snapshots"), topics._registry(spark, sf001),
-                         os.path.join(base, "topics"), os.path.join(base, "carry"), os.path.join(base, "ckpt")).awaitTermination()
-    got = sorted((r.run_id, r.seq) for r in read_published(spark, os.path.join(base, "topics")).collect())
-    assert got == sorted((r.run_id, r.seq) for r in capture.capture_to_topics(spark, sf001).select("run_id", "seq").collect())
-
-
 def test_stream_bronze_lands_every_topic(spark, sf001):
     source, base = tempfile.mkdtemp(prefix="stream-topics-"), tempfile.mkdtemp(prefix="stream-landed-")
     rows = read_table(spark, sf001, "topic_messages").where("topic = 'acc.static.v1'")
