@@ -4,7 +4,7 @@ Wire format: byte 0x00, the schema id as 4 big-endian bytes, then the Avro
 body. Header checks and framing are JVM expressions. The registry is a small
 configuration table: it is read once, its size checked, and applied as literal
 maps inside expressions, so no join or broadcast of it is needed. Avro bodies
-are decoded and encoded in ``mapInArrow`` tasks by ``laptrace.functions.avro``.
+are decoded in ``mapInArrow`` tasks, field by field over a whole batch.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laptrace.functions import avro
+from laptrace.functions import avro, avro_columns
 from laptrace.functions.columns import be_uint32, be_uint32_bytes
 from laptrace.functions.layouts import avro_type, kept_fields, payload_arrow_struct, payload_struct_ddl
 from laptrace.operators.common import Split
@@ -172,62 +173,86 @@ def _fits_layout(schema, kind: str | None) -> bool:
     return False
 
 
-def _decoder(schemas: dict[int, str]):
-    structs = {k: payload_arrow_struct(k) for k in PAYLOAD_KINDS}
+class _Schema:
+    """What the decoder knows about one writer schema."""
+
+    def __init__(self, text: str):
+        self.parsed = avro.parse(text)
+        fields = {f["name"]: f["type"] for f in self.parsed.get("fields", [])} if isinstance(self.parsed, dict) else {}
+        self.kind = _kind_of(self.parsed)
+        self.has_session = "session_id" in fields
+        self.fits = _fits_layout(self.parsed, self.kind)
+        expected = dict.fromkeys(ENVELOPE_STRINGS, "string") | dict.fromkeys(ENVELOPE_TIMES, "long")
+        self.in_columns = self.fits and avro_columns.reads(self.parsed) and all(fields.get(f, t) == t for f, t in expected.items())
+        self.reader = None if self.in_columns else avro.compile_reader(self.parsed)
+
+
+def _read_columns(schema: _Schema, bodies: pa.Array) -> dict[str, pa.Array]:
+    """Decoded columns of bodies under a schema whose payload is a known page kind."""
+    cursor = avro_columns.Bodies(bodies)
+    rows = np.arange(len(bodies))
+    found = {f["name"]: cursor.read(f["type"], rows) for f in schema.parsed["fields"]}
+    good = cursor.whole()
+    payload, kept = found["payload"], payload_arrow_struct(schema.kind)
+    fields = {f.name: payload.field(i) for i, f in enumerate(payload.type)}
+    columns = [fields.get(f.name, pa.nulls(len(rows), f.type)).cast(f.type) for f in kept]
+    out = {f: found.get(f, pa.array([""] * len(rows))) for f in ENVELOPE_STRINGS}
+    out |= {f: found.get(f, pa.array(np.zeros(len(rows), np.int64))) for f in ENVELOPE_TIMES}
+    out[f"p_{schema.kind}"] = pa.StructArray.from_arrays(columns, fields=list(kept))
+    out |= {"kind": pa.repeat(schema.kind, len(rows)), "has_session": pa.repeat(schema.has_session, len(rows))}
+    if not good.all():
+        places = pa.array(rows, mask=~good)
+        out = {name: column.take(places) for name, column in out.items()}
+        out["reason"] = pa.array(["corrupt"] * len(rows), mask=good)
+    return out
+
+
+def _read_rows(schema: _Schema, bodies: pa.Array) -> dict[str, pa.Array]:
+    """Decoded columns of bodies under any other schema, with the payload as JSON text unless it is a known page kind."""
+    rows = []
+    for body in bodies.to_pylist():
+        try:
+            value = avro.decode(schema.reader, body)
+        except (avro.AvroError, ValueError, IndexError):
+            rows.append({"reason": "corrupt"})
+            continue
+        rec = value if isinstance(value, dict) else {}
+        row = {f: v if isinstance(v := rec.get(f, ""), str) else str(v) for f in ENVELOPE_STRINGS}
+        row |= {f: v if isinstance(v := rec.get(f, 0), int) else 0 for f in ENVELOPE_TIMES}
+        payload = rec.get("payload", {})
+        if schema.fits and isinstance(payload, dict):
+            row[f"p_{schema.kind}"] = payload
+        else:
+            row["payload_text"] = json.dumps(payload if isinstance(payload, dict) else {}, ensure_ascii=False,
+                                             separators=(",", ":"), allow_nan=True, check_circular=False)
+        rows.append(row | {"kind": schema.kind, "has_session": schema.has_session})
+    return {name: pa.array([row.get(name) for row in rows], kind) for name, kind in _decoded_types().items()}
+
+
+def _decoded_types() -> dict[str, pa.DataType]:
+    return ({"reason": pa.string(), "kind": pa.string(), "has_session": pa.bool_(), "event_id": pa.string(), "event_time": pa.int64(),
+             "ingestion_time": pa.int64(), "session_id": pa.string(), "usuario_id": pa.string(), "username": pa.string(),
+             "source": pa.string(), "payload_text": pa.string()} | {f"p_{k}": payload_arrow_struct(k) for k in PAYLOAD_KINDS})
+
 
+def _decoder(schemas: dict[int, str]):
+    """Decode batches of bodies, the messages of each writer schema together."""
     def run(batches):
-        compiled: dict[int, tuple] = {}
+        known: dict[int, _Schema] = {}
+        types = _decoded_types()
         for batch in batches:
-            sids = batch.column("schema_id").to_pylist()
-            bodies = batch.column("body").to_pylist()
-            n = len(sids)
-            cols = {k: [None] * n for k in ("reason", "kind", "has_session", "event_id", "event_time",
-                                            "ingestion_time", "session_id", "usuario_id", "username",
-                                            "source", "payload_text")}
-            typed = {k: [None] * n for k in PAYLOAD_KINDS}
-            for i in range(n):
-                sid = sids[i]
-                text = schemas.get(sid)
-                if text is None:
-                    cols["reason"][i] = "unknown_schema"
-                    continue
-                if sid not in compiled:
-                    parsed = avro.parse(text)
-                    names = {f["name"] for f in parsed.get("fields", [])} if isinstance(parsed, dict) else set()
-                    kind = _kind_of(parsed)
-                    compiled[sid] = (avro.compile_reader(parsed), kind, "session_id" in names,
-                                     _fits_layout(parsed, kind))
-                reader, kind, has_session, fits = compiled[sid]
-                try:
-                    value = avro.decode(reader, bodies[i] or b"")
-                except (avro.AvroError, ValueError, IndexError):
-                    cols["reason"][i] = "corrupt"
-                    continue
-                rec = value if isinstance(value, dict) else {}
-                cols["kind"][i] = kind
-                cols["has_session"][i] = has_session
-                for f in ENVELOPE_STRINGS:
-                    v = rec.get(f, "")
-                    cols[f][i] = v if isinstance(v, str) else str(v)
-                for f in ENVELOPE_TIMES:
-                    v = rec.get(f, 0)
-                    cols[f][i] = v if isinstance(v, int) else 0
-                payload = rec.get("payload", {})
-                if fits and isinstance(payload, dict):
-                    typed[kind][i] = payload
+            ids = batch.column("schema_id").to_numpy()
+            for sid in np.unique(ids).tolist():
+                own = batch.take(pa.array(np.flatnonzero(ids == sid)))
+                if sid not in schemas:
+                    found = {"reason": pa.repeat("unknown_schema", len(own))}
                 else:
-                    cols["payload_text"][i] = json.dumps(payload if isinstance(payload, dict) else {},
-                                                         ensure_ascii=False, separators=(",", ":"),
-                                                         allow_nan=True, check_circular=False)
-            arrays = [batch.column(c) for c in ("topic", "partition", "offset", "timestamp", "schema_id", "value_len")]
-            arrays += [pa.array(cols["reason"], pa.string()), pa.array(cols["kind"], pa.string()),
-                       pa.array(cols["has_session"], pa.bool_()), pa.array(cols["event_id"], pa.string()),
-                       pa.array(cols["event_time"], pa.int64()), pa.array(cols["ingestion_time"], pa.int64())]
-            for f in ("session_id", "usuario_id", "username", "source", "payload_text"):
-                arrays.append(pa.array(cols[f], pa.string()))
-            arrays += [pa.array(typed[k], structs[k]) for k in PAYLOAD_KINDS]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*_DECODED_COLS[:-1], "payload_text",
-                                                            *[f"p_{k}" for k in PAYLOAD_KINDS]])
+                    if sid not in known:
+                        known[sid] = _Schema(schemas[sid])
+                    read = _read_columns if known[sid].in_columns else _read_rows
+                    found = read(known[sid], own.column("body"))
+                columns = [found[n].cast(t) if n in found else pa.nulls(len(own), t) for n, t in types.items()]
+                yield pa.RecordBatch.from_arrays(own.columns[:6] + columns, names=[*own.schema.names[:6], *types])
     return run
 
 
