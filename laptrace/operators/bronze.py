@@ -9,13 +9,18 @@ message's epoch-aligned window start.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laptrace.functions.columns import window_start_ms
-from laptrace.operators.messages import topic_table_path
+from laptrace.operators.messages import Registry, decode_messages, table_of_topic, topic_table_path
+from laptrace.sources import paths
 
 DEFAULT_WINDOW_SECONDS = 300
 PARTITION_COLUMNS = ["usuario_id", "session_id", "year", "month", "day", "hour"]
@@ -106,34 +111,56 @@ def land_bronze(rows: DataFrame, base: str, lineage: bool = True, max_records_pe
     return sorted(tables)
 
 
-def land_topics(messages_df: DataFrame, decode, base: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-                lineage: bool = True) -> list[str]:
-    """Decode and land each topic of ``messages_df`` in its bronze table.
-
-    A topic's table is a function of the topic alone, so each topic is
-    filtered at the scan (a pushed-down predicate), decoded by ``decode`` and
-    written on its own (the topic jobs run concurrently): every message is
-    decoded once and nothing is staged.
-    Only topics present in the input are written; a topic whose messages all
-    fail to decode leaves an empty table folder.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from laptrace.operators.messages import table_of_topic
+REJECTED = "rejected"  # beside the tables: what each landing rejected, by topic and reason
+SKIPPED = "skipped_files"  # and which share of the saved window files a backfill could not use
 
-    topics = sorted(r.topic for r in messages_df.select("topic").distinct().collect() if r.topic is not None)
 
-    def land(topic: str) -> str:
-        rows = bronze_rows(decode(messages_df.where(F.col("topic") == topic)), window_seconds)
-        table = table_of_topic(topic)
-        write_bronze_table(rows, os.path.join(base, table), lineage)
-        return table
+def land_topics(messages_df: DataFrame, registry: Registry, base: str, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                lineage: bool = True) -> list[str]:
+    """Decode the messages and append them to their bronze tables; returns the tables written.
 
-    if not topics:
+    Every table's topics are filtered at the scan (a pushed-down predicate),
+    decoded and written in one job, and the jobs run concurrently: each message
+    is decoded once and nothing is staged. Rejects are counted by reason in the
+    same pass and appended to ``base/rejected``. A table without a decodable
+    message is not made.
+    """
+    spark = messages_df.sparkSession
+    tables = defaultdict(list)
+    for row in messages_df.select("topic").distinct().where(F.col("topic").isNotNull()).collect():
+        tables[table_of_topic(row.topic)].append(row.topic)
+
+    def land(table: str) -> tuple[int, list[tuple]]:
+        path, seen = os.path.join(base, table), {t: (Observation(), Observation()) for t in tables[table]}
+        before = paths.exists(spark, path)
+        decoded = [decode_messages(messages_df.where(F.col("topic") == t), registry, seen[t]).accepted for t in seen]
+        write_bronze_table(bronze_rows(reduce(DataFrame.unionByName, decoded), window_seconds), path, lineage)
+        rows, counts = 0, []
+        for topic, (headers, bodies) in seen.items():
+            try:
+                rows += bodies.get["accepted"]
+                counts += [(topic, reason, n) for o in (headers, bodies) for reason, n in o.get.items() if reason != "accepted" and n]
+            except Py4JJavaError:  # Spark drops the counters with the plan of a result that turns out empty
+                rejected = decode_messages(messages_df.where(F.col("topic") == topic), registry).rejected
+                counts += [tuple(r) for r in rejected.groupBy("topic", "reason").count().collect()]
+        if not rows and not before:
+            paths.remove_unfilled(spark, path)
+        return rows, counts
+
+    if not tables:
         return []
-    with ThreadPoolExecutor(max_workers=min(len(topics), 8)) as pool:
-        written = list(pool.map(land, topics))
-    return sorted(set(written))
+    with ThreadPoolExecutor(max_workers=min(len(tables), 8)) as pool:
+        landed = dict(zip(tables, pool.map(land, tables)))
+    rejected = [count for _, counts in landed.values() for count in counts]
+    if rejected:
+        report = spark.createDataFrame(rejected, "topic string, reason string, messages bigint")
+        report.coalesce(1).write.mode("append").parquet(os.path.join(base, REJECTED))
+    return sorted(table for table, (rows, _) in landed.items() if rows)
+
+
+def tables_in(spark: SparkSession, base: str) -> list[str]:
+    """The bronze tables landed under ``base``."""
+    return [f"bronze/{name}" for name in sorted(paths.child_dirs(spark, os.path.join(base, "bronze")))]
 
 
 def read_bronze(spark: SparkSession, base: str, tables: list[str], lineage: bool = True) -> DataFrame:
@@ -260,6 +287,22 @@ def backfill_windows(files: DataFrame, bronze: DataFrame) -> DataFrame:
     return dedup.join(existing, BACKFILL_KEY, "left_anti")
 
 
+def append_backfill(files: DataFrame, base: str) -> DataFrame:
+    """Append saved window records that bronze under ``base`` lacks, and return them.
+
+    A record is known by its backfill key, so a second run, or one after a stop
+    halfway, adds only what is missing. The numbers of files and of unusable ones
+    are appended to ``base/skipped_files``.
+    """
+    spark = files.sparkSession
+    new = backfill_windows(files, read_bronze(spark, base, tables_in(spark, base))).checkpoint()
+    rows = new.withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("bigint"))
+    for row in new.select("table").distinct().collect():
+        write_bronze_table(rows.where(F.col("table") == row.table), os.path.join(base, row.table))
+    count_unusable_files(files).write.mode("append").parquet(os.path.join(base, SKIPPED))
+    return new
+
+
 def count_unusable_files(files: DataFrame) -> DataFrame:
     parsed = parse_window_files(files)
     return parsed.agg(F.count_if(~F.col("usable")).alias("skipped_files"), F.count(F.lit(1)).alias("files"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from laptrace.functions import avro, avro_columns
@@ -114,14 +114,25 @@ def read_topics(messages: DataFrame, topics=TOPICS) -> DataFrame:
             .select("topic", "partition", "offset", key.alias("key"), "value", "timestamp"))
 
 
-def unframe_messages(messages: DataFrame) -> Split:
+HEADER_REASONS, BODY_REASONS = ("null_value", "too_short", "bad_magic"), ("unknown_schema", "corrupt")
+
+
+def _observed(tagged: DataFrame, observation: Observation | None, reasons: tuple[str, ...]) -> DataFrame:
+    """Count the rows of each reason, and those without one, while the result is made."""
+    if observation is None:
+        return tagged
+    counts = [F.count_if(F.col("reason") == r).alias(r) for r in reasons]
+    return tagged.observe(observation, F.count_if(F.col("reason").isNull()).alias("accepted"), *counts)
+
+
+def unframe_messages(messages: DataFrame, observation: Observation | None = None) -> Split:
     """Check the wire header and split each value into schema id and body."""
     value = F.col("value")
     reason = (F.when(value.isNull(), F.lit("null_value"))
               .when(F.octet_length(value) < 5, F.lit("too_short"))
               .when(F.hex(F.substring(value, 1, 1)) != "00", F.lit("bad_magic")))
     key = F.when(F.col("key").isNull() | (F.octet_length("key") == 0), F.lit(None)).otherwise(F.make_valid_utf8(F.col("key").cast("string")))
-    tagged = messages.withColumn("reason", reason)
+    tagged = _observed(messages.withColumn("reason", reason), observation, HEADER_REASONS)
     accepted = tagged.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset",
         be_uint32(value, 1).alias("schema_id"),
@@ -269,11 +280,16 @@ def decode_all(unframed: DataFrame, registry: Registry) -> DataFrame:
     return raw.withColumn("payload", payload).select(*_DECODED_COLS)
 
 
-def decode_messages(messages: DataFrame, registry: Registry) -> Split:
+def decode_messages(messages: DataFrame, registry: Registry,
+                    observations: tuple[Observation, Observation] = (None, None)) -> Split:
     """Raw topic rows -> decoded envelopes; rejects carry null_value, too_short,
-    bad_magic, unknown_schema or corrupt."""
-    unframed = unframe_messages(messages)
-    decoded = decode_all(unframed.accepted, registry)
+    bad_magic, unknown_schema or corrupt.
+
+    The observations, one for headers and one for bodies, count the accepted rows
+    and the rejects by reason when the accepted rows are written.
+    """
+    unframed = unframe_messages(messages, observations[0])
+    decoded = _observed(decode_all(unframed.accepted, registry), observations[1], BODY_REASONS)
     accepted = decoded.where(F.col("reason").isNull()).drop("reason")
     rejected = decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
     return Split(accepted, unframed.rejected.unionByName(rejected))

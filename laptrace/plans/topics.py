@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laptrace.operators import bronze, messages, metrics
 from laptrace.operators.encode import encode_events as _encode_events
-from laptrace.session import scratch_dir
+from laptrace.session import checkpoint_root, scratch_dir
 from laptrace.sources.tables import read_table
 
 
@@ -77,13 +77,12 @@ def bronze_frame(spark: SparkSession, root: str, window_seconds: int = bronze.DE
 def topics_to_bronze(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Consumer batch job: land decoded messages in one partitioned table per topic.
 
-    Writes under ``output`` (a fresh folder under the checkpoint root when not
+    Rejects are counted by topic and reason in ``output/rejected``. Writes under ``output`` (a fresh folder under the checkpoint root when not
     given) and returns the rows read back from the landed tables.
     """
     base = output or scratch_dir(spark, "bronze")
     registry = _registry(spark, root)
-    tables = bronze.land_topics(_messages(spark, root),
-                                lambda msgs: messages.decode_messages(msgs, registry).accepted, base)
+    tables = bronze.land_topics(_messages(spark, root), registry, base)
     landed = bronze.read_bronze(spark, base, tables)
     return landed.select("topic", "partition", "offset", "table", "event_id", "event_time", "ingestion_time",
                          "session_id", "usuario_id", "username", "source", "payload", "year", "month", "day", "hour")
@@ -104,10 +103,16 @@ def conform_bronze(spark: SparkSession, root: str) -> DataFrame:
     return bronze.conform_bronze(read_table(spark, root, "wal_files"))
 
 
-def backfill_windows(spark: SparkSession, root: str) -> DataFrame:
-    """Saved window records not yet in bronze (the decoded topics), one per key."""
-    existing = bronze.default_envelope(decoded_messages(spark, root))
-    out = bronze.backfill_windows(read_table(spark, root, "wal_files"), existing)
+def backfill_windows(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Append saved window records to the bronze tables under ``output`` that lack them, and return these.
+
+    Without bronze tables there, the topics are landed first.
+    """
+    base = output or scratch_dir(spark, "bronze")
+    checkpoint_root(spark)
+    if not bronze.tables_in(spark, base):
+        bronze.land_topics(_messages(spark, root), _registry(spark, root), base)
+    out = bronze.append_backfill(read_table(spark, root, "wal_files"), base)
     return out.select(*bronze.BACKFILL_KEY, "table", "year", "month", "day", "hour")
 
 

@@ -132,3 +132,35 @@ def test_conformed_payload_is_the_record_payload(spark, sf001):
     got = [json.dumps(json.loads(r.payload) if r.payload is not None else None, sort_keys=True)
            for r in bronze.conform_bronze(read_table(spark, sf001, "wal_files")).select("payload").collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_landing_reports_rejects_and_leaves_no_empty_table(spark, sf001):
+    """Made-up topics: one holds broken messages only, two share one bronze table."""
+    base = tempfile.mkdtemp(prefix="bronze-landing-")
+    rows = read_table(spark, sf001, "topic_messages")
+    static = rows.where("topic = 'acc.static.v1'")
+    broken = static.withColumn("topic", F.lit("acc.pit.v1")).withColumn("value", F.unhex(F.lit("00FF")))
+    shared = [static.withColumn("topic", F.lit(t)) for t in ("rig.a", "rig_a")]
+    every = rows.unionByName(broken).unionByName(shared[0]).unionByName(shared[1])
+    registry = topics._registry(spark, sf001)
+    tables = bronze.land_topics(every, registry, base)
+    assert tables == ["bronze/acc_graphics", "bronze/acc_physics", "bronze/acc_statics", "bronze/rig_a"] == bronze.tables_in(spark, base)
+    split = messages.decode_messages(every, registry)
+    assert bronze.read_bronze(spark, base, tables).count() == split.accepted.count()
+    report = spark.read.parquet(os.path.join(base, bronze.REJECTED))
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, split.rejected.groupBy("topic", "reason").count().collect()))
+
+
+def test_backfill_appends_once(spark, sf001):
+    base = tempfile.mkdtemp(prefix="bronze-backfill-")
+    first = topics.backfill_windows(spark, sf001, base).collect()
+    tables = bronze.tables_in(spark, base)
+    landed = bronze.read_bronze(spark, base, tables)
+    assert first and landed.count() == topics.decoded_messages(spark, sf001).count() + len(first)
+    columns = [*bronze.BACKFILL_KEY, "table", "year", "month", "day", "hour"]
+    added = landed.where("offset is null").select(*columns)
+    assert sorted(map(tuple, added.collect())) == sorted(map(tuple, first))
+    assert topics.backfill_windows(spark, sf001, base).count() == 0
+    assert bronze.read_bronze(spark, base, tables).count() == landed.count()
+    skipped = spark.read.parquet(os.path.join(base, bronze.SKIPPED)).collect()
+    assert len(skipped) == 2 and skipped[0] == skipped[1] and 0 <= skipped[0].skipped_files < skipped[0].files
