@@ -32,7 +32,9 @@ def _graphics(deduped: DataFrame) -> DataFrame:
                     F.col("p.CurrentSectorIndex").alias("CurrentSectorIndex"),
                     F.col("p.LastSectorTime").alias("LastSectorTime"),
                     F.col("p.TyreCompound").alias("TyreCompound"), F.col("p.TrackGripStatus").alias("TrackGripStatus"),
-                    F.col("p.IsInPitLane").alias("IsInPitLane"))
+                    F.col("p.IsInPitLane").alias("IsInPitLane"),
+                    F.col("p.NormalizedCarPosition").cast("double").alias("NormalizedCarPosition"),
+                    F.col("p.ICurrentTime").alias("ICurrentTime"))
 
 
 def lap_ends(deduped: DataFrame) -> DataFrame:
@@ -49,7 +51,8 @@ def lap_ends(deduped: DataFrame) -> DataFrame:
                     F.coalesce(F.col("e.prev_IsValidLap") == 1, F.lit(False)).alias("valid"),
                     F.col("e.prev_CurrentTyreSet").alias("tyre_set"),
                     F.col("e.prev_TyreCompound").alias("tyre_compound"),
-                    F.col("e.prev_TrackGripStatus").alias("track_grip")))
+                    F.col("e.prev_TrackGripStatus").alias("track_grip"),
+                    F.struct(*[F.col(f"e.{c}") for c in ORDER]).alias("end_row")))
 
 
 def lap_pace(laps: DataFrame) -> DataFrame:
@@ -182,6 +185,44 @@ def laps_by_tyre_compound(laps: DataFrame, summary: DataFrame) -> DataFrame:
                        "sessions", "drivers", "laps", "best_ms", "mean_ms")
 
 
+TRACK_PARTS = 20
+
+
+def lap_time_loss(deduped: DataFrame, laps: DataFrame, summary: DataFrame, parts: int = TRACK_PARTS) -> DataFrame:
+    """Time of every valid lap in equal parts of the track, beside the fastest lap of the same track and car.
+
+    Samples lie anywhere on the track; the time at a part's end is interpolated
+    between the first sample at or beyond it and the sample before that one. A
+    lap starts at place 0 and time 0 and ends at place 1 with its lap time.
+    """
+    tracks = summary.where(F.col("track").isNotNull()).select("session_id", "track", "car_model")
+    known = laps.where("valid").join(tracks, "session_id").select("session_id", "lap", "lap_ms", "ended_ms", "end_row", "track", "car_model")
+    place = F.col("NormalizedCarPosition")
+    points = (_graphics(deduped).where(place.between(0, 1)).withColumn("lap", F.col("CompletedLaps") + 1)
+              .join(known.select("session_id", "lap", "end_row"), ["session_id", "lap"]).where(F.struct(*ORDER) < F.col("end_row"))
+              .select("session_id", "lap", F.struct(*ORDER).alias("at"), place.alias("place"), F.col("ICurrentTime").cast("double").alias("ms")))
+    driven = known.join(points.select("session_id", "lap").distinct(), ["session_id", "lap"])
+    # the lap's end is the last point: no sample comes behind its end row
+    points = points.unionByName(driven.select("session_id", "lap", F.col("end_row").alias("at"), F.lit(1.0).alias("place"), F.col("lap_ms").cast("double").alias("ms")))
+    along = Window.partitionBy("session_id", "lap").orderBy("at")
+    before = F.coalesce(F.lag(F.struct("place", "ms")).over(along), F.struct(F.lit(0.0).alias("place"), F.lit(0.0).alias("ms")))
+    reached = F.coalesce(F.max("place").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    steps = points.withColumn("before", before).withColumn("reached", reached)
+    passed = F.filter(F.array(*[F.lit(k) for k in range(1, parts + 1)]), lambda k: (k / parts > F.col("reached")) & (k / parts <= F.col("place")))
+    share = (F.col("part") / parts - F.col("before.place")) / (F.col("place") - F.col("before.place"))
+    ends = steps.withColumn("part", F.explode(passed)).select(
+        "session_id", "lap", "part", (F.col("before.ms") + share * (F.col("ms") - F.col("before.ms"))).alias("end_ms"))
+    start = F.coalesce(F.lag("end_ms").over(Window.partitionBy("session_id", "lap").orderBy("part")), F.lit(0.0))
+    timed = ends.withColumn("part_ms", F.col("end_ms") - start).drop("end_ms")
+    fastest = driven.groupBy("track", "car_model").agg(F.min(F.struct("lap_ms", "ended_ms", "session_id", "lap")).alias("best"))
+    own, best = driven.alias("own"), fastest.alias("best")
+    pairs = own.join(best, (F.col("own.track") == F.col("best.track")) & F.col("own.car_model").eqNullSafe(F.col("best.car_model"))).select(
+        "own.session_id", "own.lap", F.col("best.best.session_id").alias("best_session"), F.col("best.best.lap").alias("best_lap"))
+    reference = timed.select(F.col("session_id").alias("best_session"), F.col("lap").alias("best_lap"), "part", F.col("part_ms").alias("reference_ms"))
+    return (timed.join(pairs, ["session_id", "lap"]).join(reference, ["best_session", "best_lap", "part"])
+            .select("session_id", "lap", "part", "part_ms", "reference_ms"))
+
+
 def car_track_usage(summary: DataFrame, cars: DataFrame) -> DataFrame:
     """Sessions, drivers and laps per track and car model, with the catalogue's car class."""
     s = summary.where(F.col("track").isNotNull())

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.operators import gold, silver
-from laptrace.plans.topics import defaulted_messages
+from laptrace.operators import gold, quarantine, silver
+from laptrace.plans.topics import decoded_messages, defaulted_messages
 from laptrace.session import scratch_dir
 from laptrace.sources.tables import read_table
 
@@ -92,6 +92,19 @@ def session_laps_by_tyre_compound(spark: SparkSession, root: str) -> DataFrame:
     return gold.laps_by_tyre_compound(gold.lap_ends(d), silver.session_summary(d))
 
 
+def lap_time_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Where on the track each valid lap loses time against the fastest lap of the same track and car."""
+    d = _deduped(spark, root)
+    return gold.lap_time_loss(d, gold.lap_ends(d), silver.session_summary(d))
+
+
+def quarantine_telemetry(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Part decoded telemetry into clean and quarantined tables; returns the fields that break a rule."""
+    path = output or scratch_dir(spark, "gated")
+    quarantine.write_gated(decoded_messages(spark, root), path)
+    return quarantine.broken_fields(spark, path)
+
+
 def car_track_usage(spark: SparkSession, root: str) -> DataFrame:
     return gold.car_track_usage(_summary(spark, root), _cars(spark, root))
 

@@ -19,7 +19,7 @@ from laptrace.plans.capture import capture_messages
 from laptrace.session import scratch_dir
 from laptrace.sources import topic_store
 from laptrace.sources.tables import read_table, stream_table
-from laptrace.streaming import ingest
+from laptrace.streaming import ingest, timing
 from laptrace.streaming.publish import start_publish_stream, stop_runs, stop_stream
 from laptrace.streaming.sessions import sessionize_stream
 
@@ -99,6 +99,14 @@ def stream_dedup_silver(spark: SparkSession, root: str, output: str | None = Non
     return spark.read.parquet(sink)
 
 
+def live_timing(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Driver, position, laps and last lap of every telemetry session, from the topic stream."""
+    base = output or scratch_dir(spark, "live-timing")
+    board = os.path.join(base, "board")
+    timing.start_timing_stream(_topic_stream(spark, root), _registry(spark, root), board, os.path.join(base, "checkpoint")).awaitTermination()
+    return timing.read_board(spark, board)
+
+
 def stream_publish(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Continuous capture-to-topic flow that follows user switches without a restart."""
     base = output or scratch_dir(spark, "stream-publish")
