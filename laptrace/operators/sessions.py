@@ -45,6 +45,13 @@ def accepted_captures(captures: DataFrame, distinct: bool = True) -> DataFrame:
     return rows.dropDuplicates(["run_id", "seq"]) if distinct else rows
 
 
+def rejected_captures(captures: DataFrame) -> DataFrame:
+    """Distinct captures that no decoder takes, with the reason."""
+    reason = F.when(F.col("kind").isin(*PAGE_SIZES), "wrong_length").otherwise("unknown_kind")
+    return (captures.where(~length_ok()).select("run_id", "seq", "kind", F.octet_length("page").alias("page_bytes"), reason.alias("reason"))
+            .dropDuplicates(["run_id", "seq"]))
+
+
 def accepted_pages(captures: DataFrame) -> DataFrame:
     """(run_id, seq, page) of distinct captures with a page of the right length."""
     return captures.where(length_ok()).select("run_id", "seq", "page").dropDuplicates(["run_id", "seq"])

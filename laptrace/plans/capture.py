@@ -1,17 +1,21 @@
 """Producer-side queries: rig page dumps and user caches to keyed, framed messages.
 
 Every function takes a Spark session and a folder of Parquet tables and returns
-a DataFrame; nothing is collected.
+a DataFrame; nothing is collected. Jobs that write return what they wrote.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laptrace.functions.columns import window_start_ms
 from laptrace.operators import capture_health, envelope, identity, messages, pages, sessions
 from laptrace.operators.encode import encode_captures, kind_topic
+from laptrace.session import scratch_dir
+from laptrace.sources import topic_store
 from laptrace.sources.tables import read_table
 
 
@@ -122,9 +126,16 @@ def capture_messages(spark: SparkSession, root: str) -> DataFrame:
     return encoded.withColumn("key", F.concat_ws(":", "usuario_id", "event_id"))
 
 
-def capture_to_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Producer batch job: keyed, framed Avro messages for the three topics."""
-    return capture_messages(spark, root).select("run_id", "seq", "topic", "session_no", "key", "value")
+def capture_to_topics(spark: SparkSession, root: str, output: str | None = None, kafka_servers: str | None = None) -> DataFrame:
+    """Producer batch job: write keyed, framed Avro messages to the three topics and return them.
+
+    Captures whose page has not its kind's length go to ``output/rejected_pages``.
+    """
+    base = output or scratch_dir(spark, "captures")
+    sessions.rejected_captures(_captures(spark, root)).write.mode("append").parquet(os.path.join(base, "rejected_pages"))
+    rows = capture_messages(spark, root).select("topic", "key", "value", "run_id", "seq", "session_no")
+    published = topic_store.publish(rows, os.path.join(base, "topics"), kafka_servers)
+    return published.select("run_id", "seq", "topic", "session_no", "key", "value")
 
 
 # ---------------------------------------------------------------- DuckDB SQL stating what the queries above return (used by tests)

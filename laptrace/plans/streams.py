@@ -37,17 +37,15 @@ def _await(queries) -> None:
         q.awaitTermination()
 
 
-def publish_messages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def publish_messages(spark: SparkSession, root: str, store: str | None = None, kafka_servers: str | None = None) -> DataFrame:
     """Publish the producer's framed messages to their topics and read them back.
 
-    Rows lacking a topic, key or value are not written.
+    Rows lacking a topic, key or value stay in the store with a reason. Kafka,
+    where servers are named, acknowledges from all replicas.
     """
-    store = store or scratch_dir(spark, "topics")
-    msgs = capture_messages(spark, root)
-    ok = (F.col("topic").isNotNull() & (F.col("topic") != "") & F.col("key").isNotNull() & (F.col("key") != "")
-          & F.col("value").isNotNull() & (F.octet_length("value") > 0))
-    topic_store.publish_store(msgs.where(ok).select("topic", "key", "value", "run_id", "seq"), store)
-    return topic_store.read_store(spark, store).select("run_id", "seq", "topic", "key", "value", "partition")
+    msgs = capture_messages(spark, root).select("topic", "key", "value", "run_id", "seq", "session_no")
+    published = topic_store.publish(msgs, store or scratch_dir(spark, "topics"), kafka_servers)
+    return published.select("run_id", "seq", "topic", "key", "value", "partition")
 
 
 def stream_bronze(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laptrace.operators import bronze, messages, metrics
 from laptrace.operators.encode import encode_events as _encode_events
 from laptrace.session import checkpoint_root, scratch_dir
+from laptrace.sources import paths, topic_store
 from laptrace.sources.tables import read_table
 
 
@@ -146,24 +149,21 @@ def window_file_health(spark: SparkSession, root: str) -> DataFrame:
     return bronze.count_unusable_files(read_table(spark, root, "wal_files"))
 
 
-def republish_backlog(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def republish_backlog(spark: SparkSession, root: str, output: str | None = None, kafka_servers: str | None = None) -> DataFrame:
     """Retry worker job: frame pending spool entries, publish them and acknowledge them.
 
-    Framed rows are published to their topics in a topic store and their ids
-    appended to an acknowledgement table (both under ``output``); the framed
-    rows are returned.
+    Under ``output`` lie the topics, the acknowledgements, which the next run
+    reads beside the table's own, and the rejected entries with their reasons.
     """
-    import os
-
-    from laptrace.sources import topic_store
-
     base = output or scratch_dir(spark, "republish")
-    framed = messages.republish_backlog(read_table(spark, root, "spool"), read_table(spark, root, "spool_acks"),
-                                        _registry(spark, root)).accepted.checkpoint(eager=True)
-    topic_store.publish_store(framed.select("topic", "key", "value", "id", "created_at"), os.path.join(base, "topics"))
-    (framed.select("id", F.current_timestamp().alias("acked_at"))
-     .write.mode("append").parquet(os.path.join(base, "acks")))
-    return framed
+    acks, own = read_table(spark, root, "spool_acks").select("id"), os.path.join(base, "acks")
+    if paths.exists(spark, own):
+        acks = acks.union(spark.read.schema("id string").parquet(own))
+    split = messages.republish_backlog(read_table(spark, root, "spool"), acks, _registry(spark, root))
+    split.rejected.write.mode("overwrite").parquet(os.path.join(base, "rejected"))
+    published = topic_store.publish(split.accepted, os.path.join(base, "topics"), kafka_servers)
+    published.select("id", F.current_timestamp().alias("acked_at")).write.mode("append").parquet(own)
+    return published.select("id", "topic", "key", "value", "created_at")
 
 
 # ---------------------------------------------------------------- reports

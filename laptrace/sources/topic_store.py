@@ -8,7 +8,9 @@ a producer's default partitioner would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,14 +46,43 @@ def store_rows(messages: DataFrame, partitions: int = 6) -> DataFrame:
     return messages.select(*[c.alias(n) for n, c in cols.items()])
 
 
-def publish_store(messages: DataFrame, store: str) -> None:
-    """Append messages to a Parquet topic store, one folder per topic."""
-    store_rows(messages).write.mode("append").partitionBy("topic").parquet(store)
+def reject_reason() -> Column:
+    """Why a message cannot be published; null for one that can."""
+    return (F.when(F.col("topic").isNull() | (F.col("topic") == ""), "no_topic")
+            .when(F.col("key").isNull() | (F.col("key") == ""), "no_key")
+            .when(F.col("value").isNull() | (F.octet_length("value") == 0), "no_value"))
+
+
+def publish(messages: DataFrame, store: str, kafka_servers: str | None = None) -> DataFrame:
+    """Append messages to a topic store in one pass, a folder per topic and the rejected ones apart.
+
+    Where Kafka servers are named, what this call stored then goes to Kafka, from
+    the store, so a failed send is repeated without making the messages again.
+    Returns the messages published, read back.
+    """
+    spark, batch = messages.sparkSession, uuid.uuid4().hex
+    path = f"{store}/batch={batch}"
+    rows = store_rows(messages).withColumn("rejected", reject_reason())
+    rows.write.partitionBy("rejected", "topic").parquet(path)
+    stored = read_store(spark, path)
+    if kafka_servers:
+        publish_kafka(stored, kafka_servers)
+    return stored
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """Messages in a topic store (empty when nothing was published yet)."""
+    return _rows(spark, store).where(F.col("rejected").isNull()).drop("rejected")
+
+
+def read_rejected(spark: SparkSession, store: str) -> DataFrame:
+    """Messages that could not be published, with the reason in ``rejected``."""
+    return _rows(spark, store).where(F.col("rejected").isNotNull())
+
+
+def _rows(spark: SparkSession, store: str) -> DataFrame:
+    schema = T.StructType([*STORE_SCHEMA.fields, T.StructField("rejected", T.StringType())])
     if not paths.exists(spark, store):
-        return spark.createDataFrame([], STORE_SCHEMA)
-    return spark.read.schema(STORE_SCHEMA).parquet(store)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store).select(schema.names)
 
