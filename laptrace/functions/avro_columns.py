@@ -162,3 +162,56 @@ def arrow_type(schema) -> pa.DataType:
     if schema["type"] == "array":
         return pa.list_(arrow_type(schema["items"]))
     return pa.struct([(f["name"], arrow_type(f["type"])) for f in schema["fields"]])
+
+
+# ---------------------------------------------------------------- writing
+
+def _varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    values = values.astype(np.int64)
+    rest = (values << 1 ^ values >> 63).view(np.uint64)
+    sizes = np.ones(len(values), np.int64)
+    for bits in range(7, 64, 7):
+        sizes += rest >= np.uint64(1 << bits)
+    step = _steps(sizes)
+    data = (np.repeat(rest, sizes) >> (7 * step).astype(np.uint64) & np.uint64(127)).astype(np.uint8)
+    return data | np.where(step < np.repeat(sizes, sizes) - 1, 128, 0).astype(np.uint8), sizes
+
+
+def joined(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every row's bytes of all parts, in their order; a part is its rows' bytes and how many each row has."""
+    sizes = sum(size for _, size in parts)
+    out, at = np.empty(sizes.sum(), np.uint8), np.cumsum(sizes) - sizes
+    for data, size in parts:
+        out[np.repeat(at, size) + _steps(size)] = data
+        at = at + size
+    return out, sizes
+
+
+def written(schema, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The encoded values of a column without nulls, and how many bytes each has."""
+    schema = _plain(schema)
+    if schema == "string":
+        text = column.cast(pa.large_binary())
+        bounds = np.frombuffer(text.buffers()[1], np.int64, len(text) + 1, text.offset * 8)
+        data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]] if len(text) else np.empty(0, np.uint8)
+        return joined([_varints(np.diff(bounds)), (data, np.diff(bounds))])
+    if schema in ("int", "long"):
+        return _varints(column.to_numpy())
+    if isinstance(schema, str):
+        values = column.to_numpy(zero_copy_only=False).astype(FIXED[schema])
+        return values.view(np.uint8), np.full(len(values), values.itemsize)
+    if schema["type"] == "array":
+        counts = column.value_lengths().to_numpy().astype(np.int64)
+        data, sizes = written(schema["items"], column.flatten())
+        own = np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])])
+        head, width = _varints(counts)
+        some = counts > 0  # an empty array has no block, only the closing zero
+        return joined([(head[np.repeat(some, width)], width * some), (data, own), (np.zeros(len(counts), np.uint8), np.ones(len(counts), np.int64))])
+    return joined([written(f["type"], column.field(f["name"])) for f in schema["fields"]])
+
+
+def bodies_of(schema: dict, columns: dict[str, pa.Array]) -> pa.Array:
+    """A record's fields, given as columns, as one Avro body per row."""
+    data, sizes = joined([written(f["type"], columns[f["name"]]) for f in schema["fields"]])
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)]).cast(pa.binary())

@@ -159,7 +159,7 @@ _DECODED_SCHEMA = (
 )
 
 
-def _kind_of(schema) -> str | None:
+def payload_kind(schema) -> str | None:
     if not isinstance(schema, dict):
         return None
     for f in schema.get("fields", []):
@@ -170,7 +170,7 @@ def _kind_of(schema) -> str | None:
     return None
 
 
-def _fits_layout(schema, kind: str | None) -> bool:
+def fits_layout(schema, kind: str | None) -> bool:
     """Whether every payload field of a writer schema is a known field of its kind, same type."""
     if kind not in PAYLOAD_KINDS:
         return False
@@ -190,9 +190,9 @@ class _Schema:
     def __init__(self, text: str):
         self.parsed = avro.parse(text)
         fields = {f["name"]: f["type"] for f in self.parsed.get("fields", [])} if isinstance(self.parsed, dict) else {}
-        self.kind = _kind_of(self.parsed)
+        self.kind = payload_kind(self.parsed)
         self.has_session = "session_id" in fields
-        self.fits = _fits_layout(self.parsed, self.kind)
+        self.fits = fits_layout(self.parsed, self.kind)
         expected = dict.fromkeys(ENVELOPE_STRINGS, "string") | dict.fromkeys(ENVELOPE_TIMES, "long")
         self.in_columns = self.fits and avro_columns.reads(self.parsed) and all(fields.get(f, t) == t for f, t in expected.items())
         self.reader = None if self.in_columns else avro.compile_reader(self.parsed)
@@ -267,17 +267,17 @@ def _decoder(schemas: dict[int, str]):
     return run
 
 
-def decode_all(unframed: DataFrame, registry: Registry) -> DataFrame:
+def decode_all(unframed: DataFrame, registry: Registry, typed: bool = False) -> DataFrame:
     """Every unframed message with its envelope, or a ``reason`` when it does not decode.
 
     Payloads of known page kinds leave Python as typed Arrow structs and become
     JSON text on the JVM (``to_json``); only payloads of unknown shape are
-    written as JSON in Python.
+    written as JSON in Python. ``typed`` keeps the structs too, a column per kind.
     """
     cols = unframed.select("topic", "partition", "offset", "timestamp", "schema_id", "value_len", "body")
     raw = cols.mapInArrow(_decoder(registry.schemas()), _DECODED_SCHEMA)
     payload = F.coalesce(F.col("payload_text"), *[F.to_json(F.col(f"p_{k}")) for k in PAYLOAD_KINDS])
-    return raw.withColumn("payload", payload).select(*_DECODED_COLS)
+    return raw.withColumn("payload", payload).select(*_DECODED_COLS, *([f"p_{k}" for k in PAYLOAD_KINDS] if typed else []))
 
 
 def decode_messages(messages: DataFrame, registry: Registry,
@@ -295,6 +295,11 @@ def decode_messages(messages: DataFrame, registry: Registry,
     return Split(accepted, unframed.rejected.unionByName(rejected))
 
 
+def decode_typed(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Decoded envelopes with their payload also as a typed struct, in ``p_`` and its kind."""
+    return decode_all(unframe_messages(messages).accepted, registry, typed=True).where(F.col("reason").isNull()).drop("reason")
+
+
 def decode_events(messages: DataFrame, registry: Registry) -> Split:
     """Envelopes as written, each message read with its own writer schema."""
     split = decode_messages(messages, registry)

@@ -124,7 +124,8 @@ def profile_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_events(spark: SparkSession, root: str) -> DataFrame:
-    return _encode_events(decoded_messages(spark, root), _registry(spark, root)).accepted
+    registry = _registry(spark, root)
+    return _encode_events(messages.decode_typed(_messages(spark, root), registry), registry).accepted
 
 
 def frame_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -28,11 +28,12 @@ def test_columns_equal_rows_on_whole_and_damaged_bodies():
     draw = random.Random(11)
     number = lambda: struct.unpack("<f", struct.pack("<f", draw.uniform(-9, 9)))[0]
     write, one = avro.compile_writer(SCHEMA), avro.compile_reader(SCHEMA)
-    bodies = []
+    bodies, rows = [], []
     for _ in range(600):
         few = lambda make: [make() for _ in range(draw.choice([0, 1, 4]))]
         row = {"id": draw.choice(["", "é", "lap 7"]), "ms": draw.choice([0, -1, 2**62, -2**63, 300]), "n": draw.choice([0, -2**31, 2**31 - 1]), "on": draw.random() < 0.5,
                "x": number(), "y": draw.random(), "wheels": few(number), "ids": few(lambda: draw.randint(-999, 999)), "places": few(lambda: few(number)), "inner": {"names": few(lambda: "ü")}}
+        rows.append(row)
         body = bytearray(avro.encode(write, row))
         damage = draw.random()
         if damage < 0.3:
@@ -49,6 +50,8 @@ def test_columns_equal_rows_on_whole_and_damaged_bodies():
         except (avro.AvroError, ValueError, IndexError):
             want.append(None)
     assert repr(read(bodies)) == repr(want)
+    columns = {f["name"]: pa.array([r[f["name"]] for r in rows], avro_columns.arrow_type(f["type"])) for f in SCHEMA["fields"]}
+    assert avro_columns.bodies_of(SCHEMA, columns).to_pylist() == [avro.encode(write, row) for row in rows]
     assert 100 < sum(row is None for row in want) < 500
 
 
@@ -58,6 +61,7 @@ def test_floats_keep_their_bits():
     schema = {"type": "array", "items": "float"}
     found = avro_columns.Bodies(pa.array([b"\x02" + bits + b"\0"], pa.binary())).read(schema, np.arange(1))
     assert found.values.to_numpy().tobytes() == bits
+    assert avro_columns.written(schema, found)[0].tobytes() == b"\x02" + bits + b"\0"
 
 
 def test_blocks_with_their_size():

@@ -35,7 +35,7 @@ def test_reencoding_under_the_writer_version_gives_the_same_bytes(spark, sf001):
     registry = topics._registry(spark, sf001)
     latest = registry.latest_value_ids()
     decoded = topics.decoded_messages(spark, sf001)
-    enc = encode_events(decoded, registry).accepted
+    enc = topics.encode_events(spark, sf001)
     msgs = read_table(spark, sf001, "topic_messages").select("topic", "partition", "offset", "value")
     joined = enc.join(msgs, ["topic", "partition", "offset"]).join(
         decoded.select("topic", "partition", "offset", F.col("schema_id").alias("writer")), ["topic", "partition", "offset"])
