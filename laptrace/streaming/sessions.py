@@ -84,7 +84,8 @@ def _sessionize_run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         yield pd.concat(out, ignore_index=True)
 
 
-IDLE_TIMEOUT_MS = 60 * 60 * 1000
+#: a run is one producer process, which may rest for days and then go on with its session
+IDLE_TIMEOUT_MS = 30 * 24 * 60 * 60 * 1000
 
 
 def sessionize_stream(captures: DataFrame) -> DataFrame:
