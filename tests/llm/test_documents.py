@@ -208,9 +208,19 @@ def test_tiles_match_a_sequential_tiling():
         b = [rng.randrange(30) for _ in range(30)]
         cut = rng.randrange(5, 25)
         a = [rng.randrange(30) for _ in range(5)] + b[cut:] + [99] + b[:cut]
-        shared = [(i, j) for i in range(len(a) - 4) for j in range(len(b) - 4) if a[i:i + 5] == b[j:j + 5]]
-        places = np.array(shared).reshape(-1, 2)
-        assert benchmarks.tiles(places[:, 0], places[:, 1])[0] == sequential(a, b)
+        assert benchmarks.tiles(*word_seeds(a), *word_seeds(b))[0] == sequential(a, b)
+
+
+def word_seeds(words):
+    return np.arange(len(words) - 4), np.array([hash(tuple(words[i:i + 5])) for i in range(len(words) - 4)], np.int64)
+
+
+def test_repetitive_texts_cost_no_more_than_their_length(spark):
+    """Made-up texts of a few words over and over: every place of one matches every place of the other."""
+    item = "one two three four five six seven " * 230
+    docs = spark.createDataFrame([(1, item * 15), (2, prose(5, 200))], "doc_id long, text string")
+    found = benchmarks.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.coverage, r.tiles) for r in found] == [(1, 7, 1.0, 1)]
 
 
 def luhn(digits):
