@@ -4,27 +4,29 @@ The service handles one request at a time; here the whole log is replayed as
 batch jobs. Requests take effect in order of (ts, seq).
 
 * Validation, registrations, login matching, machines and the login-driven
-  session ends are windows and joins over the log.
-* Refresh tokens form chains (each accepted refresh replaces the presented
-  token with a new one). Every refresh row links the token it presents to the
-  one it would issue; pointer jumping over those links (a logarithmic number
-  of self-joins) finds the login token, hence the session, behind any token.
-* What happens inside one login session (refresh verdicts, rotations, logouts,
-  revocations) depends on order, so each session's requests are replayed in
-  order by a ``mapInArrow`` pass over partitions clustered by session and
-  sorted by (ts, seq). A group is one login session's requests, bounded by
-  its lifetime, never a whole user or machine.
+  session ends are aggregates and joins over the log.
+* A refresh token is rotated by the first request that may rotate it: later ones
+  find it revoked. Whether a request may do so depends on the request that issued
+  the token, not on the rest of the session, so rotations are one grouped minimum.
+* Accepted rotations link tokens into chains. Pointer jumping over those links (a
+  logarithmic number of self-joins) finds the login token, hence the session.
+* A session ends at its first logout or at the later login that takes its user or
+  machine, whichever comes first. Every verdict follows from comparing a request's
+  position with those of the token's issue, its rotation and the session's end.
+
+No step gathers the requests of a session, user or machine in one place.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laptrace.functions.columns import utrim
+from laptrace.operators.ordered import previous_values
 
 SESSION_TTL = timedelta(hours=720)
 TOKEN_TTL = timedelta(hours=168)
@@ -40,14 +42,15 @@ MACHINE_MISMATCH = "machine id does not match session"
 USER_EXISTS = "user already exists"
 
 
-def _order() -> list[Column]:
-    return [F.col("ts"), F.col("seq")]
+def _position() -> Column:
+    """Where a request stands in the order in which requests take effect."""
+    return F.struct("ts", "seq")
 
 
 # ---------------------------------------------------------------- validation
 
-def validate_accounts(log: DataFrame) -> DataFrame:
-    """Normalised fields and the first failing check of every request."""
+def normalised_log(log: DataFrame) -> DataFrame:
+    """The log with its normalised fields, first failing check and trimmed presented token."""
     op = F.col("op")
     email_norm = F.lower(utrim("email"))
     name_norm = utrim("display_name")
@@ -72,19 +75,18 @@ def validate_accounts(log: DataFrame) -> DataFrame:
                     F.when(machine_bad, "machine_id").when(token_bad, "refresh_token")))
     uses_email = op.isin("register", "login")
     uses_machine = op.isin("login", "refresh", "logout")
-    return log.select(
-        "seq", "op",
-        F.when(uses_email, email_norm).alias("email_norm"),
-        F.when(op == "register", name_norm).alias("display_name_norm"),
-        F.when(uses_machine, machine_norm).alias("machine_uid_norm"),
-        failed.alias("failed"),
-    )
+    return log.withColumns({
+        "email_norm": F.when(uses_email, email_norm),
+        "display_name_norm": F.when(op == "register", name_norm),
+        "machine_uid_norm": F.when(uses_machine, machine_norm),
+        "failed": failed,
+        "token_norm": token,
+    })
 
 
-def normalised_log(log: DataFrame) -> DataFrame:
-    """The log with its validation columns and the trimmed presented token."""
-    v = validate_accounts(log).drop("op")
-    return log.join(v, "seq").withColumn("token_norm", utrim("token_hash"))
+def validate_accounts(log: DataFrame) -> DataFrame:
+    """Normalised fields and the first failing check of every request."""
+    return normalised_log(log).select("seq", "op", "email_norm", "display_name_norm", "machine_uid_norm", "failed")
 
 
 # ---------------------------------------------------------------- users, logins, machines
@@ -92,10 +94,11 @@ def normalised_log(log: DataFrame) -> DataFrame:
 def register_users(nlog: DataFrame) -> DataFrame:
     """Registration outcomes; the first valid registration of an email creates the user."""
     regs = nlog.where(F.col("op") == "register")
-    valid = F.col("failed").isNull()
-    w = Window.partitionBy("email_norm", valid).orderBy(*_order())
-    rank = F.row_number().over(w)
-    outcome = F.when(~valid, INVALID_INPUT).when(rank == 1, "created").otherwise(USER_EXISTS)
+    first = (regs.where(F.col("failed").isNull()).groupBy("email_norm").agg(F.min(_position()).alias("_first"))
+             .select(F.col("_first.seq").alias("seq"), F.lit(True).alias("_created")))
+    regs = regs.join(first, "seq", "left")
+    outcome = (F.when(F.col("failed").isNotNull(), INVALID_INPUT).when(F.col("_created"), "created")
+               .otherwise(USER_EXISTS))
     return regs.select(
         "seq", "ts", F.col("email_norm").alias("email"), F.col("display_name_norm").alias("display_name"),
         outcome.alias("outcome"),
@@ -143,12 +146,11 @@ def session_starts(logins: DataFrame) -> DataFrame:
     A later ok login first revokes the user's live sessions, then the
     machine's; when one login does both, the user reason wins.
     """
-    ok = logins.where(F.col("outcome") == "ok")
-    pos = F.struct("ts", "seq")
-    by_user = Window.partitionBy("email").orderBy(*_order())
-    by_machine = Window.partitionBy("machine_uid_norm").orderBy(*_order())
-    s = (ok.withColumn("_next_user", F.lead(pos).over(by_user))
-           .withColumn("_next_machine", F.lead(pos).over(by_machine)))
+    s = logins.where(F.col("outcome") == "ok").withColumns({
+        "_back_ts": -F.unix_micros("ts"), "_back_seq": -F.col("seq"), "_at": _position()})
+    day = F.floor(F.col("_back_ts") / 86_400_000_000)
+    for key, name in (("email", "_next_user"), ("machine_uid_norm", "_next_machine")):
+        s = previous_values(s, [key], ["_back_ts", "_back_seq"], ["_at"], day).withColumnRenamed("prev__at", name)
     user_first = F.col("_next_machine").isNull() | (
         F.col("_next_user").isNotNull() & (F.col("_next_user") <= F.col("_next_machine")))
     ext = F.when(user_first, F.col("_next_user")).otherwise(F.col("_next_machine"))
@@ -157,9 +159,9 @@ def session_starts(logins: DataFrame) -> DataFrame:
         F.col("seq").alias("session_key"), "session_id", "email",
         F.col("machine_uid_norm").alias("machine_uid"),
         F.col("ts").alias("created_at"),
-        (F.col("ts") + F.expr("INTERVAL 720 HOURS")).alias("expires_at"),
+        (F.col("ts") + F.lit(SESSION_TTL)).alias("expires_at"),
         F.col("issued_token_hash").alias("login_token"),
-        ext["ts"].alias("ext_ts"), ext["seq"].alias("ext_seq"), reason.alias("ext_reason"))
+        ext.alias("taken_at"), reason.alias("taken_reason"))
 
 
 # ---------------------------------------------------------------- token chains
@@ -173,190 +175,111 @@ def resolve_chains(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     cur = links.select("child", "parent", F.lit(1).cast("bigint").alias("depth")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nxt = cur.alias("b").select(F.col("child").alias("_c"), F.col("parent").alias("_p"), F.col("depth").alias("_d"))
-        j = cur.join(nxt, cur["parent"] == nxt["_c"], "left")
-        moved = j.where(F.col("_c").isNotNull()).limit(1).count()
-        if moved == 0:
-            break
-        cur = j.select("child", F.coalesce("_p", "parent").alias("parent"),
-                       (F.col("depth") + F.coalesce("_d", F.lit(0))).alias("depth")).checkpoint(eager=True)
-    else:
-        raise RuntimeError("token chains did not resolve within the round limit")
-    return cur.select("child", F.col("parent").alias("root"), "depth")
-
-
-def attribute_requests(nlog: DataFrame, starts: DataFrame) -> DataFrame:
-    """Refresh and logout rows with the login session behind their presented token (if any)."""
-    reqs = nlog.where(F.col("op").isin("refresh", "logout"))
-    edges = (reqs.where(F.col("op") == "refresh")
-             .where(F.col("issued_token_hash").isNotNull() & (F.col("issued_token_hash") != "")
-                    & F.col("token_norm").isNotNull() & (F.col("token_norm") != ""))
-             .groupBy(F.col("issued_token_hash").alias("child"))
-             .agg(F.min_by("token_norm", F.struct("ts", "seq")).alias("parent")))
-    chains = resolve_chains(edges)
-    roots = starts.where(F.col("login_token").isNotNull()).select(
-        F.col("login_token").alias("root"), "session_key")
-    token_session = (chains.join(roots, "root").select(F.col("child").alias("token"), "session_key")
-                     .unionByName(roots.select(F.col("root").alias("token"), "session_key")))
-    token_session = token_session.groupBy("token").agg(F.min("session_key").alias("session_key"))
-    return reqs.join(token_session, reqs["token_norm"] == token_session["token"], "left").drop("token")
-
-
-# ---------------------------------------------------------------- per-session replay
-
-REPLAY_SCHEMA = (
-    "row_kind string, session_key bigint, seq bigint, outcome string, ended boolean, found boolean, "
-    "token_hash string, token_expires_at timestamp, token_revoked_at timestamp, token_revoked_reason string, "
-    "session_expires_at timestamp, session_revoked_at timestamp, created_at timestamp, expires_at timestamp, "
-    "revoked_at timestamp, revoked_reason string, replaced_by string"
-)
-_REPLAY_COLS = [c.split()[0] for c in REPLAY_SCHEMA.split(", ")]
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "boolean": pa.bool_(),
-                "timestamp": pa.timestamp("us", tz="UTC")}
-_REPLAY_ARROW = pa.schema([(c.split()[0], _ARROW_TYPES[c.split()[1]]) for c in REPLAY_SCHEMA.split(", ")])
-
-
-def replay_session(events: list[dict]) -> list[dict]:
-    """Replay one login session's refreshes and logouts in (ts, seq) order.
-
-    ``events`` holds the session's login row (``ev == "login"``, carrying the
-    session's machine, expiry, login token and the later login that ends it)
-    and its attributed requests, sorted by (ts, seq).
-    """
-    login = next(e for e in events if e["ev"] == "login")
-    key = login["session_key"]
-    s_machine, s_expires = login["machine_uid"], login["expires_at"]
-    ext_pos = None if login["ext_ts"] is None else (login["ext_ts"], login["ext_seq"])
-    ext_reason = login["ext_reason"]
-    login_pos = (login["ts"], login["seq"])
-
-    tokens: dict[str, dict] = {}
-    order: list[str] = []
-    session = {"revoked_at": None, "reason": None}
-    out: list[dict] = []
-
-    def revoke_session(at, reason):
-        if session["revoked_at"] is not None:
-            return False
-        session["revoked_at"], session["reason"] = at, reason
-        for t in tokens.values():
-            if t["revoked_at"] is None:
-                t["revoked_at"], t["reason"] = at, reason
-        return True
-
-    def issue(token_hash, at):
-        if not token_hash or token_hash in tokens:
-            return
-        tokens[token_hash] = {"created_at": at, "expires_at": at + TOKEN_TTL, "revoked_at": None,
-                              "reason": None, "replaced_by": None}
-        order.append(token_hash)
-
-    for ev in events:
-        pos = (ev["ts"], ev["seq"])
-        if ext_pos is not None and ext_pos < pos:
-            revoke_session(ext_pos[0], ext_reason)
-        if ev["ev"] == "login":
-            issue(login["login_token"], ev["ts"])
-            continue
-        tok = tokens.get(ev["token_norm"]) if ev["token_norm"] is not None else None
-        row = {"row_kind": "request", "session_key": key, "seq": ev["seq"], "found": tok is not None}
-        if tok is not None:
-            row.update(token_hash=ev["token_norm"], token_expires_at=tok["expires_at"],
-                       token_revoked_at=tok["revoked_at"], token_revoked_reason=tok["reason"],
-                       session_expires_at=s_expires, session_revoked_at=session["revoked_at"])
-        invalid = ev["failed"] is not None
-        machine_ok = tok is not None and ev["machine_uid_norm"] == s_machine
-        ts = ev["ts"]
-        if ev["ev"] == "refresh":
-            if invalid:
-                outcome = INVALID_INPUT
-            elif (tok is None or tok["revoked_at"] is not None or ts > tok["expires_at"]
-                  or session["revoked_at"] is not None or ts > s_expires):
-                outcome = INVALID_TOKEN
-            elif not machine_ok:
-                outcome = MACHINE_MISMATCH
-            else:
-                outcome = "ok"
-                new_hash = ev["issued_token_hash"] or None
-                tok["revoked_at"], tok["reason"], tok["replaced_by"] = ts, ROTATION_REASON, new_hash
-                issue(new_hash, ts)
-        else:
-            if invalid:
-                outcome = INVALID_INPUT
-            elif tok is None:
-                outcome = INVALID_TOKEN
-            elif not machine_ok:
-                outcome = MACHINE_MISMATCH
-            else:
-                outcome = "ok"
-            row["ended"] = (outcome == "ok") and revoke_session(ts, LOGOUT_REASON)
-        row["outcome"] = outcome
-        out.append(row)
-    if ext_pos is not None and ext_pos > login_pos:
-        revoke_session(ext_pos[0], ext_reason)
-
-    for h in order:
-        t = tokens[h]
-        out.append({"row_kind": "token", "session_key": key, "token_hash": h, "created_at": t["created_at"],
-                    "expires_at": t["expires_at"], "revoked_at": t["revoked_at"], "revoked_reason": t["reason"],
-                    "replaced_by": t["replaced_by"]})
-    out.append({"row_kind": "session", "session_key": key, "revoked_at": session["revoked_at"],
-                "revoked_reason": session["reason"]})
-    return out
+        ahead = cur.select(F.col("child").alias("parent"), F.col("parent").alias("_p"), F.col("depth").alias("_d"))
+        cur = cur.join(ahead, "parent", "left").select(
+            "child", F.coalesce("_p", "parent").alias("parent"),
+            (F.col("depth") + F.coalesce("_d", F.lit(0))).alias("depth"),
+            F.col("_p").isNotNull().alias("moved")).checkpoint(eager=True)
+        if cur.where("moved").isEmpty():
+            return cur.select("child", F.col("parent").alias("root"), "depth")
+    raise RuntimeError("token chains did not resolve within the round limit")
 
 
-def _replay_partition(batches):
-    """Replay every session of a partition sorted by (session_key, ts, seq)."""
-    key, events = None, []
-    for batch in batches:
-        out: list[dict] = []
-        for row in batch.to_pylist():
-            if row["session_key"] != key:
-                if events:
-                    out.extend(replay_session(events))
-                key, events = row["session_key"], []
-            events.append(row)
-        if out:
-            yield pa.RecordBatch.from_pylist(out, schema=_REPLAY_ARROW)
-    if events:
-        yield pa.RecordBatch.from_pylist(replay_session(events), schema=_REPLAY_ARROW)
-
-
-def replay(starts: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Per-session replay output: request verdicts, issued tokens and session ends.
-
-    Rows are clustered by session and sorted by (ts, seq) within each
-    partition; one Python pass per partition replays its sessions in turn.
+def issued_tokens(nlog: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every token that a request would issue, with that request's position and machine.
+
+    Token hashes are unique; should one repeat, its first issue counts. A null
+    or empty hash issues no token, since nobody could present it.
+    """
+    by_login = starts.select(F.col("login_token").alias("token"), F.struct(
+        F.col("created_at").alias("ts"), F.col("session_key").alias("seq"),
+        F.col("machine_uid").alias("machine")).alias("issue"))
+    by_refresh = nlog.where((F.col("op") == "refresh") & F.col("failed").isNull()).select(
+        F.col("issued_token_hash").alias("token"),
+        F.struct("ts", "seq", F.col("machine_uid_norm").alias("machine")).alias("issue"))
+    return by_login.unionByName(by_refresh).where(F.col("token") != "").groupBy("token").agg(F.min("issue").alias("issue"))
+
+
+def presented_tokens(nlog: DataFrame, issued: DataFrame) -> DataFrame:
+    """Refreshes and logouts, with the earlier request that would have issued their token (if any)."""
+    asked = nlog.where(F.col("op").isin("refresh", "logout")).select(
+        "seq", "ts", "op", "failed", "machine_uid_norm", F.col("token_norm").alias("token"),
+        F.when(F.col("issued_token_hash") != "", F.col("issued_token_hash")).alias("successor"))
+    earlier = F.struct("issue.ts", "issue.seq") < _position()
+    return asked.join(issued, "token", "left").withColumn("issue", F.when(earlier, F.col("issue")))
+
+
+def rotations(presented: DataFrame) -> DataFrame:
+    """The request that rotates each token, were its session still alive: (token, rotation).
+
+    It is the first valid refresh before the token expires that comes from the
+    machine which got the token. On a chain that starts at a login, that machine
+    is the session's, so no look at the session is needed.
     """
-    login_rows = starts.select(
-        F.lit("login").alias("ev"), "session_key", F.col("session_key").alias("seq"), F.col("created_at").alias("ts"),
-        F.lit(None).cast("string").alias("failed"), F.lit(None).cast("string").alias("machine_uid_norm"),
-        F.lit(None).cast("string").alias("token_norm"), F.lit(None).cast("string").alias("issued_token_hash"),
-        "machine_uid", "expires_at", "login_token", "ext_ts", "ext_seq", "ext_reason")
-    req_rows = attributed.where(F.col("session_key").isNotNull()).select(
-        F.col("op").alias("ev"), "session_key", "seq", "ts", "failed", "machine_uid_norm", "token_norm",
-        "issued_token_hash",
-        F.lit(None).cast("string").alias("machine_uid"), F.lit(None).cast("timestamp").alias("expires_at"),
-        F.lit(None).cast("string").alias("login_token"), F.lit(None).cast("timestamp").alias("ext_ts"),
-        F.lit(None).cast("bigint").alias("ext_seq"), F.lit(None).cast("string").alias("ext_reason"))
-    events = (login_rows.unionByName(req_rows)
-              .repartition("session_key")
-              .sortWithinPartitions("session_key", "ts", "seq"))
-    return events.mapInArrow(_replay_partition, REPLAY_SCHEMA)
+    able = presented.where(
+        (F.col("op") == "refresh") & F.col("failed").isNull() & F.col("issue").isNotNull()
+        & (F.col("ts") <= F.col("issue.ts") + F.lit(TOKEN_TTL)) & (F.col("machine_uid_norm") == F.col("issue.machine")))
+    return able.groupBy("token").agg(F.min(F.struct("ts", "seq", "successor")).alias("rotation"))
+
+
+def session_tokens(issued: DataFrame, rotated: DataFrame, starts: DataFrame) -> DataFrame:
+    """Tokens on an unbroken chain of rotations from a login, with their session and own rotation."""
+    links = (rotated.where(F.col("rotation.successor").isNotNull())
+             .groupBy(F.col("rotation.successor").alias("child")).agg(F.min_by("token", "rotation").alias("parent")))
+    roots = starts.where(F.col("login_token") != "").select(
+        F.col("login_token").alias("root"), "session_key", "expires_at")
+    chained = resolve_chains(links).join(roots, "root").select(F.col("child").alias("token"), "session_key", "expires_at")
+    alive = F.col("issue.ts") <= F.col("expires_at")
+    rotation = F.when(F.col("rotation.ts") <= F.col("expires_at"), F.col("rotation"))
+    return (chained.unionByName(roots.withColumnRenamed("root", "token"))
+            .join(issued, "token").where(alive).join(rotated, "token", "left")
+            .select("token", "session_key", "issue", rotation.alias("rotation")))
 
 
 # ---------------------------------------------------------------- the rebuilt state
 
 class AccountState:
-    """Every derived account table, computed once per log and shared by the reports."""
+    """Every derived account table; what several reports share is computed once per log."""
 
     def __init__(self, log: DataFrame):
-        self.nlog = normalised_log(log).checkpoint(eager=True)
+        self.nlog = normalised_log(log)
         self.registrations = register_users(self.nlog)
-        self.logins = match_logins(self.nlog, self.registrations).checkpoint(eager=True)
-        self.starts = session_starts(self.logins).checkpoint(eager=True)
-        self.attributed = attribute_requests(self.nlog, self.starts).checkpoint(eager=True)
-        self.replayed = replay(self.starts, self.attributed).checkpoint(eager=True)
+
+    @cached_property
+    def logins(self) -> DataFrame:
+        return match_logins(self.nlog, self.registrations).checkpoint(eager=True)
+
+    @cached_property
+    def _starts(self) -> DataFrame:
+        return session_starts(self.logins).checkpoint(eager=True)
+
+    @cached_property
+    def _tokens_and_requests(self) -> tuple[DataFrame, DataFrame]:
+        """Tokens that exist while their session lives, and requests with the token they present."""
+        issued = issued_tokens(self.nlog, self._starts).checkpoint(eager=True)
+        presented = presented_tokens(self.nlog, issued).checkpoint(eager=True)
+        tokens = session_tokens(issued, rotations(presented), self._starts).checkpoint(eager=True)
+        known = tokens.select("token", "session_key", "rotation")
+        return tokens, presented.join(known, "token", "left")
+
+    @cached_property
+    def _ends(self) -> DataFrame:
+        """Login sessions with the position and reason of their end.
+
+        Up to a session's end its tokens are as if it never ended, so the first
+        logout with such a token is the first that counts.
+        """
+        requests = self._tokens_and_requests[1]
+        logouts = requests.where(
+            (F.col("op") == "logout") & F.col("failed").isNull() & F.col("session_key").isNotNull()
+            & F.col("issue").isNotNull() & (F.col("machine_uid_norm") == F.col("issue.machine")))
+        first = logouts.groupBy("session_key").agg(F.min(_position()).alias("_logout"))
+        by_logout = F.col("_logout").isNotNull() & (F.col("taken_at").isNull() | (F.col("_logout") < F.col("taken_at")))
+        return self._starts.join(first, "session_key", "left").select(
+            "session_key", "session_id", "email", "machine_uid", "created_at", "expires_at",
+            F.when(by_logout, F.col("_logout")).otherwise(F.col("taken_at")).alias("end"),
+            F.when(by_logout, F.lit(LOGOUT_REASON)).otherwise(F.col("taken_reason")).alias("revoked_reason"),
+        ).checkpoint(eager=True)
 
     # tables ------------------------------------------------------------
     def users(self) -> DataFrame:
@@ -366,43 +289,60 @@ class AccountState:
         return upsert_machines(self.logins)
 
     def sessions(self) -> DataFrame:
-        ends = self.replayed.where(F.col("row_kind") == "session").select("session_key", "revoked_at", "revoked_reason")
-        return self.starts.join(ends, "session_key", "left").select(
-            "session_id", "email", "machine_uid", "created_at", "expires_at", "revoked_at", "revoked_reason")
+        return self._ends.select("session_id", "email", "machine_uid", "created_at", "expires_at",
+                                 F.col("end.ts").alias("revoked_at"), "revoked_reason")
 
     def refresh_tokens(self) -> DataFrame:
-        toks = self.replayed.where(F.col("row_kind") == "token")
-        return toks.join(self.starts.select("session_key", "session_id", "email"), "session_key").select(
-            "token_hash", "session_id", "email", "created_at", "expires_at", "revoked_at", "revoked_reason",
-            F.col("replaced_by"))
+        end = F.col("end")
+        tokens = self._tokens_and_requests[0].join(self._ends.drop("created_at", "expires_at"), "session_key")
+        rotated = F.col("rotation").isNotNull() & (end.isNull() | (F.struct("rotation.ts", "rotation.seq") < end))
+        return tokens.where(end.isNull() | (F.struct("issue.ts", "issue.seq") < end)).select(
+            F.col("token").alias("token_hash"), "session_id", "email", F.col("issue.ts").alias("created_at"),
+            (F.col("issue.ts") + F.lit(TOKEN_TTL)).alias("expires_at"),
+            F.when(rotated, F.col("rotation.ts")).otherwise(end["ts"]).alias("revoked_at"),
+            F.when(rotated, F.lit(ROTATION_REASON)).otherwise(F.col("revoked_reason")).alias("revoked_reason"),
+            F.when(rotated, F.col("rotation.successor")).alias("replaced_by"))
 
     # request verdicts --------------------------------------------------
-    def _verdicts(self, op: str) -> DataFrame:
-        reqs = self.attributed.where(F.col("op") == op)
-        rep = self.replayed.where(F.col("row_kind") == "request").select(
-            "seq", F.col("outcome").alias("_outcome"), F.col("ended").alias("_ended"), "found", "session_key")
-        j = reqs.drop("session_key").join(rep, "seq", "left")
-        fallback = F.when(F.col("failed").isNotNull(), F.lit(INVALID_INPUT)).otherwise(F.lit(INVALID_TOKEN))
-        sid = self.starts.select("session_key", F.col("session_id").alias("_sid"))
-        j = j.join(sid, "session_key", "left")
-        return j.select(
-            "seq", "ts", "op", "machine_uid_norm", "token_norm",
-            F.when(F.coalesce(F.col("found"), F.lit(False)), F.col("_sid")).alias("session_id"),
-            F.coalesce(F.col("_outcome"), fallback).alias("outcome"),
-            F.coalesce(F.col("_ended"), F.lit(False)).alias("ended"))
+    def _judged(self) -> DataFrame:
+        """Refreshes and logouts with the state of token and session just before them, and their outcome."""
+        r = self._tokens_and_requests[1].join(
+            self._ends.select("session_key", "session_id", "email", "machine_uid", "expires_at", "end"),
+            "session_key", "left")
+        end, at = F.col("end"), _position()
+        found = (F.col("session_key").isNotNull() & F.col("issue").isNotNull()
+                 & (end.isNull() | (F.struct("issue.ts", "issue.seq") < end)))
+        rotated_at = F.struct("rotation.ts", "rotation.seq")
+        rotated = F.col("rotation").isNotNull() & (rotated_at < at) & (end.isNull() | (rotated_at < end))
+        r = r.withColumns({"found": found, "rotated": F.coalesce(found & rotated, F.lit(False))}).withColumns({
+            "token_expires_at": F.col("issue.ts") + F.lit(TOKEN_TTL),
+            "session_revoked_at": F.when(end < at, end["ts"]),
+        }).withColumn("token_revoked_at", F.when(F.col("rotated"), F.col("rotation.ts"))
+                      .otherwise(F.col("session_revoked_at")))
+        # a session's end revokes all its tokens, so the token's state covers it
+        unusable = ((F.col("op") == "refresh")
+                    & (F.col("token_revoked_at").isNotNull() | (F.col("ts") > F.col("token_expires_at"))
+                       | (F.col("ts") > F.col("expires_at"))))
+        outcome = (F.when(F.col("failed").isNotNull(), INVALID_INPUT)
+                   .when(~F.col("found") | unusable, INVALID_TOKEN)
+                   .when(F.col("machine_uid_norm") != F.col("machine_uid"), MACHINE_MISMATCH)
+                   .otherwise("ok"))
+        return r.withColumns({
+            "outcome": outcome,
+            "session_id": F.when(F.col("found"), F.col("session_id")),
+            "ended": F.coalesce((F.col("op") == "logout") & (end == at), F.lit(False)),
+        })
 
     def refreshes(self) -> DataFrame:
-        return self._verdicts("refresh")
+        return self._judged().where(F.col("op") == "refresh")
 
     def logouts(self) -> DataFrame:
-        return self._verdicts("logout")
+        return self._judged().where(F.col("op") == "logout")
 
     def lookups(self) -> DataFrame:
-        rep = self.replayed.where((F.col("row_kind") == "request") & F.col("found"))
-        info = self.starts.select("session_key", "session_id", "email", "machine_uid")
-        return rep.join(info, "session_key").select(
-            "seq", "token_hash", "session_id", "email", "machine_uid", "token_expires_at", "token_revoked_at",
-            "session_expires_at", "session_revoked_at", "token_revoked_reason")
+        return self._judged().where("found").select(
+            "seq", F.col("token").alias("token_hash"), "session_id", "email", "machine_uid", "token_expires_at",
+            "token_revoked_at", F.col("expires_at").alias("session_expires_at"), "session_revoked_at")
 
 
 # ---------------------------------------------------------------- reports
@@ -426,10 +366,9 @@ def token_lineage(tokens: DataFrame) -> DataFrame:
 
 def token_reuse(state: AccountState) -> DataFrame:
     """Valid refreshes that presented a token already rotated away."""
-    lk = state.lookups().where(F.col("token_revoked_reason") == ROTATION_REASON)
-    reqs = state.refreshes().where(F.col("outcome") != INVALID_INPUT)
-    return reqs.join(lk.select("seq", "email", "token_hash", F.col("token_revoked_at").alias("rotated_at")), "seq").select(
-        "seq", "ts", "session_id", "email", F.col("machine_uid_norm").alias("machine_uid"), "token_hash", "rotated_at")
+    return state.refreshes().where(F.col("rotated") & (F.col("outcome") != INVALID_INPUT)).select(
+        "seq", "ts", "session_id", "email", F.col("machine_uid_norm").alias("machine_uid"),
+        F.col("token").alias("token_hash"), F.col("rotation.ts").alias("rotated_at"))
 
 
 def login_history(state: AccountState) -> DataFrame:

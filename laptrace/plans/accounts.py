@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,22 @@ def _state(spark: SparkSession, root: str) -> A.AccountState:
     return A.AccountState(read_table(spark, root, "auth_log"))
 
 
+def _written(spark: SparkSession, table: DataFrame, name: str, output: str | None) -> DataFrame:
+    """Write an account table under ``output`` (by default a new shared folder) and read it back."""
+    path = os.path.join(output or scratch_dir(spark, "accounts"), name)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def validate_accounts(spark: SparkSession, root: str) -> DataFrame:
     return A.validate_accounts(read_table(spark, root, "auth_log"))
 
 
-def register_users(spark: SparkSession, root: str) -> DataFrame:
-    nlog = A.normalised_log(read_table(spark, root, "auth_log"))
-    return A.register_users(nlog).select("seq", "email", "display_name", "outcome", "created_at")
+def register_users(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The outcome of every registration; accounts created go to the ``users`` table."""
+    registrations = A.register_users(A.normalised_log(read_table(spark, root, "auth_log")))
+    _written(spark, A.users_table(registrations).drop("user_seq"), "users", output)
+    return registrations.select("seq", "email", "display_name", "outcome", "created_at")
 
 
 def match_logins(spark: SparkSession, root: str) -> DataFrame:
@@ -35,12 +45,14 @@ def upsert_machines(spark: SparkSession, root: str) -> DataFrame:
     return A.upsert_machines(A.match_logins(nlog, A.register_users(nlog)))
 
 
-def login_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return _state(spark, root).sessions()
+def login_sessions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the ``sessions`` table and return its rows."""
+    return _written(spark, _state(spark, root).sessions(), "sessions", output)
 
 
-def token_rotation(spark: SparkSession, root: str) -> DataFrame:
-    return _state(spark, root).refresh_tokens()
+def token_rotation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the ``refresh_tokens`` table and return its rows."""
+    return _written(spark, _state(spark, root).refresh_tokens(), "refresh_tokens", output)
 
 
 def classify_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -52,7 +64,7 @@ def apply_logouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookup_tokens(spark: SparkSession, root: str) -> DataFrame:
-    return _state(spark, root).lookups().drop("token_revoked_reason")
+    return _state(spark, root).lookups()
 
 
 def cascade_revocation(spark: SparkSession, root: str) -> DataFrame:
@@ -89,14 +101,10 @@ def rebuild_accounts(spark: SparkSession, root: str, output: str | None = None)
     s = _state(spark, root)
     tables = {"users": s.users(), "machines": s.machines(), "sessions": s.sessions(),
               "refresh_tokens": s.refresh_tokens()}
-    summary = None
-    for name, df in tables.items():
-        path = os.path.join(base, name)
-        df.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows", F.lit(path).alias("path"))
-        summary = written if summary is None else summary.unionByName(written)
-    return summary
+    return reduce(DataFrame.unionByName, [
+        _written(spark, table, name, base).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table"), "rows", F.lit(os.path.join(base, name)).alias("path"))
+        for name, table in tables.items()])
 
 
 # ---------------------------------------------------------------- DuckDB SQL stating what the queries above return (used by tests)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import random
 from datetime import datetime, timedelta
 
 import pytest
 
 from laptrace.operators import accounts as A
+from laptrace.plans import accounts as jobs
 from laptrace.sources.tables import AUTH_LOG, read_table
 
 SESSION_TTL = timedelta(hours=720)
@@ -258,3 +261,75 @@ def test_random_logs_match_sequential_model(spark, rows):
     assert {r.session_id: (r.revoked_at, r.revoked_reason) for r in state.sessions().collect()} == model["sessions"]
     assert {r.token_hash: (r.session_id, r.revoked_at, r.revoked_reason, r.replaced_by)
             for r in state.refresh_tokens().collect()} == model["tokens"]
+
+
+def _small_worlds(seed, worlds):
+    """Made-up request logs of many separate groups of users, so one run covers many orders of events."""
+    rnd, rows, t0 = random.Random(seed), [], datetime(2026, 1, 5)
+    for w in range(worlds):
+        issued = []
+        span = rnd.choice([3, 200, 900])
+        for ts in sorted(t0 + timedelta(hours=rnd.randint(0, span)) for _ in range(rnd.randint(4, 30))):
+            seq = len(rows) + 1
+            r = {f.name: None for f in AUTH_LOG.fields}
+            r |= {"seq": seq, "ts": ts, "op": rnd.choice(["register", "login", "login"] + ["refresh"] * 5 + ["logout"])}
+            if r["op"] in ("register", "login"):
+                r |= {"email": f"{rnd.choice('ab')}{w}@x.example", "display_name": "N", "password_bytes": 9}
+            if r["op"] != "register":
+                r["machine_uid"] = f"m{w}-{rnd.choice([1, 1, 1, 2])}"
+            if r["op"] in ("login", "refresh"):
+                r["issued_token_hash"] = rnd.choice([f"t{seq}"] * 9 + [None])
+            if r["op"] == "login":
+                r |= {"password_ok": rnd.random() < 0.9, "device_name": "pc", "session_id": f"s{seq}"}
+            if r["op"] in ("refresh", "logout"):
+                r["token_hash"] = rnd.choice(issued[-3:] + ["unknown"]) if issued else None
+            if r["issued_token_hash"]:
+                issued.append(r["issued_token_hash"])
+            rows.append(r)
+    return rows
+
+
+def test_many_small_logs_match_sequential_model(spark):
+    rows = _small_worlds(7, 400)
+    state, model = A.AccountState(spark.createDataFrame(rows, AUTH_LOG)), sequential_model(rows)
+    refreshes = {r.seq: r.outcome for r in state.refreshes().collect()}
+    assert refreshes == model["refresh"]
+    assert set(refreshes.values()) == {"ok", A.INVALID_INPUT, A.INVALID_TOKEN, A.MACHINE_MISMATCH}
+    assert {r.seq: (r.outcome, r.ended) for r in state.logouts().collect()} == model["logout"]
+    assert {r.seq: (r.session_id, r.token_revoked_at, r.session_revoked_at)
+            for r in state.lookups().collect()} == model["lookup"]
+    assert {r.session_id: (r.revoked_at, r.revoked_reason) for r in state.sessions().collect()} == model["sessions"]
+    assert {r.token_hash: (r.session_id, r.revoked_at, r.revoked_reason, r.replaced_by)
+            for r in state.refresh_tokens().collect()} == model["tokens"]
+
+
+def test_audit_finds_every_kind_of_breach(spark):
+    t0 = datetime(2026, 1, 5)
+    users = spark.createDataFrame([("a@x", t0), ("a@x", t0), ("b@x", None)], "email string, created_at timestamp")
+    machines = spark.createDataFrame([("m1", t0)], "machine_uid string, created_at timestamp")
+    sessions = spark.createDataFrame(
+        [("s1", "a@x", "m1", t0, None), ("s2", "a@x", "m2", t0, None), ("s3", "c@x", "m1", t0, t0)],
+        "session_id string, email string, machine_uid string, created_at timestamp, revoked_at timestamp")
+    # made-up token names
+    tokens = spark.createDataFrame(
+        [("t1", "s1", "a@x", t0, "t9"), ("t2", "s7", None, t0, None)],
+        "token_hash string, session_id string, email string, created_at timestamp, replaced_by string")
+    found = {(r.table, r.rule, r.value, r.rows) for r in A.audit_constraints(users, machines, sessions, tokens).collect()}
+    assert found == {
+        ("users", "unique email", "a@x", 2), ("users", "not null created_at", "b@x", 1),
+        ("sessions", "sessions.email in users", "c@x", 1),
+        ("sessions", "sessions.machine_uid in machines", "m2", 1),
+        ("sessions", "one live session per email", "a@x", 2),
+        ("refresh_tokens", "not null email", "t2", 1),
+        ("refresh_tokens", "refresh_tokens.session_id in sessions", "s7", 1),
+        ("refresh_tokens", "refresh_tokens.replaced_by in refresh_tokens", "t9", 1),
+    }
+
+
+def test_jobs_write_their_tables(spark, tiny, tmp_path):
+    for job, table in ((jobs.login_sessions, "sessions"), (jobs.token_rotation, "refresh_tokens")):
+        shown = job(spark, tiny, str(tmp_path))
+        assert shown.count() == spark.read.parquet(os.path.join(tmp_path, table)).count() > 0
+    registered = jobs.register_users(spark, tiny, str(tmp_path))
+    written = spark.read.parquet(os.path.join(tmp_path, "users"))
+    assert written.count() == registered.where("outcome = 'created'").count() > 0
