@@ -18,7 +18,7 @@ from laptrace.plans.capture import capture_messages
 from laptrace.session import scratch_dir
 from laptrace.sources import topic_store
 from laptrace.sources.tables import read_table, stream_table
-from laptrace.streaming import ingest, timing
+from laptrace.streaming import ingest, timing, windows
 from laptrace.streaming.publish import start_publish_stream, stop_runs, stop_stream
 from laptrace.streaming.sessions import sessionize_stream
 
@@ -58,13 +58,18 @@ def stream_bronze(spark: SparkSession, root: str, output: str | None = None) ->
 
 
 def stream_windows(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Five-minute buckets on the topic stream, emitted as they end, drained on stop."""
+    """Five-minute buckets on the topic stream, emitted as they end and, on stop, as far as they got."""
     base = output or scratch_dir(spark, "stream-windows")
-    out, state = os.path.join(base, "emitted"), os.path.join(base, "state")
-    ingest.start_window_stream(_topic_stream(spark, root), _registry(spark, root), out, state,
-                               os.path.join(base, "checkpoint")).awaitTermination()
-    ingest.drain_windows(spark, out, state)
-    return ingest.emitted_windows(spark, out)
+    sink, stops, checkpoint = (os.path.join(base, name) for name in ("emitted", "stops", "checkpoint"))
+
+    def count() -> None:
+        windows.start_window_stream(_topic_stream(spark, root), windows.stop_stream(spark, stops), _registry(spark, root),
+                                    sink, checkpoint).awaitTermination()
+
+    count()
+    windows.stop_buckets(spark, checkpoint, stops)
+    count()
+    return spark.read.parquet(sink)
 
 
 def stream_sessionize(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

@@ -3,9 +3,6 @@
 * ``start_bronze_streams``: continuous topic -> bronze ingest, one exactly-once
   file sink per topic table and one for other topics, each with its checkpoint. No watermark: late rows
   are always written.
-* ``start_window_stream``: 5-minute buckets emitted once event time passes
-  their end; rows for an already emitted bucket are emitted again as a delta,
-  and ``drain_windows`` emits the buckets still open when the stream stops.
 * ``start_topic_metrics_stream``: per (topic, partition) running counters in
   complete mode; every micro-batch rewrites the per-topic report.
 * ``start_dedup_stream``: silver de-duplication bounded by a delay between
@@ -74,82 +71,6 @@ def read_stream_bronze(spark: SparkSession, base: str, topics=messages.TOPICS) -
     return landed.unionByName(spark.read.schema(landed.schema).parquet(others)) if paths.exists(spark, others) else landed
 
 
-def _window_rows(stream: DataFrame, registry: Registry) -> DataFrame:
-    decoded = bronze.default_envelope(messages.decode_messages(stream, registry).accepted)
-    return decoded.withColumn("_version", messages.schema_version_of(registry, F.col("schema_id")))
-
-
-WINDOW_KEY = ["topic", "usuario_id", "session_id", "window_start"]
-_OPEN_COLS = [*WINDOW_KEY, "window_end", "records", "schema_versions"]
-
-
-def _latest_state(spark: SparkSession, state_dir: str, before: int | None = None):
-    """(open buckets, max event time seen) of the latest completed batch before ``before``."""
-    latest = paths.latest_batch(spark, state_dir, before, marker="clock/_SUCCESS")
-    if latest is None:
-        return None, None
-    folder = os.path.join(state_dir, f"batch={latest}")
-    clock = spark.read.parquet(os.path.join(folder, "clock")).first()
-    return spark.read.parquet(os.path.join(folder, "open")), clock.max_event_ms
-
-
-def start_window_stream(stream: DataFrame, registry: Registry, out_dir: str, state_dir: str, checkpoint: str,
-                        window_seconds: int = 300, delay_ms: int = 600_000,
-                        available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
-    """Emit each bucket once event time (minus ``delay_ms``) passes its end.
-
-    Every micro-batch adds its per-bucket counts and versions to the table of
-    open buckets (rewritten under the batch id, so a retried batch redoes the
-    same step), emits the buckets the watermark has passed into
-    ``out_dir/batch=<id>`` and keeps the rest open. A row for a bucket that was
-    already emitted re-opens it and is emitted at once as a further row with
-    the same key. ``drain_windows`` emits what is still open when the stream
-    stops.
-    """
-    length = int(window_seconds) * 1000
-    rows = _window_rows(stream, registry)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_open, prev_clock = _latest_state(spark, state_dir, batch_id)
-        start = F.col("event_time") - F.pmod(F.col("event_time"), F.lit(length))
-        delta = (batch.groupBy("topic", "usuario_id", "session_id", start.alias("_start"))
-                 .agg(F.count(F.lit(1)).alias("records"), F.collect_set("_version").alias("schema_versions"))
-                 .select("topic", "usuario_id", "session_id", F.timestamp_millis("_start").alias("window_start"),
-                         F.timestamp_millis(F.col("_start") + F.lit(length)).alias("window_end"), "records",
-                         "schema_versions")).checkpoint(eager=True)
-        batch_max = batch.agg(F.max("event_time").alias("m")).first().m
-        clock = max(x for x in (prev_clock, batch_max) if x is not None) if (prev_clock or batch_max) else None
-        both = delta if prev_open is None else prev_open.select(*_OPEN_COLS).unionByName(delta)
-        merged = (both.groupBy(*WINDOW_KEY, "window_end")
-                  .agg(F.sum("records").cast("bigint").alias("records"),
-                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("schema_versions")))).alias("schema_versions")))
-        passed = F.unix_millis("window_end") <= F.lit((clock or 0) - delay_ms)
-        merged = merged.checkpoint(eager=True)
-        merged.where(passed).write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
-        folder = os.path.join(state_dir, f"batch={batch_id}")
-        merged.where(~passed).write.mode("overwrite").parquet(os.path.join(folder, "open"))
-        spark.createDataFrame([(clock,)], "max_event_ms long").write.mode("overwrite").parquet(
-            os.path.join(folder, "clock"))
-
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
-
-
-def drain_windows(spark: SparkSession, out_dir: str, state_dir: str) -> None:
-    """On stop: emit every bucket that is still open."""
-    open_buckets, _ = _latest_state(spark, state_dir)
-    if open_buckets is not None:
-        open_buckets.write.mode("overwrite").parquet(os.path.join(out_dir, "batch=drained"))
-
-
-def emitted_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Bucket rows written by the window stream and its drain step."""
-    if not paths.exists(spark, out_dir):
-        return None
-    return spark.read.parquet(out_dir).select(*_OPEN_COLS)
-
-
 def start_topic_metrics_stream(stream: DataFrame, registry: Registry, report: str, checkpoint: str,
                                available_now: bool = True, interval: str = "5 seconds") -> StreamingQuery:
     """Running per-partition counters; each micro-batch rewrites the per-topic report."""

@@ -13,7 +13,7 @@ from laptrace.operators import sessions
 from laptrace.plans import topics
 from laptrace.sources import topic_store
 from laptrace.sources.tables import read_table, stream_table
-from laptrace.streaming import ingest
+from laptrace.streaming import ingest, windows
 from laptrace.streaming.sessions import sessionize_stream
 
 
@@ -137,14 +137,21 @@ def test_stream_windows_across_batches(spark, sf001):
     for i, f in enumerate(files):
         shutil.copy(f, os.path.join(source, f"topic_messages-{i}.parquet"))
     base = tempfile.mkdtemp(prefix="stream-windows-")
-    out, state = os.path.join(base, "out"), os.path.join(base, "state")
-    stream = stream_table(spark, source, "topic_messages", max_files_per_trigger=1)
-    ingest.start_window_stream(stream, topics._registry(spark, sf001), out, state, os.path.join(base, "ckpt"),
-                               delay_ms=0).awaitTermination()
-    before_drain = ingest.emitted_windows(spark, out).count()
-    ingest.drain_windows(spark, out, state)
-    got = ingest.emitted_windows(spark, out)
-    assert 0 < before_drain < got.count()
+    sink, stops, checkpoint = (os.path.join(base, name) for name in ("out", "stops", "checkpoint"))
+
+    def run():
+        stream = stream_table(spark, source, "topic_messages", max_files_per_trigger=1)
+        windows.start_window_stream(stream, windows.stop_stream(spark, stops), topics._registry(spark, sf001), sink,
+                                    checkpoint, delay="0 seconds").awaitTermination()
+        return spark.read.parquet(sink).count()
+
+    emitted = run()
+    windows.stop_buckets(spark, checkpoint, stops)
+    assert 0 < emitted < run()
+    drained = run()
+    windows.stop_buckets(spark, checkpoint, stops)
+    assert drained == run()  # a drained bucket does not come again
+    got = spark.read.parquet(sink)
     merged = got.groupBy("topic", "usuario_id", "session_id", "window_start").agg(
         F.sum("records").alias("records"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("schema_versions")))).alias("v"))
