@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laptrace.functions.columns import window_start_ms
+from laptrace.operators.compaction import TARGET_BYTES, compact, live_rows
 from laptrace.operators.messages import Registry, decode_messages, table_of_topic, topic_table_path
 from laptrace.sources import paths
 
@@ -168,14 +169,26 @@ def read_bronze(spark: SparkSession, base: str, tables: list[str], lineage: bool
     schema = T.StructType((LINEAGE_SCHEMA.fields if lineage else []) + BRONZE_SCHEMA.fields)
     out = None
     for table in tables:
-        df = (spark.read.schema(schema).option("basePath", os.path.join(base, table))
-              .parquet(os.path.join(base, table)).withColumn("table", F.lit(table)))
+        df = live_rows(spark, os.path.join(base, table), schema).drop("_file", "_size").withColumn("table", F.lit(table))
         out = df if out is None else out.unionByName(df)
     if out is None:
         out = spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("table", T.StringType())]))
     return out
 
 
+def compact_bronze(spark: SparkSession, base: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge the small files of all bronze tables under ``base``; a row per partition directory.
+
+    No row changes or moves to another directory, and readers see every row once
+    throughout. Directories merged before stay as they are until rows are appended.
+    """
+    schema = T.StructType(LINEAGE_SCHEMA.fields + BRONZE_SCHEMA.fields)
+    done = [compact(spark, os.path.join(base, table), schema, PARTITION_COLUMNS, target_bytes).select(F.lit(table).alias("table"), "*")
+            for table in tables_in(spark, base)]
+    empty = "table string, usuario_id string, session_id string, year int, month int, day int, hour int, rows bigint, files_before bigint, files_after bigint"
+    return reduce(DataFrame.unionByName, done) if done else spark.createDataFrame([], empty)
+
+
 def partition_report(landed: DataFrame) -> DataFrame:
     """Rows per written partition directory."""
     return landed.groupBy("table", *PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
