@@ -56,3 +56,19 @@ def small_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a dimension table only after checking it is small; otherwise join normally."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def last_known(df: DataFrame, keys: list[str], order: list[str], value: Column, name: str, bucket: Column) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` up to each row, its own included, within the keys.
+
+    As in ``previous_values``, rows are scanned per bucket, and a bucket starts
+    from the last value of the key's buckets before it. Buckets follow the order.
+    """
+    d = df.withColumns({"_bkt": bucket, "_value": value})
+    so_far = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = d.where(F.col("_value").isNotNull()).groupBy(*keys, "_bkt").agg(F.max_by("_value", F.struct(*order)).alias("_last"))
+    every = d.select(*keys, "_bkt").distinct().join(last, [*keys, "_bkt"], "left")
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carry = every.select(*keys, "_bkt", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
+    return (d.withColumn("_own", F.last("_value", ignorenulls=True).over(so_far)).join(carry, [*keys, "_bkt"], "left")
+            .withColumn(name, F.coalesce("_own", "_carry")).drop("_bkt", "_value", "_own", "_carry"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.operators import gold, quarantine, silver
+from laptrace.operators import gold, quarantine, silver, telemetry
 from laptrace.plans.topics import decoded_messages, defaulted_messages
 from laptrace.session import scratch_dir
 from laptrace.sources.tables import read_table
@@ -98,6 +98,23 @@ def lap_time_loss(spark: SparkSession, root: str) -> DataFrame:
     return gold.lap_time_loss(d, gold.lap_ends(d), silver.session_summary(d))
 
 
+def lap_telemetry(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write every physics sample with its lap, place and lap time as a silver table; returns its rows."""
+    path = output or scratch_dir(spark, "lap-telemetry")
+    telemetry.lap_telemetry(_deduped(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def braking_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Where on each lap a driver brakes, how hard and for how long, and the speed lost."""
+    return telemetry.braking_zones(telemetry.lap_telemetry(_deduped(spark, root)))
+
+
+def incident_log(spark: SparkSession, root: str) -> DataFrame:
+    """Penalties and damaging hits with driver, lap and place on the track."""
+    return telemetry.incident_log(_deduped(spark, root))
+
+
 def quarantine_telemetry(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Part decoded telemetry into clean and quarantined tables; returns the fields that break a rule."""
     path = output or scratch_dir(spark, "gated")
