@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.operators import gold, quarantine, silver, telemetry
+from laptrace.operators import gold, quarantine, ratings, silver, telemetry
 from laptrace.plans.topics import decoded_messages, defaulted_messages
 from laptrace.session import scratch_dir
 from laptrace.sources.tables import read_table
@@ -110,6 +110,12 @@ def braking_zones(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.braking_zones(telemetry.lap_telemetry(_deduped(spark, root)))
 
 
+def driver_ratings(spark: SparkSession, root: str, weight: float = 1.0) -> DataFrame:
+    """Each driver's pace with the effects of track and car taken out."""
+    d = _deduped(spark, root).checkpoint(eager=True)
+    return ratings.driver_ratings(gold.lap_ends(d), silver.session_summary(d), weight)
+
+
 def incident_log(spark: SparkSession, root: str) -> DataFrame:
     """Penalties and damaging hits with driver, lap and place on the track."""
     return telemetry.incident_log(_deduped(spark, root))
