@@ -1,6 +1,6 @@
 """Account tables rebuilt from the account service's request log.
 
-The service handles one request at a time; here the whole log is replayed as
+The service handles one request at a time; here the whole log is judged by
 batch jobs. Requests take effect in order of (ts, seq).
 
 * Validation, registrations, login matching, machines and the login-driven

@@ -1,4 +1,4 @@
-"""Account queries: the request log replayed into users, machines, sessions and tokens."""
+"""Account queries: the request log turned into users, machines, sessions and tokens."""
 
 from __future__ import annotations
 
