@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +206,15 @@ def test_stream_bronze_lands_every_topic(spark, sf001):
         query.awaitTermination()
     counts = {r.table: r["count"] for r in ingest.read_stream_bronze(spark, base).groupBy("table").count().collect()}
     assert set(counts) == {"bronze/acc_statics", "bronze/acc_pit_v1"} and len(set(counts.values())) == 1
+
+
+@pytest.mark.parametrize("name", ["live_timing"])
+def test_streams_read_tables_kept_as_folders(spark, sf001, tmp_path, name):
+    """A table may be one Parquet file or a folder of them."""
+    from laptrace.plans import streams
+
+    for table in ("topic_messages", "page_captures", "schema_registry"):
+        read_table(spark, sf001, table).repartition(2).write.parquet(str(tmp_path / f"{table}.parquet"))
+    query = getattr(streams, name)
+    found, expected = (Counter(query(spark, root).drop("event_time").collect()) for root in (str(tmp_path), sf001))
+    assert found == expected and found
