@@ -208,7 +208,7 @@ def test_stream_bronze_lands_every_topic(spark, sf001):
     assert set(counts) == {"bronze/acc_statics", "bronze/acc_pit_v1"} and len(set(counts.values())) == 1
 
 
-@pytest.mark.parametrize("name", ["live_timing", "stream_dedup_silver", "stream_sessionize"])
+@pytest.mark.parametrize("name", ["live_timing", "stream_dedup_silver", "stream_sessionize", "stream_topic_metrics"])
 def test_streams_read_tables_kept_as_folders(spark, sf001, tmp_path, name):
     """A table may be one Parquet file or a folder of them."""
     from laptrace.plans import streams
