@@ -68,3 +68,12 @@ def test_blocks_with_their_size():
     schema = {"type": "array", "items": "int"}
     cursor = avro_columns.Bodies(pa.array([bytes([3, 4, 2, 4, 2, 6, 0]), b"\0"], pa.binary()))
     assert cursor.read(schema, np.arange(2)).to_pylist() == [[1, 2, 3], []] and cursor.whole().all()
+
+
+def test_captures_are_encoded_in_slices():
+    from laptrace.operators import encode
+
+    batch = pa.RecordBatch.from_pydict({"topic": ["t"] * 2500, "kind": ["physics"] * 2500, "seq": range(2500)})
+    found = list(encode._page_encoder({}, ["topic", "seq"])([batch]))
+    assert [len(b) for b in found] == [1000, 1000, 500]
+    assert pa.Table.from_batches(found).column("seq").to_pylist() == list(range(2500))
