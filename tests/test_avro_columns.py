@@ -77,3 +77,15 @@ def test_captures_are_encoded_in_slices():
     found = list(encode._page_encoder({}, ["topic", "seq"])([batch]))
     assert [len(b) for b in found] == [1000, 1000, 500]
     assert pa.Table.from_batches(found).column("seq").to_pylist() == list(range(2500))
+
+
+def test_messages_are_decoded_and_encoded_in_slices():
+    from laptrace.operators import encode, messages
+
+    names = ["topic", "partition", "offset", "timestamp", "schema_id", "value_len"]
+    numbers, ones = pa.array(range(2500)), pa.array([1] * 2500)
+    batch = pa.RecordBatch.from_arrays([numbers if n == "offset" else ones for n in names], names=names)
+    for run in (messages._decoder({}), encode._envelope_encoder({})):
+        found = list(run([batch]))
+        assert [len(b) for b in found] == [1000, 1000, 500]
+        assert pa.Table.from_batches(found).column("offset").to_pylist() == list(range(2500))
