@@ -16,7 +16,7 @@ words, so neither a task nor the driver holds the corpus' vocabulary.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -45,10 +45,26 @@ SCORED_WINDOWS = 512  # scored together
 DOCS = "doc_ids array<{kind}>, held_out binary, words binary, codes binary, hashes binary, pieces binary, lengths binary"
 
 
+#: small row groups and pages: whoever reads the blocks holds few of them at once. Their numbers are compressed already
+BLOCK_FILES = {"compression": "none", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
 def _number(column: pa.Array, row: int, kind) -> np.ndarray:
     return np.frombuffer(column[row].as_buffer(), kind)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers from 0 up, compressed, in the narrowest type that holds them; its width and their count stand before them."""
+    narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+    return np.array([narrow.itemsize, len(narrow)], "<i8").tobytes() + pa.compress(narrow.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: pa.Buffer, kind) -> np.ndarray:
+    """The numbers that packed() took."""
+    width, count = np.frombuffer(data, "<i8", 2).tolist()
+    return np.frombuffer(pa.decompress(data.slice(16), width * count, "zstd"), f"u{width}").astype(kind)
+
+
 @dataclass
 class Words:
     """A block of documents as numbers: each word's code, and hash and subword ids by code."""
@@ -63,7 +79,7 @@ class Words:
     @classmethod
     def read(cls, batch: pa.RecordBatch, row: int) -> Words:
         kinds = {"held_out": bool, "words": np.int64, "codes": np.int32, "hashes": np.uint64, "pieces": np.int32, "lengths": np.int64}
-        return cls(**{name: _number(batch.column(name), row, kind) for name, kind in kinds.items()})
+        return cls(**{name: unpacked(batch.column(name)[row].as_buffer(), kind) for name, kind in kinds.items()})
 
     def tokens(self, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Subword ids of all documents, each with an end id, and where each document begins."""
@@ -120,10 +136,8 @@ class Model:
         hidden += _times(a, value_place)
         hidden += own.take(late, axis=0)
         hidden += own_place
-        # by cluster, with the places behind a text's end (-1) left out
-        cluster = (target // CLUSTER).astype(np.int16)
-        seen = np.argsort(cluster, kind="stable")[np.count_nonzero(target < 0):]
-        cluster, member = cluster[seen], target[seen] % CLUSTER
+        seen = by_cluster(target)
+        cluster, member = target[seen] // CLUSTER, target[seen] % CLUSTER
         hidden = hidden.reshape(-1, HIDDEN).take(seen, axis=0)
         np.maximum(hidden, 0, out=hidden)
         top, low = hidden @ outer, np.empty((len(seen), CLUSTER), np.float32)
@@ -156,6 +170,11 @@ def windows(classes: np.ndarray, bounds: np.ndarray, row: np.ndarray, start: np.
     return context, np.where(place[:, STRIDE:] < length, own[:, STRIDE + 1:], -1)
 
 
+def by_cluster(target: np.ndarray) -> np.ndarray:
+    """Where the targets stand, by cluster; the places behind a text's end (-1) are left out."""
+    return np.argsort((target // CLUSTER).astype(np.int16), kind="stable")[np.count_nonzero(target < 0):]
+
+
 _MASK = np.where(np.arange(WINDOW)[None, :] <= np.arange(STRIDE, WINDOW)[:, None], 0, -1e9).astype(np.float32)
 
 
@@ -193,22 +212,21 @@ def forward(weights: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray,
 
 
 def log_chances(weights: list[np.ndarray], hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The log probability of each target class; the shares of clusters and of classes within the target's; rows by cluster."""
+    """For targets in order of cluster: their log probability; the shares of clusters and of classes within the target's; each cluster's rows."""
     outer, outer_bias, inner, inner_bias = weights[7:]
     cluster, member, each = target // CLUSTER, target % CLUSTER, np.arange(len(target))
-    order = np.argsort(cluster.astype(np.int16), kind="stable")
-    rows = np.split(order, np.searchsorted(cluster[order], np.arange(1, CLUSTER)))
-    shares = [hidden @ outer + outer_bias, np.empty((len(target), CLUSTER), np.float32)]
+    cuts = np.searchsorted(cluster, np.arange(CLUSTER + 1)).tolist()
+    rows = [slice(*ends) for ends in zip(cuts, cuts[1:])]
+    shares = [hidden @ outer + outer_bias, inner_bias[cluster]]
     for c, own in enumerate(rows):
-        shares[1][own] = hidden[own] @ inner[c] + inner_bias[c]
+        shares[1][own] += hidden[own] @ inner[c]
     total = np.zeros(len(target))
     for p, chosen in zip(shares, (cluster, member)):
-        p -= p.max(axis=1, keepdims=True)
+        _less_peaks(p)
         total += p[each, chosen]
-        np.exp(p, out=p)
-        mass = p.sum(axis=1, keepdims=True)
-        total -= np.log(mass[:, 0])
-        p /= mass
+        mass = _powers(p)
+        total -= np.log(mass)
+        p /= mass[:, None]
     return total, *shares, rows
 
 
@@ -216,7 +234,7 @@ def gradients(weights: list[np.ndarray], context: np.ndarray, target: np.ndarray
     """Mean loss of the targets and its gradient by every weight."""
     embed, place, query, key, value, first, first_bias, outer_, _, inner, _ = weights
     x, q, k, v, a, z, h = forward(weights, context)
-    seen = np.flatnonzero(target.reshape(-1) >= 0)
+    seen = by_cluster(target.reshape(-1))
     own, hidden = target.reshape(-1)[seen], h[seen]
     chance, top, low, rows = log_chances(weights, hidden, own)
     each = np.arange(len(own))
@@ -238,8 +256,10 @@ def gradients(weights: list[np.ndarray], context: np.ndarray, target: np.ndarray
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
     dx = _times(dk, key.T) + _times(dv, value.T)
     dx[:, STRIDE:] += _times(dq, query.T) + dz[:, :, :WIDTH]
-    de = np.zeros_like(embed)
-    np.add.at(de, context, dx)
+    de, classes = np.zeros_like(embed), context.reshape(-1).astype(np.int16)
+    order = np.argsort(classes, kind="stable")
+    first = np.flatnonzero(np.diff(classes[order], prepend=-1))
+    de[classes[order[first]]] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first, axis=0)
 
     def outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
@@ -324,17 +344,17 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
         from pyspark import TaskContext
 
         model, known, part, group, asked = PieceModel(pieces.value), KnownIds(), TaskContext.get().partitionId(), 0, []
-        empty = np.empty(0, np.int8).tobytes()
+        none = np.empty(0, np.int64)
 
         def ask() -> pa.RecordBatch:
             hashes, counts = (np.concatenate(x) for x in zip(*asked))
             first, codes = distinct(hashes)
             counts = np.bincount(codes, counts, minlength=len(first)).astype(np.int64)
-            return row(None, [empty] * 3 + [hashes[first].tobytes(), empty, counts.tobytes()])
+            return row(None, [none] * 3 + [hashes[first], none, counts])
 
-        def row(ids: pa.Array | None, values: list[bytes]) -> pa.RecordBatch:
+        def row(ids: pa.Array | None, values: Iterable[np.ndarray]) -> pa.RecordBatch:
             ids = pa.array([None if ids is None else ids.to_pylist()], pa.list_(names))
-            own = dict(zip(("held_out", "words", "codes", "hashes", "pieces", "lengths"), (pa.array([v], pa.binary()) for v in values)))
+            own = dict(zip(("held_out", "words", "codes", "hashes", "pieces", "lengths"), (pa.array([packed(v)], pa.binary()) for v in values)))
             return as_batch(group=np.array([part << 32 | group]), doc_ids=ids, **own)
 
         for batch in blocks(batches):
@@ -357,7 +377,7 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
             ids, lengths = known.look_up(hashes[first], encode)
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
             own = Words(held, np.diff(word), codes.astype(np.int32), hashes[first], ids.astype(np.int32), lengths.astype(np.int64))
-            yield row(batch.column("doc_id"), [x.tobytes() for x in vars(own).values()])
+            yield row(batch.column("doc_id"), vars(own).values())
             asked.append((own.hashes, own.in_training()))
             if len(asked) == GROUP_BLOCKS:
                 yield ask()
@@ -366,7 +386,7 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
             yield ask()
 
     texts = docs.select("doc_id", held_out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-    return saved(texts.mapInArrow(run, "group long, " + DOCS.format(kind=kind)), "words")
+    return saved(texts.mapInArrow(run, "group long, " + DOCS.format(kind=kind)), "words", **BLOCK_FILES)
 
 
 def fitted(context: np.ndarray, target: np.ndarray, mass: np.ndarray, classes: np.ndarray, inside: np.ndarray, end_id: int) -> Model:
@@ -477,7 +497,7 @@ def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFr
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, group in enumerate(batch.column("group").to_pylist()):
-                hashes, counts = _number(batch.column("hashes"), i, np.int64), _number(batch.column("lengths"), i, np.int64)
+                hashes, counts = (unpacked(batch.column(name)[i].as_buffer(), np.int64) for name in ("hashes", "lengths"))
                 for at in range(0, len(hashes), 100_000):
                     own = hashes[at:at + 100_000]
                     yield as_batch(group=np.full(len(own), group), word=own, count=counts[at:at + 100_000])

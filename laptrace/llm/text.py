@@ -34,13 +34,13 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """df written once as Parquet into the shared checkpoint folder and read back.
+def saved(df: DataFrame, label: str, **options) -> DataFrame:
+    """df written once as Parquet, with the writer's options, into the shared checkpoint folder and read back.
 
     Cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
     path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,24 @@ def test_language_model_learns_from_all_windows(spark, monkeypatch):
     assert found > -1.5
 
 
+def test_split_words_take_less_room_than_their_texts(spark):
+    """All passes of the model read these blocks, so their size decides how much memory a task needs."""
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 1000))) for i in range(100)], "doc_id long, text string").coalesce(1)
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
+    table = language_model.split_words(docs, F.col("doc_id") % 5 == 0, spark.sparkContext.broadcast(model))
+    numbers = [F.sum(F.octet_length(f.name)) for f in table.schema if f.dataType.simpleString() == "binary"]
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    assert 0 < sum(table.agg(*numbers).first()) < 0.5 * text_bytes
+
+
+def test_packed_numbers_come_back():
+    for values in ([], [0], [3, 255, 256], [2**32, 7], [2**64 - 1, 0]):
+        own = np.array(values, np.uint64)
+        back = language_model.unpacked(pa.py_buffer(language_model.packed(own)), np.uint64)
+        assert back.dtype == own.dtype and back.tolist() == values
+
+
 def test_language_model_gradients():
     rng = np.random.default_rng(3)
     context = rng.integers(0, language_model.CLASSES + 1, (20, language_model.WINDOW))
