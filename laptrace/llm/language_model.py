@@ -10,7 +10,8 @@ a few times on the way.
 
 One pass cuts all texts into words and keeps them as numbers. Word counts are
 summed by the cluster and come back only to the groups of documents that use the
-words, so neither a task nor the driver holds the corpus' vocabulary.
+words, so neither a task nor the driver holds the corpus' vocabulary. A group
+numbers its words: only those numbers travel with the documents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laptrace.llm.subwords import SPACE, PieceModel
@@ -42,7 +43,7 @@ ROUNDS = 4  # how often the weights of all tasks are averaged on one pass over a
 RATE = 0.002  # step size in the first of these rounds; it falls from round to round
 PARTS = 16  # parts of the weights that are summed apart
 SCORED_WINDOWS = 512  # scored together
-DOCS = "doc_ids array<{kind}>, held_out binary, words binary, codes binary, hashes binary, pieces binary, lengths binary"
+DOCS = "doc_ids array<{kind}>, held_out binary, words binary, codes binary, places binary, pieces binary, lengths binary"
 
 
 #: small row groups and pages: whoever reads the blocks holds few of them at once. Their numbers are compressed already
@@ -54,31 +55,36 @@ def _number(column: pa.Array, row: int, kind) -> np.ndarray:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Numbers from 0 up, compressed, in the narrowest type that holds them; its width and their count stand before them."""
+    """Numbers from 0 up, compressed, in the narrowest type that holds them; its width and their count stand before them.
+
+    All lowest bytes come first, then all second ones: higher bytes are alike and take little room.
+    """
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
-    return np.array([narrow.itemsize, len(narrow)], "<i8").tobytes() + pa.compress(narrow.tobytes(), "zstd", asbytes=True)
+    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
+    return np.array([narrow.itemsize, len(narrow)], "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def unpacked(data: pa.Buffer, kind) -> np.ndarray:
     """The numbers that packed() took."""
     width, count = np.frombuffer(data, "<i8", 2).tolist()
-    return np.frombuffer(pa.decompress(data.slice(16), width * count, "zstd"), f"u{width}").astype(kind)
+    planes = np.frombuffer(pa.decompress(data.slice(16), width * count, "zstd"), np.uint8).reshape(width, count)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(f"u{width}").astype(kind)
 
 
 @dataclass
 class Words:
-    """A block of documents as numbers: each word's code, and hash and subword ids by code."""
+    """A block of documents as numbers: each word's code, and by code its place among the group's words and its subword ids."""
 
     held_out: np.ndarray
     words: np.ndarray  # per document
     codes: np.ndarray
-    hashes: np.ndarray
+    places: np.ndarray
     pieces: np.ndarray
     lengths: np.ndarray  # subword ids by code
 
     @classmethod
     def read(cls, batch: pa.RecordBatch, row: int) -> Words:
-        kinds = {"held_out": bool, "words": np.int64, "codes": np.int32, "hashes": np.uint64, "pieces": np.int32, "lengths": np.int64}
+        kinds = {"held_out": bool, "words": np.int64, "codes": np.int32, "places": np.int32, "pieces": np.int32, "lengths": np.int64}
         return cls(**{name: unpacked(batch.column(name)[row].as_buffer(), kind) for name, kind in kinds.items()})
 
     def tokens(self, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,7 +96,7 @@ class Words:
 
     def in_training(self) -> np.ndarray:
         """How often each code stands in documents that are not held out."""
-        return np.bincount(self.codes[np.repeat(~self.held_out, self.words)], minlength=len(self.hashes))
+        return np.bincount(self.codes[np.repeat(~self.held_out, self.words)], minlength=len(self.places))
 
 
 @dataclass
@@ -199,16 +205,29 @@ def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ matrix).reshape(*x.shape[:-1], -1)
 
 
+def _across(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum over all rows of each left column times each right one."""
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+
+
+def _total(x: np.ndarray) -> np.ndarray:
+    """The sum of all rows, as a product: faster than sum()."""
+    return np.ones(len(x), x.dtype) @ x
+
+
 def forward(weights: list[np.ndarray], context: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Masked attention from the last STRIDE places of each window to all before, down to the hidden layer."""
+    """Masked attention from the last STRIDE places of each window to all before, down to the hidden layer; keys and values stand side by side."""
     embed, place, query, key, value, first, first_bias = weights[:7]
-    x = embed[context] + place
-    q, k, v = _times(x[:, STRIDE:], query), _times(x, key), _times(x, value)
-    a = q @ k.transpose(0, 2, 1) / np.float32(math.sqrt(WIDTH)) + _MASK
-    np.exp(a - a.max(axis=2, keepdims=True), out=a)
-    a /= a.sum(axis=2, keepdims=True)
-    z = np.concatenate([x[:, STRIDE:], a @ v], axis=2)
-    return x, q, k, v, a, z, np.maximum(z.reshape(-1, 2 * WIDTH) @ first + first_bias, 0)
+    x = embed.take(context, axis=0)
+    x += place
+    late = np.ascontiguousarray(x[:, STRIDE:])
+    q, kv = _times(late, query / np.float32(math.sqrt(WIDTH))), _times(x, np.hstack([key, value]))
+    a = _less_peaks(q @ kv[:, :, :WIDTH].transpose(0, 2, 1), _MASK)
+    a /= _powers(a.reshape(-1, WINDOW)).reshape(-1, STRIDE, 1)
+    z = np.concatenate([late, a @ kv[:, :, WIDTH:]], axis=2)
+    hidden = z.reshape(-1, 2 * WIDTH) @ first
+    hidden += first_bias
+    return x, late, q, kv, a, z, np.maximum(hidden, 0, out=hidden)
 
 
 def log_chances(weights: list[np.ndarray], hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -217,9 +236,11 @@ def log_chances(weights: list[np.ndarray], hidden: np.ndarray, target: np.ndarra
     cluster, member, each = target // CLUSTER, target % CLUSTER, np.arange(len(target))
     cuts = np.searchsorted(cluster, np.arange(CLUSTER + 1)).tolist()
     rows = [slice(*ends) for ends in zip(cuts, cuts[1:])]
-    shares = [hidden @ outer + outer_bias, inner_bias[cluster]]
+    shares = [hidden @ outer, np.empty((len(target), CLUSTER), np.float32)]
+    shares[0] += outer_bias
     for c, own in enumerate(rows):
-        shares[1][own] += hidden[own] @ inner[c]
+        np.matmul(hidden[own], inner[c], out=shares[1][own])
+    shares[1] += inner_bias.take(cluster, axis=0)
     total = np.zeros(len(target))
     for p, chosen in zip(shares, (cluster, member)):
         _less_peaks(p)
@@ -232,56 +253,68 @@ def log_chances(weights: list[np.ndarray], hidden: np.ndarray, target: np.ndarra
 
 def gradients(weights: list[np.ndarray], context: np.ndarray, target: np.ndarray) -> tuple[float, list[np.ndarray]]:
     """Mean loss of the targets and its gradient by every weight."""
-    embed, place, query, key, value, first, first_bias, outer_, _, inner, _ = weights
-    x, q, k, v, a, z, h = forward(weights, context)
+    _, _, query, key, value, first, _, outer, _, inner, _ = weights
+    x, late, q, kv, a, z, h = forward(weights, context)
     seen = by_cluster(target.reshape(-1))
-    own, hidden = target.reshape(-1)[seen], h[seen]
+    own, hidden = target.reshape(-1).take(seen), h.take(seen, axis=0)
     chance, top, low, rows = log_chances(weights, hidden, own)
-    each = np.arange(len(own))
+    each, scale = np.arange(len(own)), np.float32(1 / max(len(own), 1))
     top[each, own // CLUSTER] -= 1
     low[each, own % CLUSTER] -= 1
-    top, low = top / np.float32(len(own)), low / np.float32(len(own))
-    back = top @ outer_.T
-    d_inner, d_inner_bias = np.zeros_like(inner), np.zeros((CLUSTER, CLUSTER), np.float32)
+    top *= scale
+    low *= scale
+    back, part = top @ outer.T, np.empty_like(hidden)
+    d_inner, d_inner_bias = np.empty_like(inner), np.empty((CLUSTER, CLUSTER), np.float32)
     for c, r in enumerate(rows):
-        back[r] += low[r] @ inner[c].T
-        d_inner[c], d_inner_bias[c] = hidden[r].T @ low[r], low[r].sum(axis=0)
+        np.matmul(low[r], inner[c].T, out=part[r])
+        np.matmul(hidden[r].T, low[r], out=d_inner[c])
+        d_inner_bias[c] = _total(low[r])
+    back += part
+    back *= hidden > 0
     dh = np.zeros_like(h)
     dh[seen] = back
-    dh *= h > 0
     dz = (dh @ first.T).reshape(z.shape)
     dm = dz[:, :, WIDTH:]
-    da = dm @ v.transpose(0, 2, 1)
-    ds = a * (da - (a * da).sum(axis=2, keepdims=True)) / np.float32(math.sqrt(WIDTH))
-    dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dm
-    dx = _times(dk, key.T) + _times(dv, value.T)
-    dx[:, STRIDE:] += _times(dq, query.T) + dz[:, :, :WIDTH]
-    de, classes = np.zeros_like(embed), context.reshape(-1).astype(np.int16)
-    order = np.argsort(classes, kind="stable")
-    first = np.flatnonzero(np.diff(classes[order], prepend=-1))
-    de[classes[order[first]]] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first, axis=0)
-
-    def outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
-
-    return -float(chance.mean()), [de, dx.sum(axis=0), outer(x[:, STRIDE:], dq), outer(x, dk), outer(x, dv), outer(z, dh), dh.sum(axis=0), hidden.T @ top, top.sum(axis=0), d_inner, d_inner_bias]
+    ds = dm @ kv[:, :, WIDTH:].transpose(0, 2, 1)
+    ds -= np.einsum("wij,wij->wi", a, ds)[:, :, None]
+    ds *= a
+    dq, dkv = ds @ kv[:, :, :WIDTH], np.empty_like(kv)
+    np.matmul(ds.transpose(0, 2, 1), q, out=dkv[:, :, :WIDTH])
+    np.matmul(a.transpose(0, 2, 1), dm, out=dkv[:, :, WIDTH:])
+    dq /= np.float32(math.sqrt(WIDTH))
+    dx = _times(dkv, np.hstack([key, value]).T)
+    dx[:, STRIDE:] += _times(dq, query.T)
+    dx[:, STRIDE:] += dz[:, :, :WIDTH]
+    cells = (context.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).reshape(-1)
+    de = np.bincount(cells, dx.reshape(-1), minlength=(CLASSES + 1) * WIDTH).reshape(-1, WIDTH).astype(np.float32)
+    d_key, d_value = np.hsplit(_across(x, dkv), 2)
+    return -float(chance.mean()), [de, dx.sum(axis=0), _across(late, dq), d_key, d_value, _across(z, dh), _total(dh), hidden.T @ top, _total(top), d_inner, d_inner_bias]
 
 
 class Adam:
     """Gradient steps with momentum, scaled by each weight's usual gradient."""
 
     def __init__(self, weights: list[np.ndarray]) -> None:
-        self.mean, self.square, self.count = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+        size = sum(w.size for w in weights)
+        self.mean, self.square, self.count = np.zeros(size, np.float32), np.zeros(size, np.float32), 0
 
     def step(self, weights: list[np.ndarray], context: np.ndarray, target: np.ndarray, rate: float) -> list[np.ndarray]:
         """The weights after one step on these windows."""
         self.count += 1
-        new = []
-        for i, g in enumerate(gradients(weights, context, target)[1]):
-            self.mean[i] = 0.9 * self.mean[i] + 0.1 * g
-            self.square[i] = 0.99 * self.square[i] + 0.01 * g * g
-            new.append((weights[i] - rate * self.mean[i] / (1 - 0.9**self.count) / (np.sqrt(self.square[i] / (1 - 0.99**self.count)) + 1e-8)).astype(np.float32))
-        return new
+        g = np.concatenate([g.reshape(-1) for g in gradients(weights, context, target)[1]])
+        self.mean *= np.float32(0.9)
+        self.mean += np.float32(0.1) * g
+        g *= g
+        g *= np.float32(0.01)
+        self.square *= np.float32(0.99)
+        self.square += g
+        np.sqrt(self.square, out=g)
+        g *= np.float32(1 / math.sqrt(1 - 0.99**self.count))
+        g += np.float32(1e-8)
+        np.divide(self.mean, g, out=g)
+        g *= np.float32(-rate / (1 - 0.9**self.count))
+        ends = np.cumsum([w.size for w in weights])
+        return [w + change.reshape(w.shape) for w, change in zip(weights, np.split(g, ends[:-1]))]
 
 
 def train(context: np.ndarray, target: np.ndarray, share: np.ndarray) -> list[np.ndarray]:
@@ -343,18 +376,15 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        model, known, part, group, asked = PieceModel(pieces.value), KnownIds(), TaskContext.get().partitionId(), 0, []
-        none = np.empty(0, np.int64)
+        model, known, part, group, size = PieceModel(pieces.value), KnownIds(), TaskContext.get().partitionId(), 0, 0
+        none, asked, counts = np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
 
         def ask() -> pa.RecordBatch:
-            hashes, counts = (np.concatenate(x) for x in zip(*asked))
-            first, codes = distinct(hashes)
-            counts = np.bincount(codes, counts, minlength=len(first)).astype(np.int64)
-            return row(None, [none] * 3 + [hashes[first], none, counts])
+            return row(None, [none] * 3 + [asked, none, counts])
 
         def row(ids: pa.Array | None, values: Iterable[np.ndarray]) -> pa.RecordBatch:
             ids = pa.array([None if ids is None else ids.to_pylist()], pa.list_(names))
-            own = dict(zip(("held_out", "words", "codes", "hashes", "pieces", "lengths"), (pa.array([packed(v)], pa.binary()) for v in values)))
+            own = dict(zip(("held_out", "words", "codes", "places", "pieces", "lengths"), (pa.array([packed(v)], pa.binary()) for v in values)))
             return as_batch(group=np.array([part << 32 | group]), doc_ids=ids, **own)
 
         for batch in blocks(batches):
@@ -376,13 +406,16 @@ def split_words(docs: DataFrame, held_out: Column, pieces) -> DataFrame:
 
             ids, lengths = known.look_up(hashes[first], encode)
             held = batch.column("held_out").to_numpy(zero_copy_only=False)
-            own = Words(held, np.diff(word), codes.astype(np.int32), hashes[first], ids.astype(np.int32), lengths.astype(np.int64))
+            both = np.concatenate([asked, hashes[first]])
+            words, places = distinct(both)  # the group's earlier words keep their places
+            own = Words(held, np.diff(word), codes.astype(np.int32), places[len(asked):], ids.astype(np.int32), lengths.astype(np.int64))
             yield row(batch.column("doc_id"), vars(own).values())
-            asked.append((own.hashes, own.in_training()))
-            if len(asked) == GROUP_BLOCKS:
+            asked, counts, size = both[words], np.append(counts, np.zeros(len(words) - len(asked), np.int64)), size + 1
+            counts[own.places] += own.in_training()
+            if size == GROUP_BLOCKS:
                 yield ask()
-                group, asked = group + 1, []
-        if asked:
+                group, size, asked, counts = group + 1, 0, asked[:0], counts[:0]
+        if size:
             yield ask()
 
     texts = docs.select("doc_id", held_out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
@@ -419,7 +452,7 @@ def learned(rows: DataFrame, model: Model, turn: int) -> Model:
                     weights = adam.step(weights, *windows(classes, bounds, row[pick], start[pick]), rate)
                 seen += len(share)
         if seen:
-            parts = np.array_split(np.concatenate([w.reshape(-1) for w in weights]).astype(np.float64) * seen, PARTS)
+            parts = np.array_split(np.concatenate([w.reshape(-1) for w in weights]), PARTS)
             yield as_batch(part=np.arange(PARTS), windows=np.full(PARTS, seen), weights=pa.array([p.tobytes() for p in parts], pa.binary()))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -427,7 +460,7 @@ def learned(rows: DataFrame, model: Model, turn: int) -> Model:
         for batch in batches:
             for i, (part, seen) in enumerate(zip(batch.column("part").to_pylist(), batch.column("windows").to_pylist())):
                 before, total = sums.get(part, (0, 0.0))
-                sums[part] = before + seen, total + _number(batch.column("weights"), i, np.float64)
+                sums[part] = before + seen, total + _number(batch.column("weights"), i, np.float32).astype(np.float64) * seen
         for part, (seen, total) in sums.items():
             yield as_batch(part=[part], windows=[seen], weights=pa.array([total.tobytes()], pa.binary()))
 
@@ -491,52 +524,61 @@ def score_texts(docs: DataFrame, held_out: Column, piece_model: bytes) -> DataFr
     context = docs.sparkSession.sparkContext
     pieces = context.broadcast(piece_model)
     table = split_words(docs, held_out, pieces)
-    rows, asked = table.filter("doc_ids is not null"), table.filter("doc_ids is null").select("group", "hashes", "lengths")
+    rows, asked = table.filter("doc_ids is not null"), table.filter("doc_ids is null").select("group", "places", "lengths")
     model = sent(docs.sparkSession, fit(rows, pieces, PieceModel(piece_model).end_id))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, group in enumerate(batch.column("group").to_pylist()):
-                hashes, counts = (unpacked(batch.column(name)[i].as_buffer(), np.int64) for name in ("hashes", "lengths"))
+                hashes, counts = (unpacked(batch.column(name)[i].as_buffer(), np.int64) for name in ("places", "lengths"))
                 for at in range(0, len(hashes), 100_000):
                     own = hashes[at:at + 100_000]
-                    yield as_batch(group=np.full(len(own), group), word=own, count=counts[at:at + 100_000])
+                    yield as_batch(group=np.full(len(own), group), place=np.arange(at, at + len(own), dtype=np.int32), word=own, count=counts[at:at + 100_000])
 
-    asked = asked.mapInArrow(words, "group long, word long, count long")
-    counts = saved(asked.groupBy("word").agg(F.sum("count").alias("total")), "corpus-words")
+    # a word stands once in each group that has it; the first of these rows stands for the word
+    same = Window.partitionBy("word")
+    asked = asked.mapInArrow(words, "group long, place int, word long, count long")
+    asked = asked.select("group", "place", F.sum("count").over(same).alias("total"), (F.row_number().over(same.orderBy("group")) == 1).alias("first"))
+    counts = saved(asked, "corpus-words")
     ends = docs.filter(~held_out).count()
-    seen, kinds = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
+    seen, kinds = counts.filter("first").agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.when(F.col("total") > 0, 1))).first()
     seen, kinds = seen + ends, kinds + (ends > 0)
     whole = math.log10(seen + 0.5 * (kinds + 1))
 
-    # each group's word counts, bounded as its text is, stand in one row before its documents
-    found = asked.join(counts, "word").groupBy("group").agg(F.collect_list(F.struct("word", "total")).alias("counts"))
-    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields[1:]]
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lm = received(model)
+        for batch in batches:
+            for i in range(len(batch)):
+                scores = lm.score(*Words.read(batch, i).tokens(lm.end_id))
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).select(kept).columns, pa.array([scores.tobytes()], pa.binary())], [*kept, "scores"])
+
+    # texts are scored where they lie: only what the word counts need moves. A group's counts, bounded as its text is, stand in one row before its documents
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    kept = ["group", "doc_ids", "held_out", "words", "codes", "places"]
+    scored = rows.select(*kept, "pieces", "lengths").mapInArrow(score, f"group long, doc_ids array<{kind}>, held_out binary, words binary, codes binary, places binary, scores binary")
+    found = counts.groupBy("group").agg(F.collect_list(F.struct("place", "total")).alias("counts"))
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in scored.schema.fields[1:]]
     dealt = found.select("group", F.lit(0).alias("role"), "counts", *absent)
-    dealt = dealt.union(rows.select("group", F.lit(1), F.lit(None).cast(found.schema["counts"].dataType), *rows.columns[1:]))
+    dealt = dealt.union(scored.select("group", F.lit(1), F.lit(None).cast(found.schema["counts"].dataType), *scored.columns[1:]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm, group = received(model), None
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = None
         for batch in batches:
             for i, (name, role) in enumerate(zip(batch.column("group").to_pylist(), batch.column("role").to_pylist())):
                 if name != group:
-                    group, hashes, totals = name, np.empty(0, np.uint64), np.empty(0, np.int64)
+                    group, totals = name, np.empty(0, np.int64)
                 if role == 0:
                     pairs = batch.column("counts")[i].values
-                    hashes, totals = pairs.field(0).to_numpy().view(np.uint64), pairs.field(1).to_numpy()
-                    order = np.argsort(hashes)
-                    hashes, totals = hashes[order], totals[order]
+                    totals = np.empty(len(pairs), np.int64)
+                    totals[pairs.field(0).to_numpy()] = pairs.field(1).to_numpy()
                     continue
-                own = Words.read(batch, i)
-                count = totals[np.searchsorted(hashes, own.hashes)]
-                first = np.r_[0, np.cumsum(own.words)]
-                base = np.r_[0, np.cumsum((np.log10(count + 0.5) - whole)[own.codes])]
-                known = np.r_[0, np.cumsum((count > 0)[own.codes])]
-                ids, bounds = own.tokens(lm.end_id)
+                held, length, codes, places = (unpacked(batch.column(name)[i].as_buffer(), np.int64) for name in kept[2:])
+                count, first = totals[places], np.r_[0, np.cumsum(length)]
+                base = np.r_[0, np.cumsum((np.log10(count + 0.5) - whole)[codes])]
+                known = np.r_[0, np.cumsum((count > 0)[codes])]
                 yield as_batch(
-                    doc_id=batch.column("doc_ids")[i].values, held_out=own.held_out, n_tokens=own.words + 1, n_known=np.diff(known[first]) + (ends > 0),
-                    train_tokens=np.full(len(own.words), seen), base_score=np.diff(base[first]) + math.log10(ends + 0.5) - whole, score=lm.score(ids, bounds))
+                    doc_id=batch.column("doc_ids")[i].values, held_out=held.astype(bool), n_tokens=length + 1, n_known=np.diff(known[first]) + (ends > 0),
+                    train_tokens=np.full(len(length), seen), base_score=np.diff(base[first]) + math.log10(ends + 0.5) - whole, score=_number(batch.column("scores"), i, np.float64))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return dealt.repartition("group").sortWithinPartitions("group", "role").mapInArrow(score, schema)
+    return dealt.repartition("group").sortWithinPartitions("group", "role").mapInArrow(join, schema)

@@ -168,6 +168,17 @@ def test_split_words_take_less_room_than_their_texts(spark):
     assert 0 < sum(table.agg(*numbers).first()) < 0.5 * text_bytes
 
 
+def test_words_that_texts_share_take_room_once(spark):
+    """Documents are stored, and moved to their word counts, with numbers for words: a word's hash stands once for many texts."""
+    rng = np.random.default_rng(8)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in rng.permutation(200_000))) for i in range(4)], "doc_id long, text string").coalesce(1)
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
+    table = language_model.split_words(docs, F.col("doc_id") == 0, spark.sparkContext.broadcast(model))
+    names = [f.name for f in table.schema if f.dataType.simpleString() == "binary" and f.name not in ("pieces", "lengths")]
+    hashes = 200_000 * 8
+    assert 0 < table.agg(F.sum(sum(F.octet_length(n) for n in names))).first()[0] < 4 * hashes
+
+
 def test_packed_numbers_come_back():
     for values in ([], [0], [3, 255, 256], [2**32, 7], [2**64 - 1, 0]):
         own = np.array(values, np.uint64)
