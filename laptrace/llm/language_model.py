@@ -493,6 +493,8 @@ def fit(rows: DataFrame, pieces, end_id: int) -> Model:
     classes = id_classes(counts, np.array([t.startswith("▁") for t in model.text]), end_id)
     mass = np.bincount(classes, counts + 0.5, minlength=CLASSES) + 1e-9
     inside = np.log((counts + 0.5) / mass[classes])
+    # one task orders the windows drawn: three times as many as are needed, however many there are
+    share = 3 * SAMPLE_WINDOWS * STRIDE / max(int(counts.sum()), 1)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -501,7 +503,7 @@ def fit(rows: DataFrame, pieces, end_id: int) -> Model:
                 ids, bounds = own.tokens(end_id)
                 row, start = places(bounds)
                 able = np.flatnonzero(~own.held_out[row])
-                pick = np.random.default_rng(len(ids)).permutation(able)[:BLOCK_WINDOWS]
+                pick = np.random.default_rng(len(ids)).permutation(able)[:min(BLOCK_WINDOWS, math.ceil(share * len(able)))]
                 both = np.concatenate(windows(classes[ids], bounds, row[pick], start[pick]), axis=1).astype(np.int16)
                 yield as_batch(window=pa.array([w.tobytes() for w in both], pa.binary()))
 

@@ -179,6 +179,25 @@ def test_words_that_texts_share_take_room_once(spark):
     assert 0 < table.agg(F.sum(sum(F.octet_length(n) for n in names))).first()[0] < 4 * hashes
 
 
+def test_first_windows_do_not_grow_with_the_texts(spark, monkeypatch):
+    """One task orders the windows that the weights start from, so the texts may not send it more as they grow."""
+    monkeypatch.setattr(language_model, "SAMPLE_WINDOWS", 100)
+    rng, drawn = random.Random(9), spark.sparkContext.accumulator(0)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 1000))) for i in range(40)], "doc_id long, text string").coalesce(1)
+    pieces = spark.sparkContext.broadcast(open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read())
+    rows = language_model.split_words(docs, F.lit(False), pieces).filter("doc_ids is not null")
+    plain = language_model.windows
+
+    def counted(classes, bounds, row, start):
+        drawn.add(len(row))
+        return plain(classes, bounds, row, start)
+
+    monkeypatch.setattr(language_model, "windows", counted)
+    monkeypatch.setattr(language_model, "ROUNDS", 0)
+    language_model.fit(rows, pieces, 2)
+    assert 100 <= drawn.value <= 310
+
+
 def test_packed_numbers_come_back():
     for values in ([], [0], [3, 255, 256], [2**32, 7], [2**64 - 1, 0]):
         own = np.array(values, np.uint64)
